@@ -76,3 +76,13 @@ def assert_same_rows(spark_df, base: str, sql: str, ordered: bool = False):
     assert len(a) == len(e), f"{len(a)} rows vs {len(e)} expected"
     for i, (x, y) in enumerate(zip(a, e)):
         assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"row {i}: {x} != {y}"
+
+
+def explain_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
