@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from strata.functions.alarms import alarm_message, decoded_alarms, quarantined_alarms
 from strata.operators import alarms as ops
 from strata.sources.tables import Tables
+from strata.sources.topics import consume, publish
+from strata.sources.workspace import fresh_workspace
+from strata.streaming.alarms import ALARM_TABLE_COLUMNS, hourly_counts_watermarked, ingest_alarms
+from strata.streaming.sources import table_stream
 
 ALARM_ID_AFTER = 1_000_000
 ALERT_MIN_ALARMS = 5
@@ -76,6 +80,33 @@ def alarm_messages(spark: SparkSession, base: str) -> DataFrame:
     return _decoded(spark, base).select("record_offset", alarm_message().alias("value"))
 
 
+def alarm_publish_json(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded alarms published to a topic folder and read back by a consumer."""
+    topic = f"{fresh_workspace(spark, 'alarm-topic')}/alarms"
+    publish(alarm_messages(spark, base), topic)
+    return consume(spark, topic, "record_offset bigint, value string")
+
+
+def alarm_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The alarm feed read as a stream from its earliest offset, decoded and appended
+    to a table partitioned by event date; returns that table once the feed is consumed."""
+    root = fresh_workspace(spark, "alarm-ingest")
+    queries = ingest_alarms(table_stream(spark, base, "alarm_feed"), f"{root}/alarms", f"{root}/quarantine",
+                            f"{root}/checkpoints")
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/alarms").select(*ALARM_TABLE_COLUMNS)
+
+
+def alarm_timeline_watermarked(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
+    """Hourly counts from a bounded-state stream: alarms arriving later than the
+    watermark allows are dropped, and hours are emitted once the watermark passes."""
+    root = fresh_workspace(spark, "alarm-watermark")
+    alarms = decoded_alarms(table_stream(spark, base, "alarm_feed"))
+    hourly_counts_watermarked(alarms, f"{root}/hourly", f"{root}/checkpoint", delay).awaitTermination()
+    return spark.read.parquet(f"{root}/hourly")
+
+
 # ---------------------------------------------------------------- SQL statements
 
 ALARM_REASON_SQL = """
@@ -110,7 +141,7 @@ DECODED_ALARMS_SQL = f"""
 SELECT record_offset, received_at, event_time, node, alarm FROM ({ALARM_REASON_SQL}) d WHERE reason IS NULL
 """
 
-ALARM_DECODED_SQL = f"""
+ALARM_STREAM_INGEST_SQL = f"""
 SELECT record_offset, event_time, node, alarm, CAST(timezone('UTC', event_time) AS DATE) AS event_date
 FROM ({DECODED_ALARMS_SQL}) a
 """

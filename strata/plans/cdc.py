@@ -14,6 +14,7 @@ from strata.functions.changes import decode_row_changes, unnest_changes, with_ch
 from strata.functions.columns import lsn_number
 from strata.operators import cdc as ops
 from strata.sources.tables import Tables
+from strata.sources.topics import consume, publish
 from strata.sources.workspace import fresh_workspace, shared_root
 
 # The replicated table: name, columns with their types, and key.
@@ -92,22 +93,11 @@ def relay_messages(changes: DataFrame) -> DataFrame:
     return changes.select("lsn_num", F.col("pos").cast("int").alias("pos"), F.to_json("change").alias("value"))
 
 
-def publish(messages: DataFrame, path: str) -> None:
-    """Append messages to a topic folder (JSON lines)."""
-    messages.write.mode("append").json(path)
-
-
-def consume(spark: SparkSession, path: str) -> DataFrame:
-    """Read a topic folder as a consumer that drops repeated ``(lsn_num, pos)``."""
-    return (spark.read.schema("lsn_num bigint, pos int, value string").json(path)
-            .dropDuplicates(["lsn_num", "pos"]))
-
-
 def cdc_relay_changes(spark: SparkSession, base: str) -> DataFrame:
     """Changes published once to a topic folder and read back by a consumer."""
     topic = f"{fresh_workspace(spark, 'relay')}/changes"
     publish(relay_messages(_changes(spark, base)), topic)
-    return consume(spark, topic)
+    return consume(spark, topic, "lsn_num bigint, pos int, value string", ["lsn_num", "pos"])
 
 
 # ---------------------------------------------------------------- SQL statements
@@ -161,3 +151,24 @@ SELECT lsn_num, pos, old_requestid, requestid AS new_requestid
 FROM ({CDC_DECODE_REQUESTS_SQL}) d
 WHERE kind = 'update' AND list_contains(listed, 'requestid') AND requestid <> old_requestid
 """
+
+
+# ---------------------------------------------------------------- streaming replica
+
+def cdc_replicate(spark: SparkSession, base: str) -> DataFrame:
+    """The replica kept by a checkpointed stream over the change log, after the whole
+    log has been consumed."""
+    from strata.sources.versioned import VersionedStore
+    from strata.streaming.cdc import current_replica, replicate
+    from strata.streaming.sources import table_stream
+
+    root = fresh_workspace(spark, "replica")
+    shared_root(spark)
+    store = VersionedStore(spark, f"{root}/store")
+    query = replicate(spark, table_stream(spark, base, "change_log"), store, f"{root}/checkpoint",
+                      decoded_requests, REQUESTS_COLUMNS, REQUESTS_KEY)
+    query.awaitTermination()
+    return current_replica(store, REPLICA_SCHEMA)
+
+
+REPLICA_SCHEMA = "requestid bigint, details string, duedate date, fulfilled boolean"

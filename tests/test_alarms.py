@@ -8,7 +8,7 @@ from strata.plans import alarms as plans
 from tests.oracle import assert_same_rows
 
 REPORTS = [
-    (plans.alarm_decoded, plans.ALARM_DECODED_SQL),
+    (plans.alarm_decoded, plans.ALARM_STREAM_INGEST_SQL),
     (plans.alarm_quarantine, plans.ALARM_QUARANTINE_SQL),
     (plans.alarm_counts_by_node, plans.ALARM_COUNTS_BY_NODE_SQL),
     (plans.alarm_counts_by_type, plans.ALARM_COUNTS_BY_TYPE_SQL),
