@@ -42,13 +42,17 @@ def decode_alarms(feed: DataFrame, value_col: str = "value") -> DataFrame:
               .when(~all_strings, F.lit(MISSING_FIELD))
               .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP)))
     ok = F.col("reason").isNull()
-    return (feed.withColumn("_doc", F.try_parse_json(value))
-            .withColumn("_ts", parse_timestamp(fields["timestamp"][1]))
-            .withColumn("reason", reason)
-            .withColumn("event_time", F.when(ok, F.col("_ts")))
-            .withColumn("node", F.when(ok, fields["node"][1]))
-            .withColumn("alarm", F.when(ok, fields["alarm"][1]))
-            .drop("_doc", "_ts"))
+    out = (feed.withColumn("_doc", F.try_parse_json(value))
+           .withColumn("_ts", parse_timestamp(fields["timestamp"][1]))
+           .withColumn("reason", reason)
+           .withColumn("event_time", F.when(ok, F.col("_ts")))
+           .withColumn("node", F.when(ok, fields["node"][1]))
+           .withColumn("alarm", F.when(ok, fields["alarm"][1]))
+           .drop("_doc", "_ts"))
+    # Emit the decoded row through a generator: a later filter on ``reason`` cannot
+    # be pushed below it, so each message is parsed once instead of once per
+    # reference in the pushed-down condition.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def decoded_alarms(feed: DataFrame) -> DataFrame:
