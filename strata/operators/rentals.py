@@ -288,3 +288,92 @@ def fulltext_terms(film: DataFrame, id_col: str = "film_id", text_cols=("title",
     return (exploded.where(~F.col("term").isin(*stop_words))
             .groupBy(id_col, "term")
             .agg(F.sort_array(F.collect_list((F.col("pos") + 1).cast("int"))).alias("positions")))
+
+
+# ---------------------------------------------------------------- catalogue lists
+
+def _names(first: str, last: str, capitalized: bool) -> Column:
+    if capitalized:
+        from strata.functions.columns import capitalize
+        return F.concat(capitalize(first), capitalize(last))
+    return full_name(first, last)
+
+
+def film_list(film: DataFrame, film_category: DataFrame, category: DataFrame, film_actor: DataFrame,
+              actor: DataFrame, capitalized: bool = False) -> DataFrame:
+    """One row per film and category name with price, length, rating and the cast
+    as one sorted, comma-separated text. Films lacking a cast or a category are
+    left out. With ``capitalized`` the names are ``AdaStone`` style."""
+    cast = (film_actor.select("actor_id", "film_id")
+            .join(actor.select("actor_id", _names("first_name", "last_name", capitalized).alias("actor")),
+                  "actor_id", "inner"))
+    named = (film_category.select("film_id", "category_id")
+             .join(category.select("category_id", F.col("name").alias("category")), "category_id", "inner"))
+    per_pair = (named.join(cast, "film_id", "inner")
+                .groupBy("film_id", "category").agg(group_concat("actor").alias("actors")))
+    return (film.select(F.col("film_id"), "title", "description", F.col("rental_rate").alias("price"),
+                        "length", "rating")
+            .join(per_pair, "film_id", "inner")
+            .select(F.col("film_id").alias("fid"), "title", "description", "category", "price", "length",
+                    "rating", "actors"))
+
+
+def actor_info(actor: DataFrame, film_actor: DataFrame, film: DataFrame, film_category: DataFrame,
+               category: DataFrame) -> DataFrame:
+    """Per actor: distinct ``Category: title, title`` texts joined by ``', '``; NULL for
+    actors with no categorised film. Titles are grouped per (actor, category) first,
+    so the per-actor text is built from one row per category."""
+    titles = (film_actor.select("actor_id", "film_id")
+              .join(film.select("film_id", "title"), "film_id", "inner")
+              .join(film_category.select("film_id", "category_id"), "film_id", "inner")
+              .join(category.select("category_id", F.col("name").alias("category")), "category_id", "inner"))
+    per_category = (titles.groupBy("actor_id", "category_id", "category")
+                    .agg(group_concat("title").alias("titles")))
+    info = (per_category.select("actor_id", F.concat(F.col("category"), F.lit(": "), F.col("titles")).alias("t"))
+            .groupBy("actor_id").agg(group_concat("t", distinct=True).alias("film_info")))
+    return (actor.select("actor_id", "first_name", "last_name").join(info, "actor_id", "left")
+            .select("actor_id", "first_name", "last_name", "film_info"))
+
+
+def _place(address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+    return (address.select("address_id", "address", F.col("postal_code").alias("zip code"), "phone", "city_id")
+            .join(city.select("city_id", "city", "country_id"), "city_id", "inner")
+            .join(country.select("country_id", "country"), "country_id", "inner")
+            .drop("city_id", "country_id"))
+
+
+def customer_list(renter: DataFrame, address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+    """Customers with their address, postal code, phone, city, country, an
+    ``'active'`` note and store. Customers without a known address are left out."""
+    return (renter.join(_place(address, city, country), "address_id", "inner")
+            .select(F.col("customer_id").alias("id"), full_name("first_name", "last_name").alias("name"),
+                    "address", "zip code", "phone", "city", "country",
+                    F.when(F.col("activebool"), F.lit("active")).otherwise(F.lit("")).alias("notes"),
+                    F.col("store_id").alias("sid")))
+
+
+def staff_list(staff: DataFrame, address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+    """Staff with their address, postal code, phone, city, country and store."""
+    return (staff.join(_place(address, city, country), "address_id", "inner")
+            .select(F.col("staff_id").alias("id"), full_name("first_name", "last_name").alias("name"),
+                    "address", "zip code", "phone", "city", "country", F.col("store_id").alias("sid")))
+
+
+def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame, store: DataFrame,
+                   address: DataFrame, city: DataFrame, country: DataFrame, staff: DataFrame) -> DataFrame:
+    """Revenue by the store of the rented copy, labelled ``city,country`` with its
+    manager's name, ordered by country and city. Payments are summed per copy,
+    then per store, before any label is joined."""
+    per_store = (_paid_per_item(payment, rental)
+                 .join(inventory.select("inventory_id", "store_id"), "inventory_id", "inner")
+                 .groupBy("store_id").agg(F.sum("amount").alias("total_sales")))
+    labelled = (per_store.join(store.select("store_id", "manager_staff_id", "address_id"), "store_id", "inner")
+                .join(address.select("address_id", "city_id"), "address_id", "inner")
+                .join(city.select("city_id", "city", "country_id"), "city_id", "inner")
+                .join(country.select("country_id", "country"), "country_id", "inner")
+                .join(staff.select(F.col("staff_id").alias("manager_staff_id"), "first_name", "last_name"),
+                      "manager_staff_id", "inner"))
+    return (labelled.orderBy("country", "city", "store_id")
+            .select(F.concat(F.col("city"), F.lit(","), F.col("country")).alias("store"),
+                    full_name("first_name", "last_name").alias("manager"),
+                    F.col("total_sales").cast("decimal(38,2)").alias("total_sales")))

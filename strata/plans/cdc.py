@@ -172,3 +172,81 @@ def cdc_replicate(spark: SparkSession, base: str) -> DataFrame:
 
 
 REPLICA_SCHEMA = "requestid bigint, details string, duedate date, fulfilled boolean"
+
+
+# ---------------------------------------------------------------- dependent notes
+
+NOTES_COLUMNS = {"noteid": "bigint", "requestid": "bigint", "body": "string"}
+NOTES_KEY = "noteid"
+
+
+def note_references(changes: DataFrame) -> DataFrame:
+    """Each live note's request reference as last written: ``noteid, requestid, since``
+    (the log position of the change that set it)."""
+    from strata.functions.changes import decode_row_changes
+    notes = decode_row_changes(changes, NOTES_TABLE, NOTES_COLUMNS, NOTES_KEY)
+    live = ops.replay(notes, NOTES_COLUMNS, NOTES_KEY).replica.select(NOTES_KEY)
+    seq = F.struct(F.col("lsn_num").alias("e1"), F.col("pos").cast("bigint").alias("e2"))
+    last_ref = (notes.where(F.col("has_requestid") & F.col("noteid").isNotNull())
+                .groupBy("noteid").agg(F.max_by(F.struct("requestid", seq.alias("since")), seq).alias("r")))
+    return last_ref.join(live, "noteid", "left_semi").select("noteid", "r.requestid", "r.since")
+
+
+def cascade_note_keys(spark: SparkSession, changes: DataFrame) -> DataFrame:
+    """Request key moves carried to the notes that reference the moved request, and
+    request deletes that a note referencing the request would block.
+
+    Moves are followed in log order from the moment each note's reference was
+    written: every round moves each note along the first later move of its
+    current key (one join with the small table of moves), until no note moves.
+    Returns ``event, lsn_num, pos, noteid, requestid, new_requestid``.
+    """
+    result = replay_requests(spark, changes)
+    seq = F.struct(F.col("lsn_num").alias("e1"), F.col("pos").cast("bigint").alias("e2"))
+    moves = result.moves.select(seq.alias("at"), "old_key", "new_key").checkpoint()
+    current = note_references(changes).select("noteid", F.col("requestid").alias("key"), "since").checkpoint()
+    segments, moved = [], []
+    while True:
+        step = (current.join(moves, (current.key == moves.old_key) & (moves.at > current.since), "inner")
+                .groupBy("noteid").agg(F.min_by(F.struct("at", "old_key", "new_key"), "at").alias("m"))
+                .select("noteid", "m.at", "m.old_key", "m.new_key").checkpoint())
+        if step.limit(1).count() == 0:
+            break
+        moved.append(step)
+        segments.append(current.join(step.select("noteid", F.col("at").alias("until")), "noteid", "inner"))
+        current = (current.join(step, "noteid", "left")
+                   .select("noteid", F.coalesce("new_key", "key").alias("key"),
+                           F.coalesce("at", "since").alias("since"))
+                   .join(step.select("noteid"), "noteid", "left_semi")
+                   .checkpoint())
+        segments_open = current
+    spans = [s.select("noteid", "key", "since", "until") for s in segments]
+    last = note_references(changes).select("noteid", F.col("requestid").alias("key"), "since")
+    if moved:
+        finished = last.join(union_frames([m.select("noteid") for m in moved]).distinct(), "noteid", "left_anti")
+        spans.append(finished.withColumn("until", F.lit(None).cast(moves.schema["at"].dataType)))
+        spans.append(segments_open.withColumn("until", F.lit(None).cast(moves.schema["at"].dataType)))
+    else:
+        spans.append(last.withColumn("until", F.lit(None).cast(moves.schema["at"].dataType)))
+    spans_df = union_frames(spans)
+    removals = result.removals.select(seq.alias("at"), F.col("old_key").alias("key"), "lsn_num", "pos")
+    blocked = (removals.join(spans_df, "key", "inner")
+               .where((F.col("since") < F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
+               .select(F.lit("blocked_delete").alias("event"), "lsn_num", "pos", "noteid",
+                       F.col("key").alias("requestid"), F.lit(None).cast("bigint").alias("new_requestid")))
+    carried = [m.select(F.lit("moved").alias("event"), F.col("at.e1").alias("lsn_num"),
+                        F.col("at.e2").cast("int").alias("pos"), "noteid", F.col("old_key").alias("requestid"),
+                        F.col("new_key").alias("new_requestid")) for m in moved]
+    return union_frames(carried + [blocked])
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def cdc_cascade_note_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Note rows following request key moves, and request deletes notes would block."""
+    return cascade_note_keys(spark, _changes(spark, base))
