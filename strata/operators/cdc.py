@@ -90,6 +90,8 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
     probes = _union([moves.select(F.col("_old").alias("key"), "e1", "e2", F.lit("a").alias("side")),
                      moves.select(F.col("_new").alias("key"), "e1", "e2", F.lit("b").alias("side"))]) \
         .select("key", "e1", "e2", F.lit(None).cast("boolean").alias("sets"), F.lit(0).alias("ord"), "side")
+    # The rounds re-read these inputs; fix them once.
+    moves, base, probes = moves.checkpoint(), base.checkpoint(), probes.checkpoint()
     w = Window.partitionBy("key").orderBy("e1", "e2", "ord").rowsBetween(Window.unboundedPreceding, -1)
     outcome = moves.select("e1", "e2", F.lit(False).alias("eff"), F.lit(False).alias("clash"))
     limit = max_rounds if max_rounds is not None else 1_000_000
@@ -134,6 +136,8 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     ev = _events(decoded, columns, key)
     if initial is not None:
         ev = ev.unionByName(_initial_events(initial, columns, key))
+    # Every later step reads the events several times; decode them once.
+    ev = ev.checkpoint()
     kind, old, new = F.col("kind"), F.col("_old"), F.col("_new")
 
     inserts = ev.where(kind.isin(INSERT, "initial") & new.isNotNull())

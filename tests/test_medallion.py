@@ -34,7 +34,25 @@ def test_silver_and_gold_match_sql(spark, sf001):
 
 
 def test_daily_run_twice_changes_nothing(spark, sf001):
-    assert_same_rows(m.medallion_daily_run(spark, sf001), sf001, retail.MEDALLION_DAILY_RUN_SQL)
+    t = Tables(spark, sf001)
+    store = _store()
+    first = sorted(map(tuple, m.run_daily(spark, t.retail_orders, t.order_history, store).collect()))
+    second = m.run_daily(spark, t.retail_orders, t.order_history, store)
+    assert sorted(map(tuple, second.collect())) == first
+    assert_same_rows(second, sf001, retail.MEDALLION_DAILY_RUN_SQL)
+    bronze = spark.read.parquet(store.bronze("order_history"))
+    assert bronze.count() == bronze.select("historyid").distinct().count() == t.order_history.count()
+
+
+def test_failed_stage_stops_the_run(spark, sf001):
+    t = Tables(spark, sf001)
+    store = _store()
+    m.ingest_bronze(spark, store, "retail_orders", t.retail_orders)
+    # History never reached bronze, so silver must refuse to build and gold never runs.
+    import pytest
+    with pytest.raises(RuntimeError):
+        m.rebuild_silver(spark, store)
+    assert m.layer_scan(spark, store.silver) is None
 
 
 def test_two_increments_equal_one_full_load_and_rerun_adds_nothing(spark, sf001):
