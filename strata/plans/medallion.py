@@ -73,13 +73,18 @@ def ingest_bronze(spark: SparkSession, store: MedallionStore, table: str, source
 
 
 def rebuild_silver(spark: SparkSession, store: MedallionStore) -> DataFrame:
+    """Replace silver with the join of the bronze tables; returns the new silver."""
+    silver_from_bronze(spark, store)
+    return layer_scan(spark, store.silver)
+
+
+def silver_from_bronze(spark: SparkSession, store: MedallionStore) -> None:
     """Replace silver with the join of the bronze tables."""
     orders = layer_scan(spark, store.bronze("retail_orders"))
     history = layer_scan(spark, store.bronze("order_history"))
     if orders is None or history is None:
         raise RuntimeError("bronze is empty: load both source tables before building silver")
-    overwrite_partitioned(ops.silver_orders(orders, history), store.silver)
-    return layer_scan(spark, store.silver)
+    overwrite_partitioned(ops.silver_orders(orders, history), store.silver, key="historyid")
 
 
 def refresh_silver(spark: SparkSession, store: MedallionStore, new_orders: DataFrame | None,
@@ -103,7 +108,7 @@ def refresh_silver(spark: SparkSession, store: MedallionStore, new_orders: DataF
         return
     dates = union_parts(*touched).distinct()
     part = ops.silver_orders(orders, history.join(dates, "update", "left_semi").drop("update"))
-    replace_partitions(part, store.silver)
+    replace_partitions(part, store.silver, key="historyid")
 
 
 def build_gold(spark: SparkSession, store: MedallionStore) -> None:
@@ -135,7 +140,7 @@ def run_daily(spark: SparkSession, orders: DataFrame, history: DataFrame, store:
     that order. Returns the gold results joined per branch."""
     ingest_bronze(spark, store, "retail_orders", orders)
     ingest_bronze(spark, store, "order_history", history)
-    rebuild_silver(spark, store)
+    silver_from_bronze(spark, store)
     build_gold(spark, store)
     return gold_summary(spark, store)
 

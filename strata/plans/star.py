@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import rentals as ops
 from strata.sources.bookmarks import BookmarkStore, incremental_window
+from strata.sources.layers import rebalanced
 from strata.sources.tables import Tables
 from strata.sources.versioned import VersionedStore, upsert
 from strata.sources.workspace import fresh_workspace
@@ -111,7 +112,7 @@ def rental_by_category_refresh(spark: SparkSession, base: str) -> DataFrame:
 def write_payment_months(payment: DataFrame, path: str) -> None:
     """Append payments into half-open UTC calendar-month partitions; a month's folder
     is created when its first row arrives."""
-    (ops.with_payment_month(payment).hint("rebalance", "month")
+    (rebalanced(ops.with_payment_month(payment), "month", "payment_date")
      .write.mode("append").partitionBy("month").parquet(path))
 
 

@@ -15,11 +15,13 @@ from strata.sources.paths import read_parquet_if_exists
 PARTITION_COL = "update"
 
 
-def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
-    """Group rows by output partition before a partitioned write, so each date gets
-    few files. The rebalance hint lets adaptive execution merge small dates and
-    split a date that holds a large share of the rows across several tasks."""
-    return df.hint("rebalance", partition_col)
+def rebalanced(df: DataFrame, partition_col: str, *tie_break: str) -> DataFrame:
+    """Arrange rows for a partitioned write: range-partitioned on the date and then
+    ``tie_break`` columns (``spark.sql.shuffle.partitions`` ranges). Each task writes
+    a run of consecutive dates, so a date gets one file (or a few), and a date
+    holding a large share of the rows is split across tasks by the key range."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, partition_col, *tie_break)
 
 
 def bronze_append(spark: SparkSession, batch: DataFrame, key: str, path: str,
@@ -38,7 +40,7 @@ def bronze_append(spark: SparkSession, batch: DataFrame, key: str, path: str,
         touched = batch.select(partition_col).distinct()
         known = existing.select(key, partition_col).join(touched, partition_col, "left_semi").select(key)
         rows = batch.join(known, key, "left_anti")
-    rebalanced(rows, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    rebalanced(rows, partition_col, key).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def layer_scan(spark: SparkSession, path: str, view_name: str | None = None,
@@ -50,16 +52,20 @@ def layer_scan(spark: SparkSession, path: str, view_name: str | None = None,
     return df
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_COL) -> None:
-    """Replace the whole table at ``path``; rows sorted within each partition so Parquet
-    row-group statistics can skip data on later reads."""
-    (rebalanced(df, partition_col).sortWithinPartitions(partition_col)
+def overwrite_partitioned(df: DataFrame, path: str, partition_col: str = PARTITION_COL,
+                          key: str | None = None) -> None:
+    """Replace the whole table at ``path``; within each date rows are ordered by
+    ``key`` so Parquet row-group statistics can skip data on later reads."""
+    keys = [key] if key else []
+    (rebalanced(df, partition_col, *keys).sortWithinPartitions(partition_col, *keys)
      .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_COL) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_COL,
+                       key: str | None = None) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
-    (rebalanced(df, partition_col)
+    keys = [key] if key else []
+    (rebalanced(df, partition_col, *keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
