@@ -122,3 +122,22 @@ def lsn_number(lsn) -> Column:
     high = F.conv(parts.getItem(0), 16, 10).cast("bigint")
     low = F.conv(parts.getItem(1), 16, 10).cast("bigint")
     return high * F.lit(4294967296) + low
+
+
+# ---------------------------------------------------------------- load-time types
+
+def conform_types(df, types: dict[str, str], errors_col: str = "conform_errors"):
+    """Cast columns to their target types at load time (integer to boolean, text to
+    date or decimal, ...). A value that cannot be cast becomes NULL and its column
+    name is listed in ``errors_col`` so the row can be set aside instead of failing
+    the load."""
+    out = df
+    failed = []
+    for name, type_ in types.items():
+        cast = F.col(name).try_cast(type_)
+        failed.append(F.when(F.col(name).isNotNull() & cast.isNull(), F.lit(name)))
+        out = out.withColumn(f"_typed_{name}", cast)
+    out = out.withColumn(errors_col, F.array_compact(F.array(*failed)))
+    for name in types:
+        out = out.withColumn(name, F.col(f"_typed_{name}")).drop(f"_typed_{name}")
+    return out

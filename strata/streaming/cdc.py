@@ -63,3 +63,11 @@ def replicate(spark: SparkSession, log_stream: DataFrame, store: VersionedStore,
 def current_replica(store: VersionedStore, schema) -> DataFrame:
     """The committed replica (empty before the first batch)."""
     return store.read("replica", schema)
+
+
+def change_feed(spark: SparkSession, base: str, consume: bool = True) -> DataFrame:
+    """The change log: as a checkpointable stream that takes each transaction once
+    (``consume``), or as a batch read that only looks at what is there."""
+    from strata.sources.tables import read_table
+    from strata.streaming.sources import table_stream
+    return table_stream(spark, base, "change_log") if consume else read_table(spark, base, "change_log")

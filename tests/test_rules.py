@@ -54,3 +54,23 @@ def test_cascade_and_blocked_deletes(spark):
     assert moved == [(2, "b"), (3, "c"), (9, "a")]
     deletes = spark.createDataFrame([(2,), (7,)], "key long")
     assert [r.key for r in ops.blocked_deletes(notes, deletes, "requestid").collect()] == [2]
+
+
+def test_conform_types_sets_bad_values_aside(spark):
+    from strata.functions.columns import conform_types
+    df = spark.createDataFrame([("1", "2024-01-02", "3.50"), ("0", "not a date", "x"), (None, None, None)],
+                               "active string, due string, price string")
+    got = conform_types(df, {"active": "int", "due": "date", "price": "decimal(5,2)"}).collect()
+    assert got[0].conform_errors == [] and str(got[0].price) == "3.50"
+    assert got[1].conform_errors == ["due", "price"] and got[1].due is None
+    assert got[2].conform_errors == []
+
+
+def test_sort_and_union_helpers(spark):
+    from strata.sources.layers import sort_report, union_parts
+    a = spark.createDataFrame([("x", 2.0)], "branch string, avg_deliverytime double")
+    b = spark.createDataFrame([("y", 5)], "branch string, deliveries_count long")
+    both = union_parts(a, b, a)
+    assert both.count() == 3 and set(both.columns) == {"branch", "avg_deliverytime", "deliveries_count"}
+    rows = sort_report(both, ["branch"], [False]).collect()
+    assert [r.branch for r in rows] == ["y", "x", "x"]

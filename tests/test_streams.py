@@ -107,3 +107,19 @@ def test_replicate_query_over_source_folder(spark, sf001):
 def test_published_alarm_messages(spark, sf001):
     got = alarm_plans.alarm_publish_json(spark, sf001)
     assert got.count() == alarm_plans.alarm_decoded(spark, sf001).count()
+
+
+def test_live_counts_equal_batch_counts(spark, sf001):
+    from strata.streaming.alarms import live_counts
+    from strata.streaming.sources import table_stream
+    q = live_counts(decoded_alarms(table_stream(spark, sf001, "alarm_feed")), ["node"], "live_node_counts")
+    q.awaitTermination()
+    live = {r.node: r.alarms for r in spark.sql("SELECT * FROM live_node_counts").collect()}
+    batch = {r.node: r.alarms for r in alarm_plans.alarm_counts_by_node(spark, sf001).collect()}
+    assert live == batch
+
+
+def test_change_feed_peek_and_consume(spark, sf001):
+    from strata.streaming.cdc import change_feed
+    assert not change_feed(spark, sf001, consume=False).isStreaming
+    assert change_feed(spark, sf001, consume=True).isStreaming
