@@ -11,18 +11,19 @@ Doing this one change at a time would put every change of a key, or the whole
 log, through one task. Instead:
 
 1. Presence of a key only changes at *structural* events (inserts, deletes and
-   key moves). A window over the structural events of each key tells, for every
-   insert, whether the key was live just before it, and splits each key's
-   history into *tenures*: from the insert that creates a row to the delete (or
-   move) that ends it.
+   key moves). A running scan over each key's events tells, for every insert,
+   whether the key was live just before it, and splits each key's history into
+   *tenures*: from the insert that creates a row to the delete (or move) that
+   ends it. The scans are two-level (see ``keyed_scan``): per key and range of
+   log positions, then across ranges, so no key's history lands in one task.
 2. Whether a key move takes effect depends on the presence of both keys, which
    may depend on earlier moves. Moves are rare, so their outcomes are settled by
    a fixpoint over the keys they touch only; each round is one window over those
    keys' structural events, and the outcome is unique because every move depends
    only on earlier events.
-3. Updates that keep their key are attached to the tenure live at their
-   position with an equi-join on the key plus a range condition (adaptive
-   execution splits a key that holds a large share of the updates).
+3. Updates that keep their key join the same scan: each takes the presence and
+   the tenure of its key just before it, so no update is paired with any other
+   tenure.
 4. A moved row keeps its identity: the tenure it starts on the new key points to
    the tenure it ended on the old key. Pointer jumping resolves every tenure to
    the tenure of the insert that created the row.
@@ -40,10 +41,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.keyed_scan import first_after, last_before
+
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
+# Log positions per scan range: 2^24 bytes of log (a few ten thousand changes).
+BUCKET_BITS = 24
 DUPLICATE_KEY, MISSING_KEY = "duplicate_key", "missing_key"
 
 
@@ -81,7 +86,7 @@ def _initial_events(initial: DataFrame, columns: dict[str, str], key: str) -> Da
                           F.col(key).cast("bigint").alias("_new"), values.alias("_vals"))
 
 
-def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | None) -> DataFrame:
+def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | None, bucket_bits: int) -> DataFrame:
     """Outcome of every key move: ``e1, e2, eff`` (takes effect) and ``clash`` (rejected)."""
     linked = _union([moves.select(F.col("_old").alias("key")),
                      moves.select(F.col("_new").alias("key"))]).distinct()
@@ -92,7 +97,6 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
         .select("key", "e1", "e2", F.lit(None).cast("boolean").alias("sets"), F.lit(0).alias("ord"), "side")
     # The rounds re-read these inputs; fix them once.
     moves, base, probes = moves.checkpoint(), base.checkpoint(), probes.checkpoint()
-    w = Window.partitionBy("key").orderBy("e1", "e2", "ord").rowsBetween(Window.unboundedPreceding, -1)
     outcome = moves.select("e1", "e2", F.lit(False).alias("eff"), F.lit(False).alias("clash"))
     limit = max_rounds if max_rounds is not None else 1_000_000
     for _ in range(limit):
@@ -101,9 +105,10 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
             taking.select(F.col("_old").alias("key"), "e1", "e2", F.lit(False).alias("sets")),
             taking.select(F.col("_new").alias("key"), "e1", "e2", F.lit(True).alias("sets"))]) \
             .select("key", "e1", "e2", "sets", F.lit(1).alias("ord"), F.lit(None).cast("string").alias("side"))
-        rows = _union([base, moved, probes])
-        before = F.coalesce(F.last("sets", ignorenulls=True).over(w), F.lit(False))
-        seen = rows.withColumn("before", before).where(F.col("ord") == 0)
+        rows = _union([base, moved, probes]).withColumn("bucket", _bucket(bucket_bits))
+        seen = (last_before(rows, "key", "bucket", ["e1", "e2", "ord"], F.col("sets"), "before")
+                .where(F.col("ord") == 0)
+                .withColumn("before", F.coalesce("before", F.lit(False))))
         settled = (seen.groupBy("e1", "e2")
                    .agg(F.max(F.when(F.col("side") == "a", F.col("before"))).alias("pa"),
                         F.max(F.when(F.col("side") == "b", F.col("before"))).alias("pb"))
@@ -118,6 +123,11 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
     raise RuntimeError("key moves did not settle; the change log is inconsistent")
 
 
+def _bucket(bits: int) -> Column:
+    """Range of log positions a row belongs to (the starting replica is range -1)."""
+    return F.shiftright(F.col("e1"), bits)
+
+
 def _resolve_roots(links: DataFrame) -> DataFrame:
     """``child -> root`` for tenure links, by pointer jumping (log-depth rounds)."""
     while True:
@@ -129,10 +139,11 @@ def _resolve_roots(links: DataFrame) -> DataFrame:
 
 
 def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataFrame | None = None,
-           max_rounds: int | None = None) -> ReplayResult:
+           max_rounds: int | None = None, bucket_bits: int = BUCKET_BITS) -> ReplayResult:
     """Apply decoded changes (see ``decode_row_changes``) in order onto ``initial``
     (or an empty replica). Lineage is cut with reliable checkpoints, so the
-    session needs a checkpoint folder."""
+    session needs a checkpoint folder. ``bucket_bits`` sets the width of the log
+    ranges the per-key scans are split into."""
     ev = _events(decoded, columns, key)
     if initial is not None:
         ev = ev.unionByName(_initial_events(initial, columns, key))
@@ -151,46 +162,46 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     structural = _union([
         inserts.select(F.col("_new").alias("key"), "e1", "e2", F.lit(True).alias("sets")),
         deletes.select(F.col("_old").alias("key"), "e1", "e2", F.lit(False).alias("sets"))])
-    outcome = _settle_moves(structural, moves.select("e1", "e2", "_old", "_new"), max_rounds)
+    outcome = _settle_moves(structural, moves.select("e1", "e2", "_old", "_new"), max_rounds, bucket_bits)
     taking = moves.join(outcome.where("eff").select("e1", "e2"), ["e1", "e2"], "inner")
     clashes = moves.join(outcome.where("clash").select("e1", "e2"), ["e1", "e2"], "inner")
 
     none_vals = F.lit(None).cast(ev.schema["_vals"].dataType)
+    no_set = F.lit(None).cast("boolean")
+
+    def part(df, key_col, t, sets, vals):
+        return df.select(F.col(key_col).alias("key"), "e1", "e2", F.lit(t).alias("t") if isinstance(t, str) else t,
+                         sets.alias("sets"), vals.alias("_vals"), "kind", F.col("_new").alias("_target"))
+
     rows = _union([
-        inserts.select(F.col("_new").alias("key"), "e1", "e2",
-                       F.when(kind == "initial", "I0").otherwise("I").alias("t"), F.lit(True).alias("sets"), "_vals"),
-        deletes.select(F.col("_old").alias("key"), "e1", "e2", F.lit("D").alias("t"), F.lit(False).alias("sets"),
-                       none_vals.alias("_vals")),
-        taking.select(F.col("_old").alias("key"), "e1", "e2", F.lit("KO").alias("t"), F.lit(False).alias("sets"),
-                      none_vals.alias("_vals")),
-        taking.select(F.col("_new").alias("key"), "e1", "e2", F.lit("KI").alias("t"), F.lit(True).alias("sets"),
-                      "_vals"),
-    ])
-    w = Window.partitionBy("key").orderBy("e1", "e2")
+        part(inserts, "_new", F.when(kind == "initial", "I0").otherwise("I").alias("t"), F.lit(True),
+             F.col("_vals")),
+        part(deletes, "_old", "D", F.lit(False), none_vals),
+        part(taking, "_old", "KO", F.lit(False), none_vals),
+        part(taking, "_new", "KI", F.lit(True), F.col("_vals")),
+        # Updates that keep their key, and updates that would null the key, ride
+        # along in the scans to learn whether their row exists and which it is.
+        part(same_key, "_old", "U", no_set, F.col("_vals")),
+        part(null_moves, "_old", "N", no_set, none_vals),
+    ]).withColumn("bucket", _bucket(bucket_bits))
     t = F.col("t")
-    rows = (rows.withColumn("before", F.coalesce(F.lag("sets").over(w), F.lit(False)))
-            .withColumn("starts", t.isin("I0", "KI") | ((t == "I") & ~F.col("before")))
-            .withColumn("tenure", F.last(F.when(F.col("starts"), _seq()), ignorenulls=True)
-                        .over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("end", F.first(F.when(~F.col("sets"), _seq()), ignorenulls=True)
-                        .over(w.rowsBetween(1, Window.unboundedFollowing))))
+    order = ["e1", "e2"]
+    rows = last_before(rows, "key", "bucket", order, F.col("sets"), "before")
+    rows = (rows.withColumn("before", F.coalesce("before", F.lit(False)))
+            .withColumn("starts", t.isin("I0", "KI") | ((t == "I") & ~F.col("before"))))
+    rows = last_before(rows, "key", "bucket", order, F.when(F.col("starts"), _seq()), "tenure", inclusive=True)
+    rows = first_after(rows, "key", "bucket", order, F.when(~F.col("sets"), _seq()), "end")
     rows = rows.checkpoint()
 
     tenures = rows.where("starts").select("key", F.col("tenure").alias("start"), "end")
     links = rows.where(t == "KO").select(_seq().alias("child"), F.col("tenure").alias("parent"))
     roots = _resolve_roots(links)
 
-    u = same_key.select(F.col("_old").alias("key"), _seq().alias("seq"), "_vals")
-    labeled = (u.join(tenures, (u.key == tenures.key) & (F.col("seq") > F.col("start"))
-                      & (F.col("end").isNull() | (F.col("seq") < F.col("end"))), "inner")
-               .select(F.col("start").alias("tenure"), "seq", "_vals"))
-    # An update that would set the key to NULL is refused, but only when its row exists.
-    n = null_moves.select(F.col("_old").alias("key"), _seq().alias("seq"), "e1", "e2", "kind", "_new")
-    refused = (n.join(tenures, (n.key == tenures.key) & (F.col("seq") > F.col("start"))
-                      & (F.col("end").isNull() | (F.col("seq") < F.col("end"))), "left_semi"))
-    missing = _union([bad_inserts.select("e1", "e2", "kind", "_new"), refused.select("e1", "e2", "kind", "_new")])
+    applied = rows.where((t == "U") & F.col("before")).select("tenure", _seq().alias("seq"), "_vals")
+    refused = rows.where((t == "N") & F.col("before")).select("e1", "e2", "kind", F.col("_target").alias("_new"))
+    missing = _union([bad_inserts.select("e1", "e2", "kind", "_new"), refused])
     starts = rows.where("starts").select("tenure", _seq().alias("seq"), "_vals")
-    events = (starts.unionByName(labeled)
+    events = (starts.unionByName(applied)
               .join(roots.withColumnRenamed("child", "tenure"), "tenure", "left")
               .withColumn("root", F.coalesce("parent", "tenure")))
     value_cols = [c for c in columns if c != key]

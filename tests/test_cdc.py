@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.changes import unnest_changes
+from strata.operators import cdc as ops
 from strata.plans import cdc as plans
 from tests.oracle import assert_same_rows
 from tests.sequential_replay import COLUMNS, lsn_num, sequential_replay
@@ -49,6 +50,15 @@ def test_replay_equals_sequential_replay(spark, request, folder):
     assert got == sorted(rejected)
 
 
+def test_replay_with_narrow_log_ranges(spark, sf001):
+    rep, rejected = sequential_replay(_log_rows(sf001))
+    changes = unnest_changes(spark.read.parquet(f"{sf001}/change_log.parquet"))
+    result = ops.replay(plans.decoded_requests(changes), plans.REQUESTS_COLUMNS, plans.REQUESTS_KEY,
+                        bucket_bits=12)
+    assert _replica_rows(result.replica) == _expected_rows(rep)
+    assert sorted(tuple(r) for r in result.rejected.collect()) == sorted(rejected)
+
+
 def test_replica_as_of(spark, sf001):
     as_of = lsn_num(plans.AS_OF_DEFAULT)
     rep, _ = sequential_replay(_log_rows(sf001), as_of=as_of)
@@ -94,12 +104,15 @@ def _del(old):
 def _run(spark, txs):
     rows = [(f"0/{i + 1:X}", i + 1, data) for i, data in enumerate(txs)]
     log = spark.createDataFrame(rows, "lsn string, xid long, data string")
-    result = plans.replay_requests(spark, unnest_changes(log))
-    replica = {r.requestid: (r.details, r.fulfilled) for r in result.replica.collect()}
     seq_rep, seq_rej = sequential_replay([(r[0], r[2]) for r in rows])
-    assert replica == {k: (v["details"], v["fulfilled"]) for k, v in seq_rep.items()}
-    rejected = sorted(tuple(r) for r in result.rejected.collect())
-    assert rejected == sorted(seq_rej)
+    # Once with the default log ranges, once with every log position its own range.
+    for bits in (ops.BUCKET_BITS, 0):
+        result = ops.replay(plans.decoded_requests(unnest_changes(log)), plans.REQUESTS_COLUMNS,
+                            plans.REQUESTS_KEY, bucket_bits=bits)
+        replica = {r.requestid: (r.details, r.fulfilled) for r in result.replica.collect()}
+        assert replica == {k: (v["details"], v["fulfilled"]) for k, v in seq_rep.items()}
+        rejected = sorted(tuple(r) for r in result.rejected.collect())
+        assert rejected == sorted(seq_rej)
     return replica, rejected
 
 
