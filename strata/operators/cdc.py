@@ -44,7 +44,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.keyed_scan import first_after, last_before
+from strata.operators.keyed_scan import last_before, scan
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 # Log positions per scan range: 2^24 bytes of log (a few ten thousand changes).
@@ -189,8 +189,8 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     rows = last_before(rows, "key", "bucket", order, F.col("sets"), "before")
     rows = (rows.withColumn("before", F.coalesce("before", F.lit(False)))
             .withColumn("starts", t.isin("I0", "KI") | ((t == "I") & ~F.col("before"))))
-    rows = last_before(rows, "key", "bucket", order, F.when(F.col("starts"), _seq()), "tenure", inclusive=True)
-    rows = first_after(rows, "key", "bucket", order, F.when(~F.col("sets"), _seq()), "end")
+    rows = scan(rows, "key", "bucket", order, [("tenure", F.when(F.col("starts"), _seq()), "upto"),
+                                               ("end", F.when(~F.col("sets"), _seq()), "after")])
     rows = rows.checkpoint()
 
     tenures = rows.where("starts").select("key", F.col("tenure").alias("start"), "end")

@@ -21,33 +21,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def scan(df: DataFrame, key: str, bucket: str, order: list[str], specs: list[tuple]) -> DataFrame:
+    """Add several running values in one pass. Each spec is
+    ``(out, value, direction)`` with direction ``"before"`` (latest earlier row),
+    ``"upto"`` (latest row up to and including this one) or ``"after"`` (earliest
+    later row); only rows where ``value`` is not NULL count."""
+    seq = F.struct(*[F.col(c) for c in order])
+    local = Window.partitionBy(key, bucket).orderBy(*order)
+    across = Window.partitionBy(key).orderBy(bucket)
+    own, carry, final = [], [], []
+    for i, (out, value, direction) in enumerate(specs):
+        v, loc, o, c = f"_v{i}", f"_l{i}", f"_o{i}", f"_c{i}"
+        df = df.withColumn(v, value)
+        if direction == "after":
+            df = df.withColumn(loc, F.first(v, ignorenulls=True).over(
+                local.rowsBetween(1, Window.unboundedFollowing)))
+            own.append(F.min_by(v, F.when(F.col(v).isNotNull(), seq)).alias(o))
+            carry.append(F.first(o, ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing))
+                         .alias(c))
+        else:
+            upper = 0 if direction == "upto" else -1
+            df = df.withColumn(loc, F.last(v, ignorenulls=True).over(
+                local.rowsBetween(Window.unboundedPreceding, upper)))
+            own.append(F.max_by(v, F.when(F.col(v).isNotNull(), seq)).alias(o))
+            carry.append(F.last(o, ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+                         .alias(c))
+        final.append((out, loc, c, v))
+    summary = df.groupBy(key, bucket).agg(*own)
+    carried = summary.select(key, bucket, *carry)
+    df = df.join(carried, [key, bucket], "left")
+    for out, loc, c, v in final:
+        df = df.withColumn(out, F.coalesce(loc, c)).drop(loc, c, v)
+    return df
+
+
 def last_before(df: DataFrame, key: str, bucket: str, order: list[str], value: Column, out: str,
                 inclusive: bool = False) -> DataFrame:
     """Add ``out``: ``value`` of the latest row of the same key, before this row (or up
     to and including it) in ``order``, among rows where ``value`` is not NULL."""
-    seq = F.struct(*[F.col(c) for c in order])
-    df = df.withColumn("_v", value)
-    local_w = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
-    df = df.withColumn("_local", F.last("_v", ignorenulls=True).over(local_w))
-    summary = (df.groupBy(key, bucket)
-               .agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), seq)).alias("_own")))
-    carry_w = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, bucket, F.last("_own", ignorenulls=True).over(carry_w).alias("_carry"))
-    return (df.join(carry, [key, bucket], "left")
-            .withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry"))
+    return scan(df, key, bucket, order, [(out, value, "upto" if inclusive else "before")])
 
 
 def first_after(df: DataFrame, key: str, bucket: str, order: list[str], value: Column, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the earliest later row of the same key among rows where
     ``value`` is not NULL."""
-    seq = F.struct(*[F.col(c) for c in order])
-    df = df.withColumn("_v", value)
-    local_w = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    df = df.withColumn("_local", F.first("_v", ignorenulls=True).over(local_w))
-    summary = (df.groupBy(key, bucket)
-               .agg(F.min_by("_v", F.when(F.col("_v").isNotNull(), seq)).alias("_own")))
-    carry_w = Window.partitionBy(key).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
-    carry = summary.select(key, bucket, F.first("_own", ignorenulls=True).over(carry_w).alias("_carry"))
-    return (df.join(carry, [key, bucket], "left")
-            .withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry"))
+    return scan(df, key, bucket, order, [(out, value, "after")])

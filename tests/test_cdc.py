@@ -166,3 +166,18 @@ def test_relay_publishes_each_change_once(spark, sf001):
     assert len(rows) == len(by_pos) == len({(r.lsn_num, r.pos) for r in rows})
     for r in rows:
         assert json.loads(r.value) == by_pos[(r.lsn_num, r.pos)]
+
+
+def test_keyed_scan_matches_brute_force(spark):
+    import random
+    from strata.operators.keyed_scan import scan
+    random.seed(11)
+    rows = [(random.randint(1, 3), i, random.choice([None, None, random.randint(0, 99)])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, s long, v long").withColumn("b", F.floor(F.col("s") / F.lit(37)))
+    got = {(r.k, r.s): (r.lb, r.li, r.fa) for r in scan(df, "k", "b", ["s"], [
+        ("lb", F.col("v"), "before"), ("li", F.col("v"), "upto"), ("fa", F.col("v"), "after")]).collect()}
+    for k, s, _ in rows:
+        prev = [x for (kk, ss, x) in rows if kk == k and ss < s and x is not None]
+        upto = [x for (kk, ss, x) in rows if kk == k and ss <= s and x is not None]
+        nxt = [x for (kk, ss, x) in rows if kk == k and ss > s and x is not None]
+        assert got[(k, s)] == (prev[-1] if prev else None, upto[-1] if upto else None, nxt[0] if nxt else None)
