@@ -82,3 +82,22 @@ def assign_ids(spark: SparkSession, alarms: DataFrame, after: int, order_by=("ev
     return (ranged.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
             .withColumn("alarm_id", F.lit(after) + F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1)
             .drop("_part", "_mono", "_offset", "_first"))
+
+
+def node_activity(alarms: DataFrame) -> DataFrame:
+    """Per node: alarms, first and last event time, and the longest silence (seconds)
+    between consecutive alarms in event-time order (NULL with a single alarm).
+
+    The previous alarm of each row comes from a two-level scan over (node, event
+    day), so a node carrying a quarter of all alarms is spread over its days
+    instead of one task; the maximum is then a plain partial aggregate.
+    """
+    from strata.operators.keyed_scan import scan
+    rows = alarms.select("node", "event_time", "record_offset",
+                         F.to_date("event_time").alias("day"))
+    rows = scan(rows, "node", "day", ["event_time", "record_offset"],
+                [("prev_time", F.col("event_time"), "before")])
+    gap = F.unix_micros("event_time") - F.unix_micros("prev_time")
+    return (rows.groupBy("node")
+            .agg(F.count(F.lit(1)).alias("alarms"), F.min("event_time").alias("first_event"),
+                 F.max("event_time").alias("last_event"), (F.max(gap) / F.lit(1_000_000.0)).alias("longest_gap")))

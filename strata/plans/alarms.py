@@ -75,6 +75,11 @@ def alarm_assign_ids(spark: SparkSession, base: str, after: int = ALARM_ID_AFTER
             .select("alarm_id", "record_offset", "event_time", "node", "alarm"))
 
 
+def alarm_node_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per node: alarms, first and last event, longest silence between alarms."""
+    return ops.node_activity(_decoded(spark, base))
+
+
 def alarm_messages(spark: SparkSession, base: str) -> DataFrame:
     """Decoded alarms encoded as one JSON message each (not yet written)."""
     return _decoded(spark, base).select("record_offset", alarm_message().alias("value"))
@@ -193,3 +198,12 @@ SELECT 1000000 + row_number() OVER (ORDER BY event_time, record_offset) AS alarm
        record_offset, event_time, node, alarm
 FROM ({DECODED_ALARMS_SQL}) a
 """
+
+ALARM_NODE_ACTIVITY_SQL = f"""
+SELECT node, count(*) AS alarms, min(event_time) AS first_event, max(event_time) AS last_event,
+       max(epoch_us(event_time) - epoch_us(prev)) / 1e6 AS longest_gap
+FROM (SELECT node, event_time,
+             lag(event_time) OVER (PARTITION BY node ORDER BY event_time, record_offset) AS prev
+      FROM ({DECODED_ALARMS_SQL}) a) t
+GROUP BY node
+"""
