@@ -198,14 +198,17 @@ def cascade_note_keys(spark: SparkSession, changes: DataFrame) -> DataFrame:
 
     Moves are followed in log order from the moment each note's reference was
     written: every round moves each note along the first later move of its
-    current key (one join with the small table of moves), until no note moves.
-    Returns ``event, lsn_num, pos, noteid, requestid, new_requestid``.
+    current key (one join with the table of moves, which holds only key-changing
+    updates), until no note moves. Each note's references form spans
+    ``[since, until)`` on one request key; a delete of that key inside a span is
+    blocked. Returns ``event, lsn_num, pos, noteid, requestid, new_requestid``.
     """
     result = replay_requests(spark, changes)
     seq = F.struct(F.col("lsn_num").alias("e1"), F.col("pos").cast("bigint").alias("e2"))
     moves = result.moves.select(seq.alias("at"), "old_key", "new_key").checkpoint()
     current = note_references(changes).select("noteid", F.col("requestid").alias("key"), "since").checkpoint()
-    segments, moved = [], []
+    open_until = F.lit(None).cast(moves.schema["at"].dataType)
+    spans, moved = [], []
     while True:
         step = (current.join(moves, (current.key == moves.old_key) & (moves.at > current.since), "inner")
                 .groupBy("noteid").agg(F.min_by(F.struct("at", "old_key", "new_key"), "at").alias("m"))
@@ -213,22 +216,12 @@ def cascade_note_keys(spark: SparkSession, changes: DataFrame) -> DataFrame:
         if step.limit(1).count() == 0:
             break
         moved.append(step)
-        segments.append(current.join(step.select("noteid", F.col("at").alias("until")), "noteid", "inner"))
-        current = (current.join(step, "noteid", "left")
-                   .select("noteid", F.coalesce("new_key", "key").alias("key"),
-                           F.coalesce("at", "since").alias("since"))
-                   .join(step.select("noteid"), "noteid", "left_semi")
-                   .checkpoint())
-        segments_open = current
-    spans = [s.select("noteid", "key", "since", "until") for s in segments]
-    last = note_references(changes).select("noteid", F.col("requestid").alias("key"), "since")
-    if moved:
-        finished = last.join(union_frames([m.select("noteid") for m in moved]).distinct(), "noteid", "left_anti")
-        spans.append(finished.withColumn("until", F.lit(None).cast(moves.schema["at"].dataType)))
-        spans.append(segments_open.withColumn("until", F.lit(None).cast(moves.schema["at"].dataType)))
-    else:
-        spans.append(last.withColumn("until", F.lit(None).cast(moves.schema["at"].dataType)))
-    spans_df = union_frames(spans)
+        # Notes that do not move again keep their current span open.
+        spans.append(current.join(step, "noteid", "left_anti").withColumn("until", open_until))
+        spans.append(current.join(step.select("noteid", F.col("at").alias("until")), "noteid", "inner"))
+        current = step.select("noteid", F.col("new_key").alias("key"), F.col("at").alias("since")).checkpoint()
+    spans.append(current.withColumn("until", open_until))
+    spans_df = union_frames([s.select("noteid", "key", "since", "until") for s in spans])
     removals = result.removals.select(seq.alias("at"), F.col("old_key").alias("key"), "lsn_num", "pos")
     blocked = (removals.join(spans_df, "key", "inner")
                .where((F.col("since") < F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
@@ -241,6 +234,7 @@ def cascade_note_keys(spark: SparkSession, changes: DataFrame) -> DataFrame:
 
 
 def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of frames with the same columns."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

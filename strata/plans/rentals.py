@@ -10,7 +10,6 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import rentals as ops
 from strata.sources.tables import Tables

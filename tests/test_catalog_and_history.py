@@ -1,5 +1,4 @@
 import datetime as dt
-from decimal import Decimal
 
 import duckdb
 import pytest
@@ -100,4 +99,3 @@ def test_note_cascade_follows_moves_in_order(spark, sf001):
                   if r.event == "moved") == sorted(moved)
     assert sorted((r.lsn_num, r.pos, r.noteid, r.requestid) for r in got
                   if r.event == "blocked_delete") == sorted(blocked)
-    assert Decimal is not None

@@ -1,4 +1,3 @@
-import datetime as dt
 import uuid
 
 from strata.sources.jdbc import jdbc_partitioned_scan, jdbc_scan, jdbc_write, rows_after
@@ -18,4 +17,3 @@ def test_partitioned_incremental_read(spark, sf001):
     newer = rows_after(jdbc_scan(spark, url, table="RETAIL_ORDERS"), "ORDERTIME", mark)
     assert "PushedFilters: [*IsNotNull(ORDERTIME), *GreaterThan(ORDERTIME" in explain_text(newer, "simple")
     assert newer.count() == orders.where(f"ORDERTIME > TIMESTAMP'{mark}'").count()
-    assert dt is not None

@@ -92,10 +92,8 @@ def test_stock_never_returned_and_out(spark):
 
 
 def test_group_concat_skips_nulls(spark):
-    from pyspark.sql import functions as F
     from strata.functions.columns import group_concat
     df = spark.createDataFrame([("k", "b"), ("k", None), ("k", "a"), ("k", "b"), ("z", None)], "g string, v string")
     got = {r.g: (r.c, r.d) for r in df.groupBy("g").agg(group_concat("v").alias("c"),
                                                           group_concat("v", distinct=True).alias("d")).collect()}
     assert got == {"k": ("a, b, b", "a, b"), "z": (None, None)}
-    assert F is not None
