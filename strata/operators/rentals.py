@@ -377,3 +377,29 @@ def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
             .select(F.concat(F.col("city"), F.lit(","), F.col("country")).alias("store"),
                     full_name("first_name", "last_name").alias("manager"),
                     F.col("total_sales").cast("decimal(38,2)").alias("total_sales")))
+
+
+def monthly_utilisation(rental: DataFrame, inventory: DataFrame, as_of) -> DataFrame:
+    """Per film and UTC month: copies, copy-days available, days its copies were out,
+    and the share out. A rental counts from its rental date to its return (or
+    ``as_of`` while open), split over the months it spans; returns dated before
+    the rental count nothing. Each rental expands only into the months it covers,
+    and everything is summed per copy-month before joining films."""
+    end_ts = F.coalesce(F.col("return_date"), F.lit(as_of).cast("timestamp"))
+    spans = (rental.select("inventory_id", F.col("rental_date").alias("s"), end_ts.alias("e"))
+             .where(F.col("e") > F.col("s"))
+             .withColumn("month", F.explode(F.sequence(F.trunc("s", "month"), F.trunc("e", "month"),
+                                                       F.expr("INTERVAL 1 MONTH")))))
+    month_start_ts = F.col("month").cast("timestamp")
+    month_end_ts = F.add_months(F.col("month"), 1).cast("timestamp")
+    overlap = (F.unix_micros(F.least("e", month_end_ts)) - F.unix_micros(F.greatest("s", month_start_ts)))
+    out_days = (spans.groupBy("inventory_id", "month")
+                .agg((F.sum(overlap) / F.lit(86_400_000_000.0)).alias("out_days")))
+    per_film = (out_days.join(inventory.select("inventory_id", "film_id"), "inventory_id", "inner")
+                .groupBy("film_id", "month").agg(F.sum("out_days").alias("out_days")))
+    copies = inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    days = F.datediff(F.add_months(F.col("month"), 1), F.col("month"))
+    return (per_film.join(copies, "film_id", "inner")
+            .withColumn("copy_days", F.col("copies") * days)
+            .select("film_id", "month", "copies", "copy_days", "out_days",
+                    (F.col("out_days") / F.col("copy_days")).alias("utilisation")))

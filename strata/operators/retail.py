@@ -189,3 +189,11 @@ def status_funnel(orders: DataFrame, history: DataFrame) -> DataFrame:
 def high_water_mark(df: DataFrame, col: str) -> DataFrame:
     """One-row frame holding the greatest value of ``col`` (NULL on empty input)."""
     return df.agg(F.max(col).alias("high_water_mark"))
+
+
+def sla_breaches(pairs: DataFrame, max_hours: float) -> DataFrame:
+    """Per branch: delivery pairs, pairs slower than ``max_hours``, and their share."""
+    late = F.col("deliverytime") > F.lit(float(max_hours))
+    return (pairs.groupBy("branch")
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.count(F.when(late, 1)).alias("breaches"))
+            .withColumn("breach_share", F.col("breaches") / F.col("deliveries")))

@@ -19,6 +19,7 @@ BALANCE_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 REWARDS_MIN_PURCHASES = 3
 REWARDS_MIN_AMOUNT = Decimal("15.00")
 REWARDS_TODAY = dt.date(2025, 4, 15)
+UTILISATION_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def fact_sales_of(t: Tables) -> DataFrame:
@@ -129,6 +130,12 @@ def payment_id_repeats(spark: SparkSession, base: str) -> DataFrame:
     return ops.payment_id_repeats(Tables(spark, base).payment)
 
 
+def rental_utilisation(spark: SparkSession, base: str, as_of=UTILISATION_AS_OF) -> DataFrame:
+    """Share of copy-days each film's copies were out, per UTC month."""
+    t = Tables(spark, base)
+    return ops.monthly_utilisation(t.rental, t.inventory, as_of)
+
+
 def film_fulltext_terms(spark: SparkSession, base: str) -> DataFrame:
     """Search terms of title and description with token positions."""
     return ops.fulltext_terms(Tables(spark, base).film)
@@ -285,3 +292,24 @@ WHERE term NOT IN ('a', 'an', 'the', 'of', 'and', 'or', 'in', 'on', 'at', 'to',
                    'from', 'who', 'must', 'is')
 GROUP BY film_id, term
 """
+
+RENTAL_UTILISATION_SQL = """
+WITH spans AS (
+  SELECT inventory_id, timezone('UTC', rental_date) AS s,
+         timezone('UTC', coalesce(return_date, TIMESTAMPTZ '2026-01-01 00:00:00+00')) AS e
+  FROM rental),
+months AS (
+  SELECT inventory_id, s, e, unnest(generate_series(date_trunc('month', s), date_trunc('month', e),
+                                                    INTERVAL 1 MONTH)) AS m
+  FROM spans WHERE e > s),
+out_days AS (
+  SELECT i.film_id, CAST(m AS DATE) AS month,
+         sum(epoch_us(least(e, m + INTERVAL 1 MONTH)) - epoch_us(greatest(s, m))) / 86400000000.0 AS out_days
+  FROM months JOIN inventory i USING (inventory_id) GROUP BY 1, 2),
+copies AS (SELECT film_id, count(*) AS copies FROM inventory GROUP BY film_id)
+SELECT o.film_id, o.month, c.copies,
+       c.copies * datediff('day', o.month, CAST(o.month + INTERVAL 1 MONTH AS DATE)) AS copy_days,
+       o.out_days,
+       o.out_days / (c.copies * datediff('day', o.month, CAST(o.month + INTERVAL 1 MONTH AS DATE))) AS utilisation
+FROM out_days o JOIN copies c USING (film_id)
+"""

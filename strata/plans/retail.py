@@ -54,6 +54,16 @@ def delivery_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return ops.delivery_quantiles(ops.delivery_pairs(orders, history))
 
 
+# Delivery promise of every branch, in hours.
+SLA_HOURS = 48.0
+
+
+def delivery_sla_breaches(spark: SparkSession, base: str, max_hours: float = SLA_HOURS) -> DataFrame:
+    """Per branch, deliveries slower than the promised hours and their share."""
+    orders, history = _tables(spark, base)
+    return ops.sla_breaches(ops.delivery_pairs(orders, history), max_hours)
+
+
 def latest_order_status(spark: SparkSession, base: str) -> DataFrame:
     """Each order's latest history row."""
     _, history = _tables(spark, base)
@@ -197,3 +207,9 @@ SELECT historyid, orderid, status, updatedat, CAST(updatedat AS DATE) AS "update
 MEDALLION_DAILY_RUN_SQL = f"""
 SELECT branch, avg_deliverytime, deliveries AS deliveries_count FROM ({BRANCH_DELIVERY_STATS_SQL}) s
 """
+
+DELIVERY_SLA_BREACHES_SQL = f"""
+SELECT branch, count(*) AS deliveries, count(*) FILTER (WHERE seconds / 3600.0 > 48.0) AS breaches,
+       count(*) FILTER (WHERE seconds / 3600.0 > 48.0) / count(*) AS breach_share
+FROM ({DELIVERY_PAIRS_SQL}) p GROUP BY branch
+"""

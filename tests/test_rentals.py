@@ -28,6 +28,7 @@ REPORTS = [
     (plans.customer_revenue_summary, plans.CUSTOMER_REVENUE_SUMMARY_SQL, False),
     (plans.payment_id_repeats, plans.PAYMENT_ID_REPEATS_SQL, False),
     (plans.film_fulltext_terms, plans.FILM_FULLTEXT_TERMS_SQL, False),
+    (plans.rental_utilisation, plans.RENTAL_UTILISATION_SQL, False),
 ]
 IDS = [r[0].__name__ for r in REPORTS]
 

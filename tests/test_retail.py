@@ -18,6 +18,7 @@ REPORTS = [
     (plans.order_status_funnel, plans.ORDER_STATUS_FUNNEL_SQL, False),
     (plans.source_high_water_marks, plans.SOURCE_HIGH_WATER_MARKS_SQL, False),
     (plans.silver_rows, plans.SILVER_ALL_ORDERS_SQL, False),
+    (plans.delivery_sla_breaches, plans.DELIVERY_SLA_BREACHES_SQL, False),
 ]
 
 
