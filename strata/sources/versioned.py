@@ -64,9 +64,30 @@ class VersionedStore:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
-    def commit(self, tables: dict[str, DataFrame], batch_id=None, sort_by: dict[str, list[str]] | None = None) -> bool:
+    def read_parts(self, table: str, schema: StructType, parts=None) -> DataFrame:
+        """The committed parts of a table stored in parts (see ``commit``): all of
+        them, or only those in ``parts``. Parts never written read as empty."""
+        row = self.latest()
+        prefix = f"{table}#"
+        paths = []
+        if row is not None:
+            wanted = None if parts is None else {str(p) for p in parts}
+            for name, version in row.versions.items():
+                if name.startswith(prefix) and (wanted is None or name[len(prefix):] in wanted):
+                    paths.append(f"{self.root}/{table}/{version}")
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, tables: dict[str, DataFrame], batch_id=None, sort_by: dict[str, list[str]] | None = None,
+               parts: dict[str, tuple[DataFrame, str, list]] | None = None) -> bool:
         """Write every table to a new version and publish them in one commit.
 
+        ``parts`` replaces only some parts of a table kept in parts:
+        ``{table: (rows, part_column, touched_parts)}`` writes ``rows`` (holding
+        the touched parts only) as new versions of those parts; a touched part
+        left without rows is dropped, and untouched parts keep their versions.
+
         Returns False (and writes nothing) when ``batch_id`` was committed before.
         Tables not named keep their committed version.
         """
@@ -80,6 +101,15 @@ class VersionedStore:
             out = df.sortWithinPartitions(*keys) if keys else df
             out.write.mode("errorifexists").parquet(f"{self.root}/{name}/{version}")
             versions[name] = version
+        for name, (df, part_col, touched) in (parts or {}).items():
+            version = f"v-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").partitionBy(part_col).parquet(f"{self.root}/{name}/{version}")
+            # Which touched parts received rows: at most one value per part.
+            filled = {str(r[0]) for r in df.select(part_col).distinct().collect()}
+            for part in touched:
+                versions.pop(f"{name}#{part}", None)
+                if str(part) in filled:
+                    versions[f"{name}#{part}"] = f"{version}/{part_col}={part}"
         commit_id = (latest.commit_id + 1) if latest is not None else 0
         row = [(commit_id, None if batch_id is None else str(batch_id), versions)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)

@@ -3,7 +3,9 @@
 Every micro-batch is applied by ``foreachBatch`` as one unit: the batch's
 transactions (each taken once) are replayed in log order onto the committed
 replica, and the new replica, the highest applied log position and the
-rejected changes are published in one commit tagged with the batch id. A batch
+rejected changes are published in one commit tagged with the batch id. The
+replica is kept in key buckets, and a batch reads and rewrites only the buckets
+of the keys it names, so a small batch does not rewrite a large replica. A batch
 that was already committed is skipped, so a restart that re-runs the last batch
 changes nothing; a transaction redelivered in a later batch carries a log
 position at or below the applied mark and is skipped too. A transaction is one
@@ -21,9 +23,21 @@ from strata.operators import cdc as ops
 from strata.sources.versioned import VersionedStore
 
 
+# Key buckets the replica is stored in; a batch rewrites only the buckets it touches.
+REPLICA_BUCKETS = 64
+
+
+def key_bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def apply_change_batch(spark: SparkSession, store: VersionedStore, batch: DataFrame, batch_id,
-                       decode, columns: dict[str, str], key: str) -> bool:
-    """Apply one batch of log rows to the replica in ``store``; False when already applied."""
+                       decode, columns: dict[str, str], key: str, buckets: int = REPLICA_BUCKETS) -> bool:
+    """Apply one batch of log rows to the replica in ``store``; False when already applied.
+
+    Only the key buckets holding a key the batch names (as old or new key) are
+    read, replayed and rewritten; the other buckets keep their files.
+    """
     if store.has_batch(batch_id):
         return False
     applied = store.read("applied")
@@ -32,18 +46,23 @@ def apply_change_batch(spark: SparkSession, store: VersionedStore, batch: DataFr
     if mark is not None:
         changes = changes.where(F.col("lsn_num") > F.lit(mark))
     changes = changes.checkpoint()
-    replica = store.read("replica")
-    result = ops.replay(decode(changes), columns, key, replica)
+    decoded = decode(changes)
+    keys = (decoded.select(F.col("old_" + key).alias("k"))
+            .unionByName(decoded.select(F.col(key).alias("k"))).where(F.col("k").isNotNull()))
+    # One value per touched bucket comes back, at most ``buckets`` of them.
+    touched = [r[0] for r in keys.select(key_bucket("k", buckets).alias("b")).distinct().collect()]
+    schema = ", ".join(f"{c} {t}" for c, t in columns.items())
+    replica = store.read_parts("replica", spark.createDataFrame([], schema).schema, touched)
+    result = ops.replay(decoded, columns, key, replica)
     marks = changes.select("lsn_num")
     if applied is not None:
         marks = marks.unionByName(applied)
     new_applied = marks.agg(F.max("lsn_num").alias("lsn_num")).where(F.col("lsn_num").isNotNull())
-    rejected = result.rejected
-    previous = store.read("rejected")
-    if previous is not None:
-        rejected = previous.unionByName(rejected)
-    store.commit({"replica": result.replica, "applied": new_applied, "rejected": rejected},
-                 batch_id=batch_id, sort_by={"replica": [key]})
+    rejected = result.rejected.withColumn("batch", F.lit(str(batch_id)))
+    new_rows = result.replica.withColumn("bucket", key_bucket(key, buckets)).sortWithinPartitions(key)
+    store.commit({"applied": new_applied}, batch_id=batch_id,
+                 parts={"replica": (new_rows, "bucket", touched),
+                        "rejected": (rejected, "batch", [str(batch_id)])})
     return True
 
 
@@ -61,8 +80,17 @@ def replicate(spark: SparkSession, log_stream: DataFrame, store: VersionedStore,
 
 
 def current_replica(store: VersionedStore, schema) -> DataFrame:
-    """The committed replica (empty before the first batch)."""
-    return store.read("replica", schema)
+    """The committed replica, all buckets (empty before the first batch)."""
+    if isinstance(schema, str):
+        schema = store.spark.createDataFrame([], schema).schema
+    return store.read_parts("replica", schema)
+
+
+def rejected_changes(store: VersionedStore, schema) -> DataFrame:
+    """Every change the stream has rejected so far."""
+    if isinstance(schema, str):
+        schema = store.spark.createDataFrame([], schema).schema
+    return store.read_parts("rejected", schema)
 
 
 def change_feed(spark: SparkSession, base: str, consume: bool = True) -> DataFrame:

@@ -93,7 +93,9 @@ def test_replicate_across_batches_and_restart_equals_sequential_replay(spark, sf
     rows = duckdb.connect().execute(f"SELECT lsn, data FROM '{sf001}/change_log.parquet'").fetchall()
     rep, rejected = sequential_replay(rows)
     assert got == sorted(tuple(v[c] for c in COLUMNS) for v in rep.values())
-    stored = sorted(tuple(r) for r in store.read("rejected").collect())
+    from strata.streaming.cdc import rejected_changes
+    stored = sorted(tuple(r)[:5] for r in rejected_changes(
+        store, "lsn_num bigint, pos int, kind string, requestid bigint, reason string").collect())
     assert stored == sorted(rejected)
 
 
@@ -123,3 +125,33 @@ def test_change_feed_peek_and_consume(spark, sf001):
     from strata.streaming.cdc import change_feed
     assert not change_feed(spark, sf001, consume=False).isStreaming
     assert change_feed(spark, sf001, consume=True).isStreaming
+
+
+def test_small_batch_rewrites_only_its_buckets(spark):
+    import json
+    from strata.streaming.cdc import apply_change_batch
+
+    def tx(*changes):
+        return json.dumps({"change": list(changes)})
+
+    def ins(k):
+        return {"kind": "insert", "table": "itrequests", "columnnames": ["requestid", "details"],
+                "columnvalues": [k, f"request {k}"]}
+
+    root = tempfile.mkdtemp(prefix="strata-buckets-")
+    store = VersionedStore(spark, f"{root}/store")
+    # A made-up log: many inserts first, then one update of a single key.
+    first = spark.createDataFrame([("0/1", 1, tx(*[ins(k) for k in range(200)]))], "lsn string, xid long, data string")
+    apply_change_batch(spark, store, first, 0, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
+                       cdc_plans.REQUESTS_KEY)
+    before = dict(store.latest().versions)
+    upd = {"kind": "update", "table": "itrequests", "columnnames": ["fulfilled"], "columnvalues": [True],
+           "oldkeys": {"keynames": ["requestid"], "keyvalues": [7]}}
+    second = spark.createDataFrame([("0/2", 2, tx(upd))], "lsn string, xid long, data string")
+    apply_change_batch(spark, store, second, 1, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
+                       cdc_plans.REQUESTS_KEY)
+    after = dict(store.latest().versions)
+    changed = [k for k in before if k.startswith("replica#") and before[k] != after.get(k)]
+    assert len(changed) == 1
+    rows = {r.requestid: r.fulfilled for r in current_replica(store, cdc_plans.REPLICA_SCHEMA).collect()}
+    assert len(rows) == 200 and rows[7] is True and rows[8] is None
