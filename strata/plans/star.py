@@ -21,12 +21,43 @@ from strata.sources.workspace import fresh_workspace
 
 # Star tables and their keys.
 STAR_KEYS = {"dim_customers": ["customer_id"], "dim_films": ["film_id"], "fact_sales": ["sales_id"]}
+STAR_SCHEMAS = {
+    "dim_customers": "customer_id bigint, name string, active boolean",
+    "dim_films": "film_id bigint, title string, release_year int",
+    "fact_sales": "sales_id bigint, sale_date date, customer_id bigint, amount decimal(18,3), film_id bigint",
+}
+# Star tables are stored in key ranges of 2^PART_BITS ids. Ids grow with time, so
+# a load of new sales touches the newest ranges (plus the few ranges of repeated
+# old ids) and only those are read and rewritten.
+PART_BITS = 20
 
 
-def load_star(store: VersionedStore, tables: dict[str, DataFrame], batch_id=None) -> bool:
-    """Upsert each given star table by its key into the stored star, in one commit."""
-    merged = {name: upsert(store.read(name), rows, STAR_KEYS[name]) for name, rows in tables.items()}
-    return store.commit(merged, batch_id=batch_id, sort_by=STAR_KEYS)
+def _part(key: str, bits: int):
+    return F.shiftright(F.col(key), bits)
+
+
+def read_star(store: VersionedStore, name: str) -> DataFrame:
+    """A committed star table (empty before the first load)."""
+    return store.read_parts(name, store.spark.createDataFrame([], STAR_SCHEMAS[name]).schema)
+
+
+def load_star(store: VersionedStore, tables: dict[str, DataFrame], batch_id=None, part_bits: int = PART_BITS) -> bool:
+    """Upsert each given star table by its key into the stored star, in one commit.
+
+    Rows whose key is in the new data replace the stored row whole; other stored
+    rows stay. Only the key ranges the new rows fall in are read and rewritten.
+    """
+    parts = {}
+    for name, rows in tables.items():
+        key = STAR_KEYS[name][0]
+        schema = store.spark.createDataFrame([], STAR_SCHEMAS[name]).schema
+        rows = rows.select(*schema.fieldNames())
+        # One value per touched range comes back.
+        touched = [r[0] for r in rows.select(_part(key, part_bits)).distinct().collect()]
+        current = store.read_parts(name, schema, touched)
+        merged = upsert(current, rows, [key]).withColumn("part", _part(key, part_bits)).sortWithinPartitions(key)
+        parts[name] = (merged, "part", touched)
+    return store.commit({}, batch_id=batch_id, parts=parts)
 
 
 def star_from_sources(t: Tables) -> dict[str, DataFrame]:
@@ -36,7 +67,8 @@ def star_from_sources(t: Tables) -> dict[str, DataFrame]:
             "fact_sales": ops.fact_sales(t.payment, t.renter, t.rental, t.inventory)}
 
 
-def incremental_star_load(spark: SparkSession, t: Tables, store: VersionedStore, until: str | None = None) -> bool:
+def incremental_star_load(spark: SparkSession, t: Tables, store: VersionedStore, until: str | None = None,
+                          part_bits: int = PART_BITS) -> bool:
     """Load only payments after the stored ``payment_date`` bookmark (up to ``until``),
     refresh both dimensions by key, and advance the bookmark after the commit.
 
@@ -49,13 +81,13 @@ def incremental_star_load(spark: SparkSession, t: Tables, store: VersionedStore,
         return False
     fact = ops.fact_sales(batch, t.renter, t.rental, t.inventory)
     load_star(store, {"dim_customers": ops.dim_customers(t.renter), "dim_films": ops.dim_films(t.film),
-                      "fact_sales": fact})
+                      "fact_sales": fact}, part_bits=part_bits)
     marks.write("payment", upper, "timestamp")
     return True
 
 
 def _fact(store: VersionedStore) -> DataFrame:
-    return store.read("fact_sales").select("sales_id", "sale_date", "customer_id", "amount", "film_id")
+    return read_star(store, "fact_sales")
 
 
 def star_schema_load(spark: SparkSession, base: str) -> DataFrame:

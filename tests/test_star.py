@@ -27,9 +27,9 @@ def test_reload_is_idempotent_and_failed_load_invisible(spark, sf001):
     t = Tables(spark, sf001)
     store = _store(spark)
     star.load_star(store, star.star_from_sources(t))
-    before = {n: sorted(map(tuple, store.read(n).collect())) for n in star.STAR_KEYS}
+    before = {n: sorted(map(tuple, star.read_star(store, n).collect())) for n in star.STAR_KEYS}
     star.load_star(store, star.star_from_sources(t))
-    assert {n: sorted(map(tuple, store.read(n).collect())) for n in star.STAR_KEYS} == before
+    assert {n: sorted(map(tuple, star.read_star(store, n).collect())) for n in star.STAR_KEYS} == before
     tables = star.star_from_sources(t)
     # A fact whose computation fails after both dimensions were written.
     tables["fact_sales"] = tables["fact_sales"].withColumn(
@@ -38,7 +38,32 @@ def test_reload_is_idempotent_and_failed_load_invisible(spark, sf001):
         star.load_star(store, {"dim_customers": t.renter.select(
             "customer_id", F.lit("changed").alias("name"), F.lit(True).alias("active")),
             "dim_films": tables["dim_films"], "fact_sales": tables["fact_sales"]})
-    assert {n: sorted(map(tuple, store.read(n).collect())) for n in star.STAR_KEYS} == before
+    assert {n: sorted(map(tuple, star.read_star(store, n).collect())) for n in star.STAR_KEYS} == before
+
+
+def test_incremental_load_rewrites_only_touched_key_ranges(spark, sf001):
+    t = Tables(spark, sf001)
+    store = _store(spark)
+    # Narrow ranges (64 ids) so that the loads span many of them.
+    star.incremental_star_load(spark, t, store, until="2025-06-01 00:00:00", part_bits=6)
+    before = dict(store.latest().versions)
+    star.incremental_star_load(spark, t, store, part_bits=6)
+    after = dict(store.latest().versions)
+    fact_before = {k: v for k, v in before.items() if k.startswith("fact_sales#")}
+    kept = [k for k, v in fact_before.items() if after.get(k) == v]
+    assert 0 < len(kept) < len(fact_before)
+    assert_same_rows(star.read_star(store, "fact_sales"), sf001, rentals.STAR_FACT_SALES_SQL)
+
+
+def test_narrow_key_ranges_give_the_same_star(spark, sf001):
+    store = _store(spark)
+    t = Tables(spark, sf001)
+    tables = star.star_from_sources(t)
+    first = {n: df.where(F.col(star.STAR_KEYS[n][0]) % 2 == 0) for n, df in tables.items()}
+    star.load_star(store, first, part_bits=6)
+    star.load_star(store, tables, part_bits=6)
+    assert len([k for k in store.latest().versions if k.startswith("fact_sales#")]) > 10
+    assert_same_rows(star.read_star(store, "fact_sales"), sf001, rentals.STAR_FACT_SALES_SQL)
 
 
 def test_upsert_replaces_whole_rows(spark):
