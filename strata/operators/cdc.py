@@ -58,6 +58,8 @@ class ReplayResult:
     rejected: DataFrame         # lsn_num, pos, kind, <key>, reason
     moves: DataFrame            # key moves that took effect: lsn_num, pos, old_key, new_key
     removals: DataFrame         # deletes that removed a live row: lsn_num, pos, old_key
+    events: DataFrame | None = None    # applied events: key, tenure, seq, _vals, root
+    tenures: DataFrame | None = None   # key, start, end (NULL while live)
 
 
 def _seq(prefix: str = "") -> Column:
@@ -197,10 +199,10 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     links = rows.where(t == "KO").select(_seq().alias("child"), F.col("tenure").alias("parent"))
     roots = _resolve_roots(links)
 
-    applied = rows.where((t == "U") & F.col("before")).select("tenure", _seq().alias("seq"), "_vals")
+    applied = rows.where((t == "U") & F.col("before")).select("key", "tenure", _seq().alias("seq"), "_vals")
     refused = rows.where((t == "N") & F.col("before")).select("e1", "e2", "kind", F.col("_target").alias("_new"))
     missing = _union([bad_inserts.select("e1", "e2", "kind", "_new"), refused])
-    starts = rows.where("starts").select("tenure", _seq().alias("seq"), "_vals")
+    starts = rows.where("starts").select("key", "tenure", _seq().alias("seq"), "_vals")
     events = (starts.unionByName(applied)
               .join(roots.withColumnRenamed("child", "tenure"), "tenure", "left")
               .withColumn("root", F.coalesce("parent", "tenure")))
@@ -228,4 +230,29 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
         F.col("e1").alias("lsn_num"), F.col("e2").cast("int").alias("pos"), F.col("key").alias("old_key"))
     moved = taking.select(F.col("e1").alias("lsn_num"), F.col("e2").cast("int").alias("pos"),
                           F.col("_old").alias("old_key"), F.col("_new").alias("new_key"))
-    return ReplayResult(replica, rejected, moved, removals)
+    return ReplayResult(replica, rejected, moved, removals, events, tenures)
+
+
+def versions(result: ReplayResult, columns: dict[str, str], key: str, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Every version of every replica row: the row as it stood after each change that
+    touched it, with the log positions from which and until which it was current.
+
+    A row's identity survives key moves, so its versions follow it to the new key.
+    Column values are carried forward per identity with a two-level scan (the
+    latest change listing each column, up to each version), and a version ends
+    at the identity's next change or at the delete that ends its last tenure.
+    """
+    value_cols = [c for c in columns if c != key]
+    ev = (result.events.withColumn("e1", F.col("seq.e1")).withColumn("e2", F.col("seq.e2"))
+          .withColumn("bucket", _bucket(bucket_bits)))
+    specs = [(f"_c_{c}", F.when(F.col("_vals")["has_" + c], F.struct(F.col("_vals")[c].alias("v"))), "upto")
+             for c in value_cols]
+    specs.append(("_next", F.col("seq"), "after"))
+    scanned = scan(ev, "root", "bucket", ["e1", "e2"], specs)
+    ends = result.tenures.select(F.col("start").alias("tenure"), F.col("end").alias("_tenure_end"))
+    out = scanned.join(ends, "tenure", "left").withColumn("_to", F.coalesce("_next", "_tenure_end"))
+    return out.select(F.col("key").cast(columns[key]).alias(key),
+                      *[F.col(f"_c_{c}.v").cast(columns[c]).alias(c) for c in value_cols],
+                      F.col("seq.e1").alias("valid_from_lsn"), F.col("seq.e2").cast("int").alias("valid_from_pos"),
+                      F.col("_to.e1").alias("valid_to_lsn"), F.col("_to.e2").cast("int").alias("valid_to_pos"),
+                      F.col("_to").isNull().alias("is_current"))

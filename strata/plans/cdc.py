@@ -79,6 +79,12 @@ def cdc_rejected_changes(spark: SparkSession, base: str) -> DataFrame:
     return replay_requests(spark, _changes(spark, base)).rejected
 
 
+def cdc_replica_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every request row with the log positions it was current between."""
+    result = replay_requests(spark, _changes(spark, base))
+    return ops.versions(result, REQUESTS_COLUMNS, REQUESTS_KEY)
+
+
 def cdc_replica_as_of(spark: SparkSession, base: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """The replica after every transaction at or before log position ``as_of``."""
     limit = spark.range(1).select(lsn_number(F.lit(as_of))).first()[0]

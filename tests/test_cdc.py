@@ -181,3 +181,59 @@ def test_keyed_scan_matches_brute_force(spark):
         upto = [x for (kk, ss, x) in rows if kk == k and ss <= s and x is not None]
         nxt = [x for (kk, ss, x) in rows if kk == k and ss > s and x is not None]
         assert got[(k, s)] == (prev[-1] if prev else None, upto[-1] if upto else None, nxt[0] if nxt else None)
+
+
+def _sequential_versions(rows):
+    """Versions of each row from a one-change-at-a-time replay: (key, values, from, to)."""
+    seen, txs = set(), []
+    for lsn, data in rows:
+        if lsn not in seen:
+            seen.add(lsn)
+            txs.append((lsn_num(lsn), json.loads(data)))
+    txs.sort(key=lambda t: t[0])
+    live, out = {}, []
+
+    def close(k, at):
+        row, since = live.pop(k)
+        out.append((k, row["details"], row["duedate"], row["fulfilled"], since, at))
+
+    from tests.sequential_replay import _typed
+    for num, tx in txs:
+        for pos, ch in enumerate(tx.get("change") or []):
+            if ch.get("table") != "itrequests" or ch.get("kind") not in ("insert", "update", "delete"):
+                continue
+            at = (num, pos)
+            vals = dict(zip(ch.get("columnnames") or [], ch.get("columnvalues") or []))
+            old = ((ch.get("oldkeys") or {}).get("keyvalues") or [None])[0]
+            if ch["kind"] == "insert":
+                k = vals.get("requestid")
+                if k is not None and k not in live:
+                    live[k] = ({c: _typed(c, vals.get(c)) for c in COLUMNS}, at)
+            elif ch["kind"] == "delete":
+                if old in live:
+                    close(old, at)
+            elif old in live:
+                new = vals.get("requestid", old)
+                if new is None or (new != old and new in live):
+                    continue
+                row = dict(live[old][0])
+                close(old, at)
+                for c in COLUMNS:
+                    if c in vals:
+                        row[c] = _typed(c, vals[c])
+                row["requestid"] = new
+                live[new] = (row, at)
+    for k in list(live):
+        close(k, None)
+    return sorted((k, d, due, f, s, t) for k, d, due, f, s, t in out)
+
+
+def test_replica_history_equals_sequential_versions(spark, sf001):
+    got = plans.cdc_replica_history(spark, sf001).collect()
+    actual = sorted((r.requestid, r.details, r.duedate, r.fulfilled, (r.valid_from_lsn, r.valid_from_pos),
+                     None if r.valid_to_lsn is None else (r.valid_to_lsn, r.valid_to_pos)) for r in got)
+    expected = _sequential_versions(_log_rows(sf001))
+    assert actual == expected
+    current = sorted((r.requestid, r.details, r.duedate, r.fulfilled) for r in got if r.is_current)
+    rep, _ = sequential_replay(_log_rows(sf001))
+    assert current == _expected_rows(rep)
