@@ -47,17 +47,25 @@ def load_star(store: VersionedStore, tables: dict[str, DataFrame], batch_id=None
     Rows whose key is in the new data replace the stored row whole; other stored
     rows stay. Only the key ranges the new rows fall in are read and rewritten.
     """
-    parts = {}
-    for name, rows in tables.items():
-        key = STAR_KEYS[name][0]
-        schema = store.spark.createDataFrame([], STAR_SCHEMAS[name]).schema
-        rows = rows.select(*schema.fieldNames())
-        # One value per touched range comes back.
-        touched = [r[0] for r in rows.select(_part(key, part_bits)).distinct().collect()]
-        current = store.read_parts(name, schema, touched)
-        merged = upsert(current, rows, [key]).withColumn("part", _part(key, part_bits)).sortWithinPartitions(key)
-        parts[name] = (merged, "part", touched)
-    return store.commit({}, batch_id=batch_id, parts=parts)
+    parts, cached = {}, []
+    try:
+        for name, rows in tables.items():
+            key = STAR_KEYS[name][0]
+            schema = store.spark.createDataFrame([], STAR_SCHEMAS[name]).schema
+            # The new rows are read twice (touched ranges, then the write): compute them once.
+            rows = rows.select(*schema.fieldNames()).persist()
+            cached.append(rows)
+            # One value per touched range comes back.
+            touched = [r[0] for r in rows.select(_part(key, part_bits)).distinct().collect()]
+            current = store.read_parts(name, schema, touched)
+            merged = (upsert(current, rows, [key]).withColumn("part", _part(key, part_bits))
+                      .sortWithinPartitions(key))
+            # An upsert never empties a range its new rows fall in.
+            parts[name] = (merged, "part", touched, touched)
+        return store.commit({}, batch_id=batch_id, parts=parts)
+    finally:
+        for rows in cached:
+            rows.unpersist()
 
 
 def star_from_sources(t: Tables) -> dict[str, DataFrame]:

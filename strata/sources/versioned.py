@@ -84,9 +84,11 @@ class VersionedStore:
         """Write every table to a new version and publish them in one commit.
 
         ``parts`` replaces only some parts of a table kept in parts:
-        ``{table: (rows, part_column, touched_parts)}`` writes ``rows`` (holding
-        the touched parts only) as new versions of those parts; a touched part
-        left without rows is dropped, and untouched parts keep their versions.
+        ``{table: (rows, part_column, touched_parts[, filled_parts])}`` writes
+        ``rows`` (holding the touched parts only) as new versions of those parts;
+        a touched part left without rows is dropped, and untouched parts keep
+        their versions. ``filled_parts``, when the caller knows them, saves the
+        pass that finds which touched parts received rows.
 
         Returns False (and writes nothing) when ``batch_id`` was committed before.
         Tables not named keep their committed version.
@@ -101,11 +103,15 @@ class VersionedStore:
             out = df.sortWithinPartitions(*keys) if keys else df
             out.write.mode("errorifexists").parquet(f"{self.root}/{name}/{version}")
             versions[name] = version
-        for name, (df, part_col, touched) in (parts or {}).items():
+        for name, spec in (parts or {}).items():
+            df, part_col, touched = spec[:3]
             version = f"v-{uuid.uuid4().hex}"
             df.write.mode("errorifexists").partitionBy(part_col).parquet(f"{self.root}/{name}/{version}")
-            # Which touched parts received rows: at most one value per part.
-            filled = {str(r[0]) for r in df.select(part_col).distinct().collect()}
+            if len(spec) > 3:
+                filled = {str(p) for p in spec[3]}
+            else:
+                # Which touched parts received rows: at most one value per part.
+                filled = {str(r[0]) for r in df.select(part_col).distinct().collect()}
             for part in touched:
                 versions.pop(f"{name}#{part}", None)
                 if str(part) in filled:
