@@ -61,15 +61,21 @@ def ingest_bronze(spark: SparkSession, store: MedallionStore, table: str, source
                   until: str | None = None, lookback: str | None = None) -> str | None:
     """One incremental load of ``source`` into bronze; returns the new bookmark (or None
     when nothing was new). The bookmark is written after the append."""
+    return load_bronze_batch(spark, store, table, source, until, lookback)[0]
+
+
+def load_bronze_batch(spark: SparkSession, store: MedallionStore, table: str, source: DataFrame,
+                      until: str | None = None, lookback: str | None = None) -> tuple[str | None, DataFrame]:
+    """As ``ingest_bronze``, also returning the source rows this run selected."""
     key, time_col = SOURCES[table]
     marks = store.bookmarks(spark)
     after = marks.read(table)
     batch, upper = incremental_window(source, time_col, after, until, lookback)
     if upper is None:
-        return None
+        return None, batch
     bronze_append(spark, ops.with_partition_date(batch, time_col), key, store.bronze(table))
     marks.write(table, upper, source.schema[time_col].dataType.simpleString())
-    return upper
+    return upper, batch
 
 
 def rebuild_silver(spark: SparkSession, store: MedallionStore) -> DataFrame:
@@ -230,20 +236,9 @@ def silver_incremental_refresh(spark: SparkSession, base: str, split: str | None
                                  + F.unix_seconds(F.max("ordertime").cast("timestamp"))) / 2)
             .cast("timestamp_ntz").cast("string")).first()[0]
     for until in (split, None):
-        marks = store.bookmarks(spark)
-        before = {name: marks.read(name) for name in SOURCES}
         new = {}
         for name, source in (("retail_orders", t.retail_orders), ("order_history", t.order_history)):
-            key, time_col = SOURCES[name]
-            upper = ingest_bronze(spark, store, name, source, until=until)
-            if upper is None:
-                new[name] = None
-                continue
-            rows = layer_scan(spark, store.bronze(name)).where(F.col(time_col) <= F.lit(upper).cast(
-                source.schema[time_col].dataType.simpleString()))
-            if before[name] is not None:
-                rows = rows.where(F.col(time_col) > F.lit(before[name]).cast(
-                    source.schema[time_col].dataType.simpleString()))
-            new[name] = rows
+            upper, rows = load_bronze_batch(spark, store, name, source, until=until)
+            new[name] = rows if upper is not None else None
         refresh_silver(spark, store, new["retail_orders"], new["order_history"])
     return layer_scan(spark, store.silver).select(*ops.SILVER_COLUMNS)
