@@ -109,3 +109,12 @@ def test_incremental_silver_with_orders_arriving_after_history(spark, sf001):
 def test_gold_reload_of_missing_folder_is_empty(spark):
     df = m.gold_csv_scan(spark, os.path.join(tempfile.mkdtemp(), "absent"), m.AVG_SCHEMA)
     assert df.count() == 0 and df.columns == ["branch", "avg_deliverytime"]
+
+
+def test_bookmark_filter_reaches_the_scan(spark, sf001):
+    from strata.sources.bookmarks import incremental_window
+    from tests.oracle import explain_text
+    batch, _ = incremental_window(Tables(spark, sf001).order_history, "updatedat", "2025-06-01 00:00:00")
+    plan = explain_text(batch, "simple")
+    assert "PushedFilters: [IsNotNull(updatedat), GreaterThan(updatedat" in plan
+    assert "ReadSchema: struct<historyid:bigint,orderid:bigint,status:string,updatedat:timestamp_ntz>" in plan
