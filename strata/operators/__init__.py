@@ -1,2 +1,2 @@
-"""DataFrame-to-DataFrame transforms. Column names are parameters where the
-reference tables allow several layouts; reading and writing stay outside."""
+"""DataFrame-to-DataFrame transforms. Column names are parameters where source
+tables come in several layouts; reading and writing stay outside."""

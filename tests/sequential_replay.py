@@ -1,4 +1,4 @@
-"""A one-change-at-a-time replay of a change log, used as the reference in tests."""
+"""A one-change-at-a-time replay of a change log: the brute-force answer the tests compare with."""
 
 from __future__ import annotations
 

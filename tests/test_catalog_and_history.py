@@ -64,7 +64,7 @@ def test_note_cascade_follows_moves_in_order(spark, sf001):
     got = cdc_plans.cdc_cascade_note_keys(spark, sf001).collect()
     rows = duckdb.connect().execute(f"SELECT lsn, data FROM '{sf001}/change_log.parquet'").fetchall()
     import json
-    # Sequential reference: apply requests changes and carry moves to notes as they happen.
+    # Brute force: apply request changes one at a time and carry moves to notes as they happen.
     seen, txs = set(), []
     for lsn, data in rows:
         if lsn not in seen:
