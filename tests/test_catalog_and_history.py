@@ -60,7 +60,9 @@ def test_stamped_upsert_and_type2_history(spark):
     assert sorted(map(tuple, unchanged.collect())) == sorted(map(tuple, history.collect()))
 
 
-def test_note_cascade_follows_moves_in_order(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_note_cascade_follows_moves_in_order(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = cdc_plans.cdc_cascade_note_keys(spark, sf001).collect()
     rows = duckdb.connect().execute(f"SELECT lsn, data FROM '{sf001}/change_log.parquet'").fetchall()
     import json

@@ -228,7 +228,9 @@ def _sequential_versions(rows):
     return sorted((k, d, due, f, s, t) for k, d, due, f, s, t in out)
 
 
-def test_replica_history_equals_sequential_versions(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_replica_history_equals_sequential_versions(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     got = plans.cdc_replica_history(spark, sf001).collect()
     actual = sorted((r.requestid, r.details, r.duedate, r.fulfilled, (r.valid_from_lsn, r.valid_from_pos),
                      None if r.valid_to_lsn is None else (r.valid_to_lsn, r.valid_to_pos)) for r in got)
