@@ -18,9 +18,9 @@ log, through one task. Instead:
    log positions, then across ranges, so no key's history lands in one task.
 2. Whether a key move takes effect depends on the presence of both keys, which
    may depend on earlier moves. Moves are rare, so their outcomes are settled by
-   a fixpoint over the keys they touch only; each round is one window over those
-   keys' structural events, and the outcome is unique because every move depends
-   only on earlier events.
+   a fixpoint over the keys they touch only; each round is one two-level scan of
+   those keys' structural events, and the outcome is unique because every move
+   depends only on earlier events.
 3. Updates that keep their key join the same scan: each takes the presence and
    the tenure of its key just before it, so no update is paired with any other
    tenure.
