@@ -118,13 +118,18 @@ def refresh_silver(spark: SparkSession, store: MedallionStore, new_orders: DataF
 
 
 def build_gold(spark: SparkSession, store: MedallionStore) -> None:
-    """Replace both gold reports from silver; one aggregate feeds both."""
+    """Replace both gold reports from silver."""
     silver = layer_scan(spark, store.silver)
     if silver is None:
         raise RuntimeError("silver is missing: build it before the gold reports")
     orders = silver.select("orderid", "ordertime", "branch").distinct()
     history = silver.select("historyid", "orderid", "status", "updatedat")
-    stats = ops.branch_delivery_stats(ops.delivery_pairs(orders, history)).cache()
+    write_gold(store, ops.branch_delivery_stats(ops.delivery_pairs(orders, history)))
+
+
+def write_gold(store: MedallionStore, stats: DataFrame) -> None:
+    """Replace both gold reports; the per-branch aggregate feeding them is computed once."""
+    stats = stats.cache()
     try:
         gold_csv_write(ops.deliveries_avg(stats), store.gold_avg)
         gold_csv_write(ops.deliveries_count(stats), store.gold_count)
@@ -187,21 +192,23 @@ def silver_all_orders(spark: SparkSession, base: str) -> DataFrame:
     return rebuild_silver(spark, store).select(*ops.SILVER_COLUMNS)
 
 
-def _through_gold(spark: SparkSession, base: str) -> MedallionStore:
+def _gold_from_sources(spark: SparkSession, base: str) -> MedallionStore:
+    """Both gold reports written straight from the source tables: the delivery pairs
+    need only NEW and DELIVERED rows and their orders, which silver keeps unchanged."""
     store = _new_store(spark)
     t = Tables(spark, base)
-    run_daily(spark, t.retail_orders, t.order_history, store)
+    write_gold(store, ops.branch_delivery_stats(ops.delivery_pairs(t.retail_orders, t.order_history)))
     return store
 
 
 def gold_delivery_avg(spark: SparkSession, base: str) -> DataFrame:
     """The gold average report, written as CSV and read back."""
-    return read_gold_avg(spark, _through_gold(spark, base))
+    return read_gold_avg(spark, _gold_from_sources(spark, base))
 
 
 def gold_delivery_count(spark: SparkSession, base: str) -> DataFrame:
     """The gold count report, written as CSV and read back."""
-    return read_gold_count(spark, _through_gold(spark, base))
+    return read_gold_count(spark, _gold_from_sources(spark, base))
 
 
 def medallion_daily_run(spark: SparkSession, base: str) -> DataFrame:
@@ -215,7 +222,7 @@ def medallion_daily_run(spark: SparkSession, base: str) -> DataFrame:
 def gold_report_reload(spark: SparkSession, base: str) -> DataFrame:
     """Both gold reports read back from their CSV folders into one typed table, each in
     the reverse of its report order, as a dashboard shows them."""
-    store = _through_gold(spark, base)
+    store = _gold_from_sources(spark, base)
     avg = gold_csv_scan(spark, store.gold_avg, AVG_SCHEMA).withColumn("report", F.lit("deliveriesavg"))
     cnt = gold_csv_scan(spark, store.gold_count, COUNT_SCHEMA).withColumn("report", F.lit("deliveriescount"))
     return (union_parts(avg, cnt)
