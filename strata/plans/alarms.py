@@ -37,38 +37,47 @@ def alarm_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alarm_counts_by_node(spark: SparkSession, base: str) -> DataFrame:
+    """Alarms per node over the whole feed."""
     return ops.alarm_counts(_decoded(spark, base), ["node"])
 
 
 def alarm_counts_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Alarms per alarm text over the whole feed."""
     return ops.alarm_counts(_decoded(spark, base), ["alarm"])
 
 
 def alarm_counts_by_node_and_type(spark: SparkSession, base: str) -> DataFrame:
+    """Alarms per node and alarm text."""
     return ops.alarm_counts(_decoded(spark, base), ["node", "alarm"])
 
 
 def alarm_timeline_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Alarms per UTC hour of event time."""
     return ops.alarm_timeline(_decoded(spark, base), "1 hour").select("bucket_start", "alarms")
 
 
 def alarm_timeline_by_node(spark: SparkSession, base: str) -> DataFrame:
+    """Alarms per node in five-minute event-time buckets."""
     return ops.alarm_timeline(_decoded(spark, base), "5 minutes", ["node"]).select("node", "bucket_start", "alarms")
 
 
 def alarm_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Per event hour: alarms, alarms more than a minute late, and the worst delay."""
     return ops.late_arrivals(_decoded(spark, base))
 
 
 def alarm_threshold_alerts(spark: SparkSession, base: str, min_alarms: int = ALERT_MIN_ALARMS) -> DataFrame:
+    """Node-hours with more than ``min_alarms`` alarms."""
     return ops.threshold_alerts(_decoded(spark, base), min_alarms)
 
 
 def alarm_top_types_per_node(spark: SparkSession, base: str) -> DataFrame:
+    """The three most frequent alarm texts on each node."""
     return ops.top_types_per_node(_decoded(spark, base), 3)
 
 
 def alarm_assign_ids(spark: SparkSession, base: str, after: int = ALARM_ID_AFTER) -> DataFrame:
+    """Gap-free alarm ids after ``after``, in event-time order."""
     from strata.sources.workspace import shared_root
     shared_root(spark)  # the checkpoint below needs the shared folder
     return (ops.assign_ids(spark, _decoded(spark, base), after)
