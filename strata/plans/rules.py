@@ -46,11 +46,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Key values held by more than one row, per carried table."""
     t = Tables(spark, base)
     return _union([ops.duplicate_keys(getattr(t, name), keys, name) for name, keys in PRIMARY_KEYS.items()])
 
 
 def foreign_key_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Reference values with no parent row, per declared reference."""
     t = Tables(spark, base)
     return _union([ops.orphan_rows(getattr(t, child), ccol, getattr(t, parent), pcol, child)
                    for child, ccol, parent, pcol in FOREIGN_KEYS])
@@ -73,6 +75,7 @@ def domain_rules(t: Tables) -> list[DataFrame]:
 
 
 def domain_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Rows breaking declared value rules (lengths, rating list, year range)."""
     return _union(domain_rules(Tables(spark, base)))
 
 
