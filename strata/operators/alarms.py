@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import hour_bucket
+from strata.sources.workspace import cut_lineage
 
 
 def alarm_counts(alarms: DataFrame, by: list[str]) -> DataFrame:
@@ -74,7 +75,7 @@ def assign_ids(spark: SparkSession, alarms: DataFrame, after: int, order_by=("ev
     ranged = (alarms.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = cut_lineage(ranged)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

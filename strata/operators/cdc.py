@@ -45,6 +45,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.keyed_scan import last_before, scan
+from strata.sources.workspace import cut_lineage
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 # Log positions per scan range: 2^24 bytes of log (a few ten thousand changes).
@@ -98,7 +99,7 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
                      moves.select(F.col("_new").alias("key"), "e1", "e2", F.lit("b").alias("side"))]) \
         .select("key", "e1", "e2", F.lit(None).cast("boolean").alias("sets"), F.lit(0).alias("ord"), "side")
     # The rounds re-read these inputs; fix them once.
-    moves, base, probes = moves.checkpoint(), base.checkpoint(), probes.checkpoint()
+    moves, base, probes = cut_lineage(moves), cut_lineage(base), cut_lineage(probes)
     outcome = moves.select("e1", "e2", F.lit(False).alias("eff"), F.lit(False).alias("clash"))
     limit = max_rounds if max_rounds is not None else 1_000_000
     for _ in range(limit):
@@ -115,8 +116,8 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
                    .agg(F.max(F.when(F.col("side") == "a", F.col("before"))).alias("pa"),
                         F.max(F.when(F.col("side") == "b", F.col("before"))).alias("pb"))
                    .select("e1", "e2", (F.col("pa") & ~F.col("pb")).alias("eff"),
-                           (F.col("pa") & F.col("pb")).alias("clash"))
-                   .checkpoint())
+                           (F.col("pa") & F.col("pb")).alias("clash")))
+        settled = cut_lineage(settled)
         changed = (settled.join(outcome.withColumnRenamed("eff", "_prev").drop("clash"), ["e1", "e2"])
                    .where(F.col("eff") != F.col("_prev")).limit(1).count())
         outcome = settled
@@ -135,7 +136,7 @@ def _resolve_roots(links: DataFrame) -> DataFrame:
     while True:
         step = links.join(links.select(F.col("child").alias("parent"), F.col("parent").alias("_up")),
                           "parent", "left")
-        links = step.select("child", F.coalesce("_up", "parent").alias("parent")).checkpoint()
+        links = cut_lineage(step.select("child", F.coalesce("_up", "parent").alias("parent")))
         if step.where(F.col("_up").isNotNull()).limit(1).count() == 0:
             return links
 
@@ -150,7 +151,7 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     if initial is not None:
         ev = ev.unionByName(_initial_events(initial, columns, key))
     # Every later step reads the events several times; decode them once.
-    ev = ev.checkpoint()
+    ev = cut_lineage(ev)
     kind, old, new = F.col("kind"), F.col("_old"), F.col("_new")
 
     inserts = ev.where(kind.isin(INSERT, "initial") & new.isNotNull())
@@ -193,7 +194,7 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
             .withColumn("starts", t.isin("I0", "KI") | ((t == "I") & ~F.col("before"))))
     rows = scan(rows, "key", "bucket", order, [("tenure", F.when(F.col("starts"), _seq()), "upto"),
                                                ("end", F.when(~F.col("sets"), _seq()), "after")])
-    rows = rows.checkpoint()
+    rows = cut_lineage(rows)
 
     tenures = rows.where("starts").select("key", F.col("tenure").alias("start"), "end")
     links = rows.where(t == "KO").select(_seq().alias("child"), F.col("tenure").alias("parent"))

@@ -15,7 +15,7 @@ from strata.functions.columns import lsn_number
 from strata.operators import cdc as ops
 from strata.sources.tables import Tables
 from strata.sources.topics import consume, publish
-from strata.sources.workspace import fresh_workspace, shared_root
+from strata.sources.workspace import cut_lineage, fresh_workspace, shared_root
 
 # The replicated table: name, columns with their types, and key.
 REQUESTS_TABLE = "itrequests"
@@ -211,21 +211,22 @@ def cascade_note_keys(spark: SparkSession, changes: DataFrame) -> DataFrame:
     """
     result = replay_requests(spark, changes)
     seq = F.struct(F.col("lsn_num").alias("e1"), F.col("pos").cast("bigint").alias("e2"))
-    moves = result.moves.select(seq.alias("at"), "old_key", "new_key").checkpoint()
-    current = note_references(changes).select("noteid", F.col("requestid").alias("key"), "since").checkpoint()
+    moves = cut_lineage(result.moves.select(seq.alias("at"), "old_key", "new_key"))
+    current = cut_lineage(note_references(changes).select("noteid", F.col("requestid").alias("key"), "since"))
     open_until = F.lit(None).cast(moves.schema["at"].dataType)
     spans, moved = [], []
     while True:
         step = (current.join(moves, (current.key == moves.old_key) & (moves.at > current.since), "inner")
                 .groupBy("noteid").agg(F.min_by(F.struct("at", "old_key", "new_key"), "at").alias("m"))
-                .select("noteid", "m.at", "m.old_key", "m.new_key").checkpoint())
+                .select("noteid", "m.at", "m.old_key", "m.new_key"))
+        step = cut_lineage(step)
         if step.limit(1).count() == 0:
             break
         moved.append(step)
         # Notes that do not move again keep their current span open.
         spans.append(current.join(step, "noteid", "left_anti").withColumn("until", open_until))
         spans.append(current.join(step.select("noteid", F.col("at").alias("until")), "noteid", "inner"))
-        current = step.select("noteid", F.col("new_key").alias("key"), F.col("at").alias("since")).checkpoint()
+        current = cut_lineage(step.select("noteid", F.col("new_key").alias("key"), F.col("at").alias("since")))
     spans.append(current.withColumn("until", open_until))
     spans_df = union_frames([s.select("noteid", "key", "since", "until") for s in spans])
     removals = result.removals.select(seq.alias("at"), F.col("old_key").alias("key"), "lsn_num", "pos")

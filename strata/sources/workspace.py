@@ -35,3 +35,18 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_workspace(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared root for one run of ``purpose``."""
     return f"{shared_root(spark)}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    The frame is persisted while the checkpoint is written, so it is computed
+    once rather than once for the checkpoint job and again for its count. The
+    written copy survives the loss of executors, unlike a cached one.
+    """
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.changes import unnest_changes
 from strata.operators import cdc as ops
 from strata.sources.versioned import VersionedStore
+from strata.sources.workspace import cut_lineage
 
 
 # Key buckets the replica is stored in; a batch rewrites only the buckets it touches.
@@ -45,7 +46,7 @@ def apply_change_batch(spark: SparkSession, store: VersionedStore, batch: DataFr
     changes = unnest_changes(batch)
     if mark is not None:
         changes = changes.where(F.col("lsn_num") > F.lit(mark))
-    changes = changes.checkpoint()
+    changes = cut_lineage(changes)
     decoded = decode(changes)
     keys = (decoded.select(F.col("old_" + key).alias("k"))
             .unionByName(decoded.select(F.col(key).alias("k"))).where(F.col("k").isNotNull()))
