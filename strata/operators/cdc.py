@@ -151,7 +151,7 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     if initial is not None:
         ev = ev.unionByName(_initial_events(initial, columns, key))
     # Every later step reads the events several times; decode them once.
-    ev = cut_lineage(ev)
+    ev = cut_lineage(ev, persist=True)
     kind, old, new = F.col("kind"), F.col("_old"), F.col("_new")
 
     inserts = ev.where(kind.isin(INSERT, "initial") & new.isNotNull())

@@ -37,13 +37,17 @@ def fresh_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/strata/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    The frame is persisted while the checkpoint is written, so it is computed
-    once rather than once for the checkpoint job and again for its count. The
-    written copy survives the loss of executors, unlike a cached one.
+def cut_lineage(df, persist: bool = False):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy,
+    which survives the loss of executors, unlike a cached one.
+
+    Writing the checkpoint recomputes the frame's last stage (earlier shuffle
+    output is reused). With ``persist`` the frame is kept while it is written so
+    that stage runs once: worth it when the last stage is expensive, such as
+    decoding JSON, and not for small frames.
     """
+    if not persist:
+        return df.checkpoint(eager=True)
     from pyspark import StorageLevel
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:

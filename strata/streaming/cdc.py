@@ -46,7 +46,7 @@ def apply_change_batch(spark: SparkSession, store: VersionedStore, batch: DataFr
     changes = unnest_changes(batch)
     if mark is not None:
         changes = changes.where(F.col("lsn_num") > F.lit(mark))
-    changes = cut_lineage(changes)
+    changes = cut_lineage(changes, persist=True)
     decoded = decode(changes)
     keys = (decoded.select(F.col("old_" + key).alias("k"))
             .unionByName(decoded.select(F.col(key).alias("k"))).where(F.col("k").isNotNull()))
