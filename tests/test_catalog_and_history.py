@@ -21,6 +21,14 @@ def test_catalog_answers_match_reports(spark, sf001):
     stock = {r.inventory_id: r.s for r in spark.sql(
         "SELECT inventory_id, inventory_in_stock(inventory_id) AS s FROM inventory").collect()}
     assert stock == {r.inventory_id: r.in_stock for r in rentals.inventory_in_stock(spark, sf001).collect()}
+    held = {r.inventory_id: r.c for r in spark.sql(
+        "SELECT inventory_id, inventory_held_by_customer(inventory_id) AS c FROM inventory").collect()}
+    assert held == {r.inventory_id: r.customer_id for r in rentals.inventory_held_by_customer(spark, sf001).collect()}
+    out = {r.inventory_id for r in spark.sql("SELECT * FROM film_not_in_stock(NULL, NULL)").collect()}
+    assert out == {r.inventory_id for r in rentals.film_not_in_stock(spark, sf001).collect()}
+    one = {r.inventory_id for r in spark.sql("SELECT * FROM film_in_stock(1, 2)").collect()}
+    assert one == {r.inventory_id for r in rentals.film_in_stock(spark, sf001, film_id=1, store_id=2).collect()}
+    assert spark.sql("SELECT month_end(TIMESTAMP'2024-02-10 12:00:00') AS d").first().d.day == 29
     with pytest.raises(Exception):
         spark.sql("SELECT * FROM rewards_report(0, 15.00, DATE'2025-04-15')").collect()
 
