@@ -44,6 +44,7 @@ JOBS = {
     "alarm_threshold_alerts": alarms.alarm_threshold_alerts,
     "alarm_top_types_per_node": alarms.alarm_top_types_per_node,
     "alarm_node_activity": alarms.alarm_node_activity,
+    "alarm_repeat_bursts": alarms.alarm_repeat_bursts,
     "alarm_assign_ids": alarms.alarm_assign_ids,
     "alarm_publish_json": alarms.alarm_publish_json,
     "cdc_unnest_changes": cdc.cdc_unnest_changes,

@@ -102,3 +102,27 @@ def node_activity(alarms: DataFrame) -> DataFrame:
     return (rows.groupBy("node")
             .agg(F.count(F.lit(1)).alias("alarms"), F.min("event_time").alias("first_event"),
                  F.max("event_time").alias("last_event"), (F.max(gap) / F.lit(1_000_000.0)).alias("longest_gap")))
+
+
+def repeat_bursts(alarms: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Incidents: runs of the same alarm text on one node in which each alarm follows
+    the previous one within ``gap_seconds``. One row per incident with its first and
+    last event time and alarm count.
+
+    Each alarm learns the time of the previous alarm of its (node, text) and then the
+    start of its run with two-level scans over (node and text, event day), so a
+    node and text repeated all day is spread over its days; incidents are then a
+    plain aggregate.
+    """
+    from strata.operators.keyed_scan import scan
+    rows = alarms.select(F.struct("node", "alarm").alias("k"), "event_time", "record_offset",
+                         F.to_date("event_time").alias("day"))
+    order = ["event_time", "record_offset"]
+    rows = scan(rows, "k", "day", order, [("prev_time", F.col("event_time"), "before")])
+    starts = (F.col("prev_time").isNull()
+              | ((F.unix_micros("event_time") - F.unix_micros("prev_time")) > F.lit(gap_seconds * 1_000_000)))
+    rows = scan(rows, "k", "day", order, [("incident_start", F.when(starts, F.col("event_time")), "upto")])
+    return (rows.groupBy("k", "incident_start")
+            .agg(F.max("event_time").alias("incident_end"), F.count(F.lit(1)).alias("alarms"))
+            .select(F.col("k.node").alias("node"), F.col("k.alarm").alias("alarm"), "incident_start",
+                    "incident_end", "alarms"))

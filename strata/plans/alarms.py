@@ -89,6 +89,15 @@ def alarm_node_activity(spark: SparkSession, base: str) -> DataFrame:
     return ops.node_activity(_decoded(spark, base))
 
 
+# Largest silence inside one incident of repeated alarms, in seconds.
+BURST_GAP_SECONDS = 300
+
+
+def alarm_repeat_bursts(spark: SparkSession, base: str, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Incidents of the same alarm repeating on a node with gaps of at most five minutes."""
+    return ops.repeat_bursts(_decoded(spark, base), gap_seconds)
+
+
 def alarm_messages(spark: SparkSession, base: str) -> DataFrame:
     """Decoded alarms encoded as one JSON message each (not yet written)."""
     return _decoded(spark, base).select("record_offset", alarm_message().alias("value"))
@@ -216,3 +225,19 @@ FROM (SELECT node, event_time,
       FROM ({DECODED_ALARMS_SQL}) a) t
 GROUP BY node
 """
+
+ALARM_REPEAT_BURSTS_SQL = f"""
+WITH d AS (
+  SELECT node, alarm, event_time, record_offset,
+         lag(event_time) OVER (PARTITION BY node, alarm ORDER BY event_time, record_offset) AS prev
+  FROM ({DECODED_ALARMS_SQL}) a),
+s AS (
+  SELECT *, CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 300000000 THEN 1 ELSE 0 END AS st
+  FROM d),
+r AS (
+  SELECT *, sum(st) OVER (PARTITION BY node, alarm ORDER BY event_time, record_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM s)
+SELECT node, alarm, min(event_time) AS incident_start, max(event_time) AS incident_end, count(*) AS alarms
+FROM r GROUP BY node, alarm, run
+"""

@@ -20,6 +20,7 @@ REPORTS = [
     (plans.alarm_top_types_per_node, plans.ALARM_TOP_TYPES_PER_NODE_SQL),
     (plans.alarm_assign_ids, plans.ALARM_ASSIGN_IDS_SQL),
     (plans.alarm_node_activity, plans.ALARM_NODE_ACTIVITY_SQL),
+    (plans.alarm_repeat_bursts, plans.ALARM_REPEAT_BURSTS_SQL),
 ]
 IDS = [r[0].__name__ for r in REPORTS]
 
