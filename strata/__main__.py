@@ -68,6 +68,8 @@ JOBS = {
     "fact_sales_preview": rentals.fact_sales_preview,
     "film_revenue_top10": rentals.film_revenue_top10,
     "customer_balance": rentals.customer_balance,
+    "customer_balance_at": catalog.customer_balance_at,
+    "branch_hourly_orders": retail.branch_hourly_orders,
     "rewards_report": rentals.rewards_report,
     "inventory_in_stock": rentals.inventory_in_stock,
     "inventory_held_by_customer": rentals.inventory_held_by_customer,

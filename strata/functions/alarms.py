@@ -35,7 +35,11 @@ def decode_alarms(feed: DataFrame, value_col: str = "value") -> DataFrame:
     value = F.col(value_col)
     doc = F.col("_doc")
     fields = {name: _string_field(doc, name) for name in ALARM_FIELDS}
-    is_object = doc.isNotNull() & value.rlike(r"^\s*\{")
+    # The parser stops after the first value, so text behind it only shows inside brackets;
+    # a second object would pass as a list element, but not as an object's field.
+    whole = (F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull())
+    is_object = doc.isNotNull() & value.rlike(r"^\s*\{") & whole
     all_strings = fields["timestamp"][0] & fields["node"][0] & fields["alarm"][0]
     reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
               .when(~is_object, F.lit(BAD_JSON))

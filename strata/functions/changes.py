@@ -25,13 +25,14 @@ def unique_transactions(log: DataFrame) -> DataFrame:
 def unnest_changes(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per change element: ``lsn, lsn_num, pos, xid, change`` (a variant).
 
-    Empty change arrays give no rows. ``(lsn_num, pos)`` is unique and orders
+    A transaction whose ``data`` is not JSON stops the job: leaving it out would lose
+    changes without a trace. Empty change arrays give no rows. ``(lsn_num, pos)`` is unique and orders
     the changes as they must be replayed.
     """
     if dedupe:
         log = unique_transactions(log)
     parsed = log.select("lsn", lsn_number("lsn").alias("lsn_num"), "xid",
-                        F.from_json("data", TRANSACTION_SCHEMA).alias("_t"))
+                        F.from_json("data", TRANSACTION_SCHEMA, {"mode": "FAILFAST"}).alias("_t"))
     return parsed.select("lsn", "lsn_num", "xid", F.posexplode("_t.change").alias("pos", "change"))
 
 

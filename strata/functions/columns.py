@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +25,6 @@ def capitalize(c) -> Column:
     return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(c.substr(F.lit(2), F.length(c))))
 
 
-def active_label(flag) -> Column:
-    """``'active'`` for a true flag, otherwise the empty string."""
-    return F.when(_col(flag), F.lit("active")).otherwise(F.lit(""))
-
-
 def group_concat(c, distinct: bool = False, sep: str = ", ") -> Column:
     """Aggregate: values sorted in binary order and joined by ``sep``; NULLs skipped,
     NULL when the group has no non-NULL value."""
@@ -48,11 +45,6 @@ def epoch_seconds(ts) -> Column:
     return F.unix_seconds(_col(ts).cast("timestamp"))
 
 
-def hours_between(start, end) -> Column:
-    """Difference of whole epoch seconds over 3600, as a double that may be negative."""
-    return (epoch_seconds(end) - epoch_seconds(start)) / F.lit(3600.0)
-
-
 def whole_days_between(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (floor; negative when reversed)."""
     micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
@@ -89,18 +81,6 @@ def parse_timestamp(text, formats=ALARM_TIME_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_timestamp(_col(text), F.lit(fmt)) for fmt in formats])
 
 
-def timestamp_text(ts, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a timestamp as text."""
-    return F.date_format(_col(ts), fmt)
-
-
-# ---------------------------------------------------------------- money and types
-
-def money_total(c) -> Column:
-    """Aggregate: exact decimal sum that is 0 for an empty group."""
-    return F.coalesce(F.sum(_col(c)), F.lit(0))
-
-
 def int_flag(c) -> Column:
     """An integer flag read as a boolean: 0 false, other values true, NULL stays NULL."""
     return _col(c).cast("boolean")
@@ -141,3 +121,10 @@ def conform_types(df, types: dict[str, str], errors_col: str = "conform_errors")
     for name in types:
         out = out.withColumn(name, F.col(f"_typed_{name}")).drop(f"_typed_{name}")
     return out
+
+
+def utc_time(moment: dt.datetime | str) -> Column:
+    """A point in time as a timestamp; a time without a zone is in UTC, wherever the program runs."""
+    if isinstance(moment, dt.datetime) and moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return F.lit(moment).cast("timestamp")

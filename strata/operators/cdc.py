@@ -89,7 +89,7 @@ def _initial_events(initial: DataFrame, columns: dict[str, str], key: str) -> Da
                           F.col(key).cast("bigint").alias("_new"), values.alias("_vals"))
 
 
-def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | None, bucket_bits: int) -> DataFrame:
+def _settle_moves(structural: DataFrame, moves: DataFrame, bucket_bits: int) -> DataFrame:
     """Outcome of every key move: ``e1, e2, eff`` (takes effect) and ``clash`` (rejected)."""
     linked = _union([moves.select(F.col("_old").alias("key")),
                      moves.select(F.col("_new").alias("key"))]).distinct()
@@ -100,9 +100,10 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
         .select("key", "e1", "e2", F.lit(None).cast("boolean").alias("sets"), F.lit(0).alias("ord"), "side")
     # The rounds re-read these inputs; fix them once.
     moves, base, probes = cut_lineage(moves), cut_lineage(base), cut_lineage(probes)
-    outcome = moves.select("e1", "e2", F.lit(False).alias("eff"), F.lit(False).alias("clash"))
-    limit = max_rounds if max_rounds is not None else 1_000_000
-    for _ in range(limit):
+    # Most moves take effect, so starting from there settles chains of moves in a few rounds. Each
+    # round fixes at least the earliest move that is not settled yet, so the rounds end.
+    outcome = moves.select("e1", "e2", F.lit(True).alias("eff"), F.lit(False).alias("clash"))
+    while True:
         taking = moves.join(outcome.where("eff"), ["e1", "e2"], "left_semi")
         moved = _union([
             taking.select(F.col("_old").alias("key"), "e1", "e2", F.lit(False).alias("sets")),
@@ -123,7 +124,6 @@ def _settle_moves(structural: DataFrame, moves: DataFrame, max_rounds: int | Non
         outcome = settled
         if not changed:
             return outcome
-    raise RuntimeError("key moves did not settle; the change log is inconsistent")
 
 
 def _bucket(bits: int) -> Column:
@@ -142,7 +142,7 @@ def _resolve_roots(links: DataFrame) -> DataFrame:
 
 
 def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataFrame | None = None,
-           max_rounds: int | None = None, bucket_bits: int = BUCKET_BITS) -> ReplayResult:
+           bucket_bits: int = BUCKET_BITS) -> ReplayResult:
     """Apply decoded changes (see ``decode_row_changes``) in order onto ``initial``
     (or an empty replica). Lineage is cut with reliable checkpoints, so the
     session needs a checkpoint folder. ``bucket_bits`` sets the width of the log
@@ -165,7 +165,7 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     structural = _union([
         inserts.select(F.col("_new").alias("key"), "e1", "e2", F.lit(True).alias("sets")),
         deletes.select(F.col("_old").alias("key"), "e1", "e2", F.lit(False).alias("sets"))])
-    outcome = _settle_moves(structural, moves.select("e1", "e2", "_old", "_new"), max_rounds, bucket_bits)
+    outcome = _settle_moves(structural, moves.select("e1", "e2", "_old", "_new"), bucket_bits)
     taking = moves.join(outcome.where("eff").select("e1", "e2"), ["e1", "e2"], "inner")
     clashes = moves.join(outcome.where("clash").select("e1", "e2"), ["e1", "e2"], "inner")
 

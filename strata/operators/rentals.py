@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (date_of, full_name, group_concat, int_flag,
-                                      month_start, overdue_days, whole_days_between)
+                                      month_start, overdue_days, utc_time, whole_days_between)
 
 
 # ---------------------------------------------------------------- star schema
@@ -203,7 +203,7 @@ def customer_balance(renter, rental, inventory, film, payment, as_of) -> DataFra
     overdue day, minus payments; rentals and payments dated after ``as_of`` are
     left out, returns after it still count. Charges and payments are aggregated
     separately per customer and then joined, so neither multiplies the other."""
-    as_of = F.lit(as_of).cast("timestamp")
+    as_of = utc_time(as_of)
     charges = (rental.where(F.col("rental_date") <= as_of)
                .select("customer_id", "inventory_id", "rental_date", "return_date")
                .join(inventory.select("inventory_id", "film_id"), "inventory_id", "inner")
@@ -385,7 +385,7 @@ def monthly_utilisation(rental: DataFrame, inventory: DataFrame, as_of) -> DataF
     ``as_of`` while open), split over the months it spans; returns dated before
     the rental count nothing. Each rental expands only into the months it covers,
     and everything is summed per copy-month before joining films."""
-    end_ts = F.coalesce(F.col("return_date"), F.lit(as_of).cast("timestamp"))
+    end_ts = F.coalesce(F.col("return_date"), utc_time(as_of))
     spans = (rental.select("inventory_id", F.col("rental_date").alias("s"), end_ts.alias("e"))
              .where(F.col("e") > F.col("s"))
              .withColumn("month", F.explode(F.sequence(F.trunc("s", "month"), F.trunc("e", "month"),

@@ -14,7 +14,7 @@ from strata.operators import alarms as ops
 from strata.sources.tables import Tables
 from strata.sources.topics import consume, publish
 from strata.sources.workspace import fresh_workspace
-from strata.streaming.alarms import ALARM_TABLE_COLUMNS, hourly_counts_watermarked, ingest_alarms
+from strata.streaming.alarms import ALARM_TABLE_COLUMNS, hourly_counts, hourly_counts_watermarked, ingest_alarms
 from strata.streaming.sources import table_stream
 
 ALARM_ID_AFTER = 1_000_000
@@ -123,11 +123,11 @@ def alarm_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def alarm_timeline_watermarked(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
     """Hourly counts from a bounded-state stream: alarms arriving later than the
-    watermark allows are dropped, and hours are emitted once the watermark passes."""
+    watermark allows are dropped; hours still open show their present count."""
     root = fresh_workspace(spark, "alarm-watermark")
     alarms = decoded_alarms(table_stream(spark, base, "alarm_feed"))
     hourly_counts_watermarked(alarms, f"{root}/hourly", f"{root}/checkpoint", delay).awaitTermination()
-    return spark.read.parquet(f"{root}/hourly")
+    return hourly_counts(spark, f"{root}/hourly")
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -38,6 +38,18 @@ RETURNS TABLE (inventory_id BIGINT)
 RETURN SELECT i.inventory_id FROM inventory i
        WHERE (p_film_id IS NULL OR i.film_id = p_film_id) AND (p_store_id IS NULL OR i.store_id = p_store_id)
          AND EXISTS (SELECT 1 FROM rental r WHERE r.inventory_id = i.inventory_id AND r.return_date IS NULL)""",
+    "customer_balance_at": """
+CREATE OR REPLACE TEMPORARY FUNCTION customer_balance_at(as_of TIMESTAMP)
+RETURNS TABLE (customer_id BIGINT, balance DECIMAL(38,2))
+RETURN SELECT c.customer_id, CAST(coalesce(due.amount, 0) - coalesce(paid.amount, 0) AS DECIMAL(38,2))
+       FROM renter c LEFT JOIN (
+         SELECT r.customer_id, sum(f.rental_rate + greatest(
+                  timestampdiff(DAY, r.rental_date, r.return_date) - f.rental_duration, 0)) AS amount
+         FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
+         WHERE r.rental_date <= as_of GROUP BY r.customer_id) due ON due.customer_id = c.customer_id
+       LEFT JOIN (
+         SELECT customer_id, sum(amount) AS amount FROM payment
+         WHERE payment_date <= as_of GROUP BY customer_id) paid ON paid.customer_id = c.customer_id""",
     "rewards_report": """
 CREATE OR REPLACE TEMPORARY FUNCTION rewards_report(min_monthly_purchases INT, min_dollar_amount_purchased DECIMAL(10,2),
                                                     today DATE)
@@ -91,6 +103,17 @@ def sql_catalog_registration(spark: SparkSession, base: str) -> DataFrame:
     return spark.sql(AVAILABLE_BY_STORE_SQL)
 
 
+BALANCE_TIMES = ("2024-07-01", "2025-01-01", "2025-07-01")
+
+
+def customer_balance_at(spark: SparkSession, base: str, times: tuple[str, ...] = BALANCE_TIMES) -> DataFrame:
+    """Every customer's balance at several times, each asked for in SQL with the time as argument."""
+    register_sql(spark, base)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT TIMESTAMP '{t} UTC' AS as_of, b.* FROM customer_balance_at(TIMESTAMP '{t} UTC') b"
+        for t in (x if " " in x else f"{x} 00:00:00" for x in times)))
+
+
 AVAILABLE_BY_STORE_CHECK_SQL = """
 SELECT i.store_id, count(*) AS copies,
        count(*) FILTER (WHERE i.inventory_id NOT IN (SELECT inventory_id FROM rental WHERE return_date IS NULL))

@@ -235,17 +235,6 @@ FROM film_category fc JOIN category c ON c.category_id = fc.category_id
 GROUP BY fc.film_id
 """
 
-SALES_BY_FILM_CATEGORY_SQL = """
-SELECT c.name AS category, CAST(sum(p.amount) AS DECIMAL(38,2)) AS total_sales
-FROM payment p
-JOIN rental r ON r.rental_id = p.rental_id
-JOIN inventory i ON i.inventory_id = r.inventory_id
-JOIN film f ON f.film_id = i.film_id
-JOIN film_category fc ON fc.film_id = f.film_id
-JOIN category c ON c.category_id = fc.category_id
-GROUP BY c.name ORDER BY total_sales DESC, category
-"""
-
 MONTHLY_REVENUE_BY_CATEGORY_SQL = """
 SELECT CAST(date_trunc('month', timezone('UTC', p.payment_date)) AS DATE) AS month, c.name AS category,
        CAST(sum(p.amount) AS DECIMAL(38,2)) AS revenue, count(*) AS payments

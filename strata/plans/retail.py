@@ -76,6 +76,18 @@ def open_orders_by_branch(spark: SparkSession, base: str) -> DataFrame:
     return ops.open_orders_by_branch(orders, history)
 
 
+def branch_hourly_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders placed per branch and hour of day, all dates together, for staffing the branches."""
+    orders, _ = _tables(spark, base)
+    return orders.groupBy("branch", F.hour("ordertime").alias("hour")).agg(F.count(F.lit(1)).alias("orders"))
+
+
+BRANCH_HOURLY_ORDERS_SQL = """
+SELECT branch, CAST(date_part('hour', ordertime) AS INTEGER) AS hour, count(*) AS orders
+FROM retail_orders GROUP BY ALL
+"""
+
+
 def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Per branch, orders that ever reached each status."""
     orders, history = _tables(spark, base)

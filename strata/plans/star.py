@@ -59,7 +59,7 @@ def load_star(store: VersionedStore, tables: dict[str, DataFrame], batch_id=None
             touched = [r[0] for r in rows.select(_part(key, part_bits)).distinct().collect()]
             current = store.read_parts(name, schema, touched)
             merged = (upsert(current, rows, [key]).withColumn("part", _part(key, part_bits))
-                      .sortWithinPartitions(key))
+                      .repartitionByRange("part", key).sortWithinPartitions("part", key))  # few files per range
             # An upsert never empties a range its new rows fall in.
             parts[name] = (merged, "part", touched, touched)
         return store.commit({}, batch_id=batch_id, parts=parts)

@@ -71,15 +71,16 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_
 
 
 def gold_csv_write(df: DataFrame, path: str) -> None:
-    """Replace a report with headed CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Replace a report with headed CSV files. Text keeps its outer spaces, quotes and line breaks."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def gold_csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All CSV parts of a report folder as one typed table; an absent folder is empty."""
     try:
         return (spark.read.schema(schema).option("header", True).option("pathGlobFilter", "*.csv")
-                .option("mode", "FAILFAST").csv(path))
+                .option("mode", "FAILFAST").option("escape", '"').option("multiLine", True).csv(path))
     except Exception as exc:
         from strata.sources.paths import _is_missing_path
         from pyspark.errors import AnalysisException

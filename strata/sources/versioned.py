@@ -80,7 +80,8 @@ class VersionedStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, tables: dict[str, DataFrame], batch_id=None, sort_by: dict[str, list[str]] | None = None,
-               parts: dict[str, tuple[DataFrame, str, list]] | None = None) -> bool:
+               parts: dict[str, tuple[DataFrame, str, list]] | None = None,
+               notes: dict[str, str] | None = None) -> bool:
         """Write every table to a new version and publish them in one commit.
 
         ``parts`` replaces only some parts of a table kept in parts:
@@ -90,6 +91,8 @@ class VersionedStore:
         their versions. ``filled_parts``, when the caller knows them, saves the
         pass that finds which touched parts received rows.
 
+        ``notes`` are kept with the commit and the ones after it.
+
         Returns False (and writes nothing) when ``batch_id`` was committed before.
         Tables not named keep their committed version.
         """
@@ -110,17 +113,33 @@ class VersionedStore:
             if len(spec) > 3:
                 filled = {str(p) for p in spec[3]}
             else:
-                # Which touched parts received rows: at most one value per part.
-                filled = {str(r[0]) for r in df.select(part_col).distinct().collect()}
+                # Which touched parts received rows, from the folders just written.
+                written = read_parquet_if_exists(self.spark, f"{self.root}/{name}/{version}")
+                filled = set() if written is None else {str(r[0]) for r in written.select(part_col).distinct().collect()}
             for part in touched:
                 versions.pop(f"{name}#{part}", None)
                 if str(part) in filled:
                     versions[f"{name}#{part}"] = f"{version}/{part_col}={part}"
+        versions.update(notes or {})
         commit_id = (latest.commit_id + 1) if latest is not None else 0
         row = [(commit_id, None if batch_id is None else str(batch_id), versions)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
         return True
 
+    def append(self, table: str, rows: DataFrame, batch_id: str) -> None:
+        """Add rows to a table that only grows. They count once ``batch_id`` is committed, so
+        the rows of an attempt that failed before its commit are never read."""
+        rows.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(f"{self.root}/{table}")
+
+    def appended(self, table: str, schema: StructType, since: int = 0) -> DataFrame:
+        """The rows appended under commits from number ``since`` on."""
+        stored = StructType([*schema.fields, StructField("_batch", StringType())])
+        rows, log = read_parquet_if_exists(self.spark, f"{self.root}/{table}", stored), self._log()
+        if rows is None or log is None:
+            return self.spark.createDataFrame([], schema)
+        done = log.where(F.col("commit_id") >= since).select(F.col("batch_id").alias("_batch"))
+        return rows.join(done, "_batch", "left_semi").drop("_batch")
+
 
 def upsert(target: DataFrame | None, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``rows`` replace target rows with the same key whole; other target rows stay."""

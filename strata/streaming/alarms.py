@@ -46,15 +46,22 @@ def ingest_alarms(feed: DataFrame, table_path: str, quarantine_path: str, checkp
 def hourly_counts_watermarked(alarms: DataFrame, sink_path: str, checkpoint: str, delay: str = "1 hour",
                               bucket: str = "1 hour", available_now: bool = True) -> StreamingQuery:
     """Hourly counts with bounded state: alarms later than ``delay`` behind the newest
-    event time seen are dropped, and a bucket is written once the watermark passes
-    its end (append mode), after which its state is freed."""
+    event time seen are dropped, and a bucket's state is freed once the watermark passes
+    its end. Every trigger writes the present count of each bucket that changed, so hours still
+    open are there too; ``hourly_counts`` reads the newest count of each."""
     counts = (alarms.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", bucket).alias("w"))
               .agg(F.count(F.lit(1)).alias("alarms"))
               .select(F.col("w.start").alias("bucket_start"), "alarms"))
-    writer = (counts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, None).start(sink_path)
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(sink_path)))
+    return _trigger(writer, available_now, None).start()
+
+
+def hourly_counts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The newest count per bucket. Counts only grow, so that is the largest one written,
+    also where a restart wrote a batch twice."""
+    return spark.read.parquet(sink_path).groupBy("bucket_start").agg(F.max("alarms").alias("alarms"))
 
 
 def live_counts(alarms: DataFrame, by: list[str], query_name: str, available_now: bool = True) -> StreamingQuery:

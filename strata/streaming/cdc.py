@@ -1,24 +1,27 @@
 """Keeping the requests replica current from the change log read as a stream.
 
-Every micro-batch is applied by ``foreachBatch`` as one unit: the batch's
-transactions (each taken once) are replayed in log order onto the committed
-replica, and the new replica, the highest applied log position and the
-rejected changes are published in one commit tagged with the batch id. The
-replica is kept in key buckets, and a batch reads and rewrites only the buckets
-of the keys it names, so a small batch does not rewrite a large replica. A batch
-that was already committed is skipped, so a restart that re-runs the last batch
-changes nothing; a transaction redelivered in a later batch carries a log
-position at or below the applied mark and is skipped too. A transaction is one
-log row, so it is never split across batches.
+Every micro-batch is applied by ``foreachBatch`` as one unit. Beside the replica, the store
+keeps every transaction applied so far. A transaction is skipped only when its own log
+position is among them, so a redelivered one changes nothing and a late one is never lost,
+whatever the batch numbers or the newest position say.
+
+Usually all new transactions follow the stored ones. Then only the replica rows that the
+batch names are replayed, and only their key buckets are rewritten. When a new transaction
+belongs before a stored one, the replica and the rejected changes are rebuilt from all stored
+transactions. Everything a batch writes is published in one commit. A transaction is one log
+row, so it is never split across batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.changes import unnest_changes
+from strata.functions.changes import unique_transactions, unnest_changes
+from strata.functions.columns import lsn_number
 from strata.operators import cdc as ops
 from strata.sources.versioned import VersionedStore
 from strata.sources.workspace import cut_lineage
@@ -26,53 +29,56 @@ from strata.sources.workspace import cut_lineage
 
 # Key buckets the replica is stored in; a batch rewrites only the buckets it touches.
 REPLICA_BUCKETS = 64
+LOG_SCHEMA = "lsn string, xid long, data string, lsn_num long"
+REBUILT = "rebuilt_at"  # names the commit that last rebuilt the replica
 
 
 def key_bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def apply_change_batch(spark: SparkSession, store: VersionedStore, batch: DataFrame, batch_id,
+def apply_change_batch(spark: SparkSession, store: VersionedStore, batch: DataFrame,
                        decode, columns: dict[str, str], key: str, buckets: int = REPLICA_BUCKETS) -> bool:
-    """Apply one batch of log rows to the replica in ``store``; False when already applied.
-
-    Only the key buckets holding a key the batch names (as old or new key) are
-    read, replayed and rewritten; the other buckets keep their files.
-    """
-    if store.has_batch(batch_id):
+    """Apply one batch of log rows to the replica in ``store``; False when it holds nothing new."""
+    schema_of = lambda text: spark.createDataFrame([], text).schema
+    rows = unique_transactions(batch).select("lsn", "xid", "data", lsn_number("lsn").alias("lsn_num"))
+    stored = store.appended("log", schema_of(LOG_SCHEMA))
+    low, high = rows.agg(F.min("lsn_num"), F.max("lsn_num")).first()
+    near = stored.where(F.col("lsn_num").between(F.lit(low), F.lit(high))).select("lsn_num")
+    new = cut_lineage(rows.join(near, "lsn_num", "left_anti").select("lsn", "xid", "data", "lsn_num"))
+    first, newest = new.agg(F.min("lsn_num")).first()[0], stored.agg(F.max("lsn_num")).first()[0]
+    if first is None:
         return False
-    applied = store.read("applied")
-    mark = applied.agg(F.max("lsn_num")).first()[0] if applied is not None else None
-    changes = unnest_changes(batch)
-    if mark is not None:
-        changes = changes.where(F.col("lsn_num") > F.lit(mark))
-    changes = cut_lineage(changes, persist=True)
-    decoded = decode(changes)
-    keys = (decoded.select(F.col("old_" + key).alias("k"))
-            .unionByName(decoded.select(F.col(key).alias("k"))).where(F.col("k").isNotNull()))
-    # One value per touched bucket comes back, at most ``buckets`` of them.
-    touched = [r[0] for r in keys.select(key_bucket("k", buckets).alias("b")).distinct().collect()]
-    schema = ", ".join(f"{c} {t}" for c, t in columns.items())
-    replica = store.read_parts("replica", spark.createDataFrame([], schema).schema, touched)
-    result = ops.replay(decoded, columns, key, replica)
-    marks = changes.select("lsn_num")
-    if applied is not None:
-        marks = marks.unionByName(applied)
-    new_applied = marks.agg(F.max("lsn_num").alias("lsn_num")).where(F.col("lsn_num").isNotNull())
-    rejected = result.rejected.withColumn("batch", F.lit(str(batch_id)))
-    new_rows = result.replica.withColumn("bucket", key_bucket(key, buckets)).sortWithinPartitions(key)
-    store.commit({"applied": new_applied}, batch_id=batch_id,
-                 parts={"replica": (new_rows, "bucket", touched),
-                        "rejected": (rejected, "batch", [str(batch_id)])})
-    return True
+    late = newest is not None and first < newest
+    decoded = decode(cut_lineage(unnest_changes(stored.unionByName(new) if late else new), persist=True))
+    empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns.items()))
+    if late:
+        touched, named, others = list(range(buckets)), empty, empty
+    else:
+        keys = (decoded.select(F.col("old_" + key).alias("k"))
+                .unionByName(decoded.select(F.col(key).alias("k"))).where(F.col("k").isNotNull()).distinct())
+        # One value per touched bucket comes back, at most ``buckets`` of them.
+        touched = [r[0] for r in keys.select(key_bucket("k", buckets).alias("b")).distinct().collect()]
+        replica = store.read_parts("replica", empty.schema, touched)
+        named = replica.join(keys, replica[key] == keys["k"], "left_semi")
+        others = replica.join(keys, replica[key] == keys["k"], "left_anti")
+    result = ops.replay(decoded, columns, key, named)
+    attempt, latest = uuid.uuid4().hex, store.latest()
+    store.append("log", new, attempt)
+    store.append("rejected", result.rejected, attempt)
+    after = result.replica.unionByName(others).withColumn("bucket", key_bucket(key, buckets))
+    # Range partitioning leaves each bucket in one file or a few.
+    after = after.repartitionByRange("bucket", key).sortWithinPartitions("bucket", key)
+    return store.commit({}, batch_id=attempt, parts={"replica": (after, "bucket", touched)},
+                        notes={REBUILT: str(latest.commit_id + 1)} if late else None)
 
 
 def replicate(spark: SparkSession, log_stream: DataFrame, store: VersionedStore, checkpoint: str, decode,
               columns: dict[str, str], key: str, available_now: bool = True,
               interval: str | None = None) -> StreamingQuery:
     """Start the stream that keeps the replica in ``store`` current."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        apply_change_batch(spark, store, batch, batch_id, decode, columns, key)
+    def each(batch: DataFrame, _: int) -> None:
+        apply_change_batch(spark, store, batch, decode, columns, key)
 
     writer = log_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -88,10 +94,11 @@ def current_replica(store: VersionedStore, schema) -> DataFrame:
 
 
 def rejected_changes(store: VersionedStore, schema) -> DataFrame:
-    """Every change the stream has rejected so far."""
+    """Every change rejected so far, as of the last rebuild."""
     if isinstance(schema, str):
         schema = store.spark.createDataFrame([], schema).schema
-    return store.read_parts("rejected", schema)
+    latest = store.latest()
+    return store.appended("rejected", schema, int(latest.versions.get(REBUILT, 0)) if latest else 0)
 
 
 def change_feed(spark: SparkSession, base: str, consume: bool = True) -> DataFrame:

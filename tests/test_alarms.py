@@ -50,6 +50,9 @@ def test_decoder_cases(spark):
         (10, None),
         (11, '["20240102 03:04:05"]'),
         (12, '{"timestamp": "", "node": " Node_1 ", "alarm": "x"}'),
+        *[(13 + k, '{"timestamp": "20240102 03:04:05", "node": "n", "alarm": "x"}' + end)
+          for k, end in enumerate((" x", "}", "]", ",", "{}", ', {"a": 1}', ' "y"', ', "b": 2'))],
+        (21, ' {"timestamp": "20240102 03:04:05", "node": "n", "alarm": "x"}\n'),
     ]
     df = spark.createDataFrame(rows, "record_offset long, value string")
     got = {r.record_offset: (r.reason, r.node, r.event_time) for r in decode_alarms(df).collect()}
@@ -57,6 +60,7 @@ def test_decoder_cases(spark):
     assert [got[i][0] for i in range(3, 13)] == [
         "bad_timestamp", "bad_timestamp", "bad_timestamp", "missing_field", "missing_field",
         "bad_json", "bad_json", "null_value", "bad_json", "bad_timestamp"]
+    assert [got[i][0] for i in range(13, 22)] == ["bad_json"] * 8 + [None]
 
 
 def test_published_messages_round_trip(spark, sf001):

@@ -118,3 +118,12 @@ def test_bookmark_filter_reaches_the_scan(spark, sf001):
     plan = explain_text(batch, "simple")
     assert "PushedFilters: [IsNotNull(updatedat), GreaterThan(updatedat" in plan
     assert "ReadSchema: struct<historyid:bigint,orderid:bigint,status:string,updatedat:timestamp_ntz>" in plan
+
+
+def test_report_text_survives_the_csv_files(spark, tmp_path):
+    from strata.sources.layers import gold_csv_scan, gold_csv_write
+    names = ["A", " A", "A ", 'say "A"', "A, B", "A\nB", "\\A"]
+    report = spark.createDataFrame([(n, float(k)) for k, n in enumerate(names)], "branch string, hours double")
+    gold_csv_write(report, str(tmp_path / "report"))
+    back = gold_csv_scan(spark, str(tmp_path / "report"), report.schema).orderBy("hours")
+    assert [r.branch for r in back.collect()] == names

@@ -1,4 +1,5 @@
 import datetime as dt
+import inspect
 from decimal import Decimal
 
 import pytest
@@ -22,7 +23,6 @@ REPORTS = [
     (plans.film_not_in_stock, plans.FILM_NOT_IN_STOCK_SQL, False),
     (plans.available_copies_by_film_store, plans.AVAILABLE_COPIES_BY_FILM_STORE_SQL, False),
     (plans.film_categories_concat, plans.FILM_CATEGORIES_CONCAT_SQL, False),
-    (plans.sales_by_film_category, plans.SALES_BY_FILM_CATEGORY_SQL, True),
     (plans.monthly_revenue_by_category, plans.MONTHLY_REVENUE_BY_CATEGORY_SQL, False),
     (plans.rental_overdue_days, plans.RENTAL_OVERDUE_DAYS_SQL, False),
     (plans.customer_revenue_summary, plans.CUSTOMER_REVENUE_SUMMARY_SQL, False),
@@ -98,3 +98,34 @@ def test_group_concat_skips_nulls(spark):
     got = {r.g: (r.c, r.d) for r in df.groupBy("g").agg(group_concat("v").alias("c"),
                                                           group_concat("v", distinct=True).alias("d")).collect()}
     assert got == {"k": ("a, b, b", "a, b"), "z": (None, None)}
+
+
+def test_category_sales_count_a_film_in_each_of_its_categories(spark):
+    frame = spark.createDataFrame
+    payment = frame([(1, 10, Decimal("2.50")), (2, 10, Decimal("1.00")), (3, 11, Decimal("4.00")), (4, 99, Decimal("9.00"))],
+                    "payment_id long, rental_id long, amount decimal(5,2)")
+    rental = frame([(10, 100), (11, 101)], "rental_id long, inventory_id long")
+    inventory = frame([(100, 7), (101, 8)], "inventory_id long, film_id long")
+    film = frame([(7,), (8,)], "film_id long")
+    pairs = frame([(7, 1), (7, 2), (8, 2)], "film_id long, category_id int")
+    category = frame([(1, "Drama"), (2, "Music"), (3, "Empty")], "category_id int, name string")
+    sold = ops.sales_by_film_category(*[{"payment": payment, "rental": rental, "inventory": inventory, "film": film,
+                                         "film_category": pairs, "category": category}[p]
+                                        for p in inspect.signature(ops.sales_by_film_category).parameters])
+    assert [tuple(r) for r in sold.collect()] == [("Music", Decimal("7.50")), ("Drama", Decimal("3.50"))]
+
+
+def test_balances_do_not_depend_on_the_zone_of_the_machine(spark, sf001, monkeypatch):
+    import time
+    from strata.plans import catalog
+    at = lambda: sorted(map(tuple, plans.customer_balance(spark, sf001).collect()))
+    here = at()
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert at() == here
+        by_sql = catalog.customer_balance_at(spark, sf001, ("2025-07-01",)).select("customer_id", "balance")
+        assert sorted(map(tuple, by_sql.collect())) == here
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 
 REPORTS = [
     (plans.delivery_times, plans.DELIVERY_TIMES_SQL, False),
+    (plans.branch_hourly_orders, plans.BRANCH_HOURLY_ORDERS_SQL, False),
     (plans.delivery_avg, plans.DELIVERY_AVG_SQL, True),
     (plans.delivery_count, plans.DELIVERY_COUNT_SQL, True),
     (plans.top_branches, plans.TOP_BRANCHES_SQL, False),

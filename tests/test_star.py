@@ -76,7 +76,8 @@ def test_summary_refresh_and_unique_check(spark, sf001):
     store = _store(spark)
     with pytest.raises(LookupError):
         star.read_materialized(store, "rental_by_category")
-    assert_same_rows(star.rental_by_category_refresh(spark, sf001), sf001, rentals.SALES_BY_FILM_CATEGORY_SQL)
+    stored, direct = (sorted(map(tuple, f(spark, sf001).collect())) for f in (star.rental_by_category_refresh, rentals.sales_by_film_category))
+    assert stored == direct and stored
     good = spark.createDataFrame([("x", 1)], "category string, total_sales int")
     star.refresh_materialized(store, "s", good, ["category"])
     bad = spark.createDataFrame([("x", 1), ("x", 2)], "category string, total_sales int")

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from strata.functions.alarms import decoded_alarms
 from strata.plans import alarms as alarm_plans
 from strata.plans import cdc as cdc_plans
 from strata.sources.versioned import VersionedStore
-from strata.streaming.alarms import hourly_counts_watermarked, ingest_alarms
+from strata.streaming.alarms import hourly_counts, hourly_counts_watermarked, ingest_alarms
 from strata.streaming.cdc import current_replica, replicate
 from strata.streaming.sources import folder_stream
 from tests.oracle import assert_same_rows
@@ -69,9 +70,9 @@ def test_watermark_drops_only_late_alarms(spark):
     feed_schema = spark.createDataFrame([], schema).schema
     stream = decoded_alarms(folder_stream(spark, f"{root}/landing/*", feed_schema, 1))
     hourly_counts_watermarked(stream, f"{root}/out", f"{root}/ck", "10 minutes").awaitTermination()
-    got = {r.bucket_start.hour: r.alarms for r in spark.read.parquet(f"{root}/out").collect()}
-    # Hour 10 is emitted with only its on-time alarm; the late one was dropped.
-    assert got.get(10) == 1 and got.get(12) == 1
+    got = {r.bucket_start.hour: r.alarms for r in hourly_counts(spark, f"{root}/out").collect()}
+    # Hour 10 has only its on-time alarm, the late one was dropped; the open hour 14 is there.
+    assert got == {10: 1, 12: 1, 13: 1, 14: 1}
 
 
 def test_replicate_across_batches_and_restart_equals_sequential_replay(spark, sf001):
@@ -142,16 +143,42 @@ def test_small_batch_rewrites_only_its_buckets(spark):
     store = VersionedStore(spark, f"{root}/store")
     # A made-up log: many inserts first, then one update of a single key.
     first = spark.createDataFrame([("0/1", 1, tx(*[ins(k) for k in range(200)]))], "lsn string, xid long, data string")
-    apply_change_batch(spark, store, first, 0, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
+    apply_change_batch(spark, store, first, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
                        cdc_plans.REQUESTS_KEY)
     before = dict(store.latest().versions)
     upd = {"kind": "update", "table": "itrequests", "columnnames": ["fulfilled"], "columnvalues": [True],
            "oldkeys": {"keynames": ["requestid"], "keyvalues": [7]}}
     second = spark.createDataFrame([("0/2", 2, tx(upd))], "lsn string, xid long, data string")
-    apply_change_batch(spark, store, second, 1, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
+    apply_change_batch(spark, store, second, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
                        cdc_plans.REQUESTS_KEY)
     after = dict(store.latest().versions)
     changed = [k for k in before if k.startswith("replica#") and before[k] != after.get(k)]
     assert len(changed) == 1
     rows = {r.requestid: r.fulfilled for r in current_replica(store, cdc_plans.REPLICA_SCHEMA).collect()}
     assert len(rows) == 200 and rows[7] is True and rows[8] is None
+
+
+def test_late_and_repeated_transactions_are_all_applied(spark, odd):
+    """Parts of the log in any order, each perhaps twice and under new checkpoints, give the full replay."""
+    from strata.streaming.cdc import apply_change_batch, rejected_changes
+    log = spark.read.parquet(f"{odd}/change_log.parquet")
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="strata-late-"))
+    part = lambda k: log.where(F.pmod(F.xxhash64("lsn"), F.lit(4)) == k)
+    done = [apply_change_batch(spark, store, part(k), cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
+                               cdc_plans.REQUESTS_KEY) for k in (2, 0, 2, 3, 1)]
+    assert done == [True, True, False, True, True]
+    expected, refused = sequential_replay([(r.lsn, r.data) for r in log.collect()])
+    got = sorted(tuple(r) for r in current_replica(store, cdc_plans.REPLICA_SCHEMA).select(*COLUMNS).collect())
+    assert got == sorted(tuple(v[c] for c in COLUMNS) for v in expected.values())
+    stored = rejected_changes(store, "lsn_num bigint, pos int, kind string, requestid bigint, reason string")
+    assert sorted(map(tuple, stored.collect())) == sorted(refused)
+
+
+def test_unreadable_transaction_stops_the_batch(spark):
+    from strata.streaming.cdc import apply_change_batch
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="strata-broken-"))
+    # A made-up log row cut off in transit.
+    broken = spark.createDataFrame([("0/1", 1, '{"change": [{"kind": "ins')], "lsn string, xid long, data string")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        apply_change_batch(spark, store, broken, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS, cdc_plans.REQUESTS_KEY)
+    assert store.latest() is None
