@@ -61,21 +61,14 @@ def ingest_bronze(spark: SparkSession, store: MedallionStore, table: str, source
                   until: str | None = None, lookback: str | None = None) -> str | None:
     """One incremental load of ``source`` into bronze; returns the new bookmark (or None
     when nothing was new). The bookmark is written after the append."""
-    return load_bronze_batch(spark, store, table, source, until, lookback)[0]
-
-
-def load_bronze_batch(spark: SparkSession, store: MedallionStore, table: str, source: DataFrame,
-                      until: str | None = None, lookback: str | None = None) -> tuple[str | None, DataFrame]:
-    """As ``ingest_bronze``, also returning the source rows this run selected."""
     key, time_col = SOURCES[table]
     marks = store.bookmarks(spark)
-    after = marks.read(table)
-    batch, upper = incremental_window(source, time_col, after, until, lookback)
+    batch, upper = incremental_window(source, time_col, marks.read(table), until, lookback)
     if upper is None:
-        return None, batch
+        return None
     bronze_append(spark, ops.with_partition_date(batch, time_col), key, store.bronze(table))
     marks.write(table, upper, source.schema[time_col].dataType.simpleString())
-    return upper, batch
+    return upper
 
 
 def rebuild_silver(spark: SparkSession, store: MedallionStore) -> DataFrame:
@@ -117,6 +110,30 @@ def refresh_silver(spark: SparkSession, store: MedallionStore, new_orders: DataF
     replace_partitions(part, store.silver, key="historyid")
 
 
+def catch_up_silver(spark: SparkSession, store: MedallionStore, lookback: str | None = None) -> None:
+    """Bring silver up to date with every bronze load it has not taken in yet.
+
+    Silver keeps a bookmark of its own for each bronze table and moves it only after its
+    partitions are written, so a run that stopped anywhere after a bronze load is made
+    good by the next one. ``lookback`` must be at least that of the bronze loads.
+    """
+    marks = store.bookmarks(spark)
+    new, taken = {}, {}
+    for table, (_, time_col) in SOURCES.items():
+        bronze, loaded = layer_scan(spark, store.bronze(table)), marks.read(table)
+        if bronze is None or loaded is None:
+            return  # silver needs both tables; it takes in these loads once the other is there
+        before = marks.read(f"silver_{table}")
+        if loaded == before and not lookback:
+            new[table] = None
+            continue
+        new[table], _ = incremental_window(bronze, time_col, before, loaded, lookback)
+        taken[table] = (loaded, bronze.schema[time_col].dataType.simpleString())
+    refresh_silver(spark, store, new["retail_orders"], new["order_history"])
+    for table, mark in taken.items():
+        marks.write(f"silver_{table}", *mark)
+
+
 def build_gold(spark: SparkSession, store: MedallionStore) -> None:
     """Replace both gold reports from silver."""
     silver = layer_scan(spark, store.silver)
@@ -243,9 +260,7 @@ def silver_incremental_refresh(spark: SparkSession, base: str, split: str | None
                                  + F.unix_seconds(F.max("ordertime").cast("timestamp"))) / 2)
             .cast("timestamp_ntz").cast("string")).first()[0]
     for until in (split, None):
-        new = {}
-        for name, source in (("retail_orders", t.retail_orders), ("order_history", t.order_history)):
-            upper, rows = load_bronze_batch(spark, store, name, source, until=until)
-            new[name] = rows if upper is not None else None
-        refresh_silver(spark, store, new["retail_orders"], new["order_history"])
+        ingest_bronze(spark, store, "retail_orders", t.retail_orders, until=until)
+        ingest_bronze(spark, store, "order_history", t.order_history, until=until)
+        catch_up_silver(spark, store)
     return layer_scan(spark, store.silver).select(*ops.SILVER_COLUMNS)

@@ -106,6 +106,25 @@ def test_incremental_silver_with_orders_arriving_after_history(spark, sf001):
     assert_same_rows(silver, sf001, retail.SILVER_ALL_ORDERS_SQL)
 
 
+def test_silver_takes_in_loads_left_over_by_a_stopped_run(spark, sf001):
+    t = Tables(spark, sf001)
+    store = _store()
+    m.ingest_bronze(spark, store, "retail_orders", t.retail_orders, until="2025-05-01 00:00:00")
+    m.catch_up_silver(spark, store)  # nothing to join yet
+    m.ingest_bronze(spark, store, "order_history", t.order_history, until="2025-05-01 00:00:00")
+    m.catch_up_silver(spark, store)
+    m.ingest_bronze(spark, store, "retail_orders", t.retail_orders)
+    m.ingest_bronze(spark, store, "order_history", t.order_history)
+    # The run stops here. The next one finds no new source rows, but silver is behind.
+    assert m.ingest_bronze(spark, store, "retail_orders", t.retail_orders) is None
+    assert m.ingest_bronze(spark, store, "order_history", t.order_history) is None
+    m.catch_up_silver(spark, store)
+    silver = spark.read.parquet(store.silver)
+    assert_same_rows(silver.select(*m.ops.SILVER_COLUMNS), sf001, retail.SILVER_ALL_ORDERS_SQL)
+    m.catch_up_silver(spark, store)
+    assert sorted(spark.read.parquet(store.silver).inputFiles()) == sorted(silver.inputFiles())
+
+
 def test_gold_reload_of_missing_folder_is_empty(spark):
     df = m.gold_csv_scan(spark, os.path.join(tempfile.mkdtemp(), "absent"), m.AVG_SCHEMA)
     assert df.count() == 0 and df.columns == ["branch", "avg_deliverytime"]
