@@ -335,32 +335,30 @@ def actor_info(actor: DataFrame, film_actor: DataFrame, film: DataFrame, film_ca
             .select("actor_id", "first_name", "last_name", "film_info"))
 
 
-def _place(address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+def _place(address: DataFrame, city: DataFrame) -> DataFrame:
     return (address.select("address_id", "address", F.col("postal_code").alias("zip code"), "phone", "city_id")
-            .join(city.select("city_id", "city", "country_id"), "city_id", "inner")
-            .join(country.select("country_id", "country"), "country_id", "inner")
-            .drop("city_id", "country_id"))
+            .join(city.select("city_id", "city", "country"), "city_id", "inner").drop("city_id"))
 
 
-def customer_list(renter: DataFrame, address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+def customer_list(renter: DataFrame, address: DataFrame, city: DataFrame) -> DataFrame:
     """Customers with their address, postal code, phone, city, country, an
     ``'active'`` note and store. Customers without a known address are left out."""
-    return (renter.join(_place(address, city, country), "address_id", "inner")
+    return (renter.join(_place(address, city), "address_id", "inner")
             .select(F.col("customer_id").alias("id"), full_name("first_name", "last_name").alias("name"),
                     "address", "zip code", "phone", "city", "country",
                     F.when(F.col("activebool"), F.lit("active")).otherwise(F.lit("")).alias("notes"),
                     F.col("store_id").alias("sid")))
 
 
-def staff_list(staff: DataFrame, address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+def staff_list(staff: DataFrame, address: DataFrame, city: DataFrame) -> DataFrame:
     """Staff with their address, postal code, phone, city, country and store."""
-    return (staff.join(_place(address, city, country), "address_id", "inner")
+    return (staff.join(_place(address, city), "address_id", "inner")
             .select(F.col("staff_id").alias("id"), full_name("first_name", "last_name").alias("name"),
                     "address", "zip code", "phone", "city", "country", F.col("store_id").alias("sid")))
 
 
 def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame, store: DataFrame,
-                   address: DataFrame, city: DataFrame, country: DataFrame, staff: DataFrame) -> DataFrame:
+                   address: DataFrame, city: DataFrame, staff: DataFrame) -> DataFrame:
     """Revenue by the store of the rented copy, labelled ``city,country`` with its
     manager's name, ordered by country and city. Payments are summed per copy,
     then per store, before any label is joined."""
@@ -369,8 +367,7 @@ def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
                  .groupBy("store_id").agg(F.sum("amount").alias("total_sales")))
     labelled = (per_store.join(store.select("store_id", "manager_staff_id", "address_id"), "store_id", "inner")
                 .join(address.select("address_id", "city_id"), "address_id", "inner")
-                .join(city.select("city_id", "city", "country_id"), "city_id", "inner")
-                .join(country.select("country_id", "country"), "country_id", "inner")
+                .join(city.select("city_id", "city", "country"), "city_id", "inner")
                 .join(staff.select(F.col("staff_id").alias("manager_staff_id"), "first_name", "last_name"),
                       "manager_staff_id", "inner"))
     return (labelled.orderBy("country", "city", "store_id")

@@ -52,6 +52,30 @@ def film_revenue_top10(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_films_by_revenue(fact_sales_of(t), t.film, 10)
 
 
+def film_list(spark: SparkSession, base: str) -> DataFrame:
+    """Films by category with price, length, rating and cast."""
+    t = Tables(spark, base)
+    return ops.film_list(t.film, t.film_category, t.category, t.film_actor, t.actor)
+
+
+def film_list_capitalized(spark: SparkSession, base: str) -> DataFrame:
+    """The film list with cast names written like ``AdaStone``."""
+    t = Tables(spark, base)
+    return ops.film_list(t.film, t.film_category, t.category, t.film_actor, t.actor, capitalized=True)
+
+
+def actor_info(spark: SparkSession, base: str) -> DataFrame:
+    """The films of every actor by category, as one text."""
+    t = Tables(spark, base)
+    return ops.actor_info(t.actor, t.film_actor, t.film, t.film_category, t.category)
+
+
+def customer_list(spark: SparkSession, base: str) -> DataFrame:
+    """Customers with a known address, flattened with that address."""
+    t = Tables(spark, base)
+    return ops.customer_list(t.renter, t.address, t.city)
+
+
 def customer_balance(spark: SparkSession, base: str, as_of=BALANCE_AS_OF) -> DataFrame:
     """What every renter owes at ``as_of``."""
     t = Tables(spark, base)

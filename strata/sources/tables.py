@@ -15,7 +15,8 @@ from strata.session import prepare
 RETAIL_TABLES = ("retail_orders", "order_history")
 ALARM_TABLES = ("alarm_feed",)
 CHANGE_TABLES = ("change_log",)
-RENTAL_TABLES = ("film", "category", "film_category", "inventory", "renter", "rental", "payment")
+RENTAL_TABLES = ("film", "category", "film_category", "inventory", "renter", "rental", "payment", "actor",
+                 "film_actor", "address", "city", "renter_change")
 ALL_TABLES = RETAIL_TABLES + ALARM_TABLES + CHANGE_TABLES + RENTAL_TABLES
 
 
