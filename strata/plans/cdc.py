@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.changes import decode_row_changes, unnest_changes, with_change_fields
 from strata.functions.columns import lsn_number
 from strata.operators import cdc as ops
+from strata.operators.keyed_scan import first_after
 from strata.sources.tables import Tables
 from strata.sources.topics import consume, publish
 from strata.sources.workspace import cut_lineage, fresh_workspace, shared_root
@@ -187,57 +188,75 @@ NOTES_KEY = "noteid"
 
 
 def note_references(changes: DataFrame) -> DataFrame:
-    """Each live note's request reference as last written: ``noteid, requestid, since``
-    (the log position of the change that set it)."""
+    """Every request reference that a note was given: ``noteid, key, since, until``.
+
+    ``since`` is the log position that wrote the reference, ``until`` the one that wrote
+    the note's next reference or deleted the note (NULL while it holds). ``noteid`` is the
+    note's id when the reference was written.
+    """
     from strata.functions.changes import decode_row_changes
-    notes = decode_row_changes(changes, NOTES_TABLE, NOTES_COLUMNS, NOTES_KEY)
-    live = ops.replay(notes, NOTES_COLUMNS, NOTES_KEY).replica.select(NOTES_KEY)
-    seq = F.struct(F.col("lsn_num").alias("e1"), F.col("pos").cast("bigint").alias("e2"))
-    last_ref = (notes.where(F.col("has_requestid") & F.col("noteid").isNotNull())
-                .groupBy("noteid").agg(F.max_by(F.struct("requestid", seq.alias("since")), seq).alias("r")))
-    return last_ref.join(live, "noteid", "left_semi").select("noteid", "r.requestid", "r.since")
+    result = ops.replay(decode_row_changes(changes, NOTES_TABLE, NOTES_COLUMNS, NOTES_KEY), NOTES_COLUMNS, NOTES_KEY)
+    ends = result.tenures.select(F.col("start").alias("tenure"), "end")
+    gone = result.events.join(ends, "tenure").groupBy("root").agg(F.max_by(F.struct("end"), "seq").alias("last"))
+    written = (result.events.where(F.col("_vals.has_requestid"))
+               .select("root", F.col("key").alias("noteid"), F.col("_vals.requestid").alias("requestid"), "seq", "seq.*")
+               .withColumn("bucket", F.shiftright("e1", ops.BUCKET_BITS)))
+    return (first_after(written, "root", "bucket", ["e1", "e2"], F.col("seq"), "next").join(gone, "root")
+            .where("requestid is not null")
+            .select("noteid", F.col("requestid").alias("key"), F.col("seq").alias("since"),
+                    F.coalesce("next", "last.end").alias("until")))
+
+
+def next_on_key(references: DataFrame, steps: DataFrame) -> DataFrame:
+    """``references`` with ``step``: the first of ``steps`` (``key, at, new_key``) on the same
+    key while the reference holds, or NULL."""
+    nothing = F.lit(None).cast("struct<at: struct<e1: bigint, e2: bigint>, new_key: bigint>")
+    # A reference that starts where a step is comes after it, so no step is taken twice.
+    held = references.select("key", "since.*", F.lit(1).alias("turn"),
+                             F.struct("noteid", "since", "until").alias("held"), nothing.alias("new"))
+    taken = steps.select("key", "at.*", F.lit(0).alias("turn"), F.struct("at", "new_key").alias("new"))
+    rows = (held.unionByName(taken, allowMissingColumns=True)
+            .withColumn("bucket", F.shiftright("e1", ops.BUCKET_BITS)))
+    found = first_after(rows, "key", "bucket", ["e1", "e2", "turn"], F.col("new"), "step").where("held is not null")
+    inside = F.col("held.until").isNull() | (F.col("step.at") < F.col("held.until"))
+    return found.select("key", "held.*", F.when(inside, F.col("step")).alias("step"))
 
 
 def cascade_note_keys(spark: SparkSession, changes: DataFrame) -> DataFrame:
     """Request key moves carried to the notes that reference the moved request, and
     request deletes that a note referencing the request would block.
 
-    Moves are followed in log order from the moment each note's reference was
-    written: every round moves each note along the first later move of its
-    current key (one join with the table of moves, which holds only key-changing
-    updates), until no note moves. Each note's references form spans
-    ``[since, until)`` on one request key; a delete of that key inside a span is
-    blocked. Returns ``event, lsn_num, pos, noteid, requestid, new_requestid``.
+    Every round takes each reference to the first move of its key while it holds, until
+    none moves; the stretches on one key that result are then taken from delete to delete
+    in the same way. Returns ``event, lsn_num, pos, noteid, requestid, new_requestid``.
     """
     result = replay_requests(spark, changes)
     seq = F.struct(F.col("lsn_num").alias("e1"), F.col("pos").cast("bigint").alias("e2"))
-    moves = cut_lineage(result.moves.select(seq.alias("at"), "old_key", "new_key"))
-    current = cut_lineage(note_references(changes).select("noteid", F.col("requestid").alias("key"), "since"))
-    open_until = F.lit(None).cast(moves.schema["at"].dataType)
-    spans, moved = [], []
+    moves = cut_lineage(result.moves.select(F.col("old_key").alias("key"), seq.alias("at"), "new_key"))
+    removals = cut_lineage(result.removals.select(
+        F.col("old_key").alias("key"), seq.alias("at"), F.lit(None).cast("bigint").alias("new_key")))
+
+    def events(name: str, stepped: DataFrame) -> DataFrame:
+        return stepped.select(F.lit(name).alias("event"), F.col("step.at.e1").alias("lsn_num"),
+                              F.col("step.at.e2").cast("int").alias("pos"), "noteid",
+                              F.col("key").alias("requestid"), F.col("step.new_key").alias("new_requestid"))
+
+    current, stretches, found = note_references(changes), [], []
     while True:
-        step = (current.join(moves, (current.key == moves.old_key) & (moves.at > current.since), "inner")
-                .groupBy("noteid").agg(F.min_by(F.struct("at", "old_key", "new_key"), "at").alias("m"))
-                .select("noteid", "m.at", "m.old_key", "m.new_key"))
-        step = cut_lineage(step)
-        if step.limit(1).count() == 0:
+        after = cut_lineage(next_on_key(current, moves))
+        stretches.append(after.select("noteid", "key", "since", F.coalesce("step.at", "until").alias("until")))
+        stepped = after.where("step is not null")
+        found.append(events("moved", stepped))
+        if not stepped.take(1):
             break
-        moved.append(step)
-        # Notes that do not move again keep their current span open.
-        spans.append(current.join(step, "noteid", "left_anti").withColumn("until", open_until))
-        spans.append(current.join(step.select("noteid", F.col("at").alias("until")), "noteid", "inner"))
-        current = cut_lineage(step.select("noteid", F.col("new_key").alias("key"), F.col("at").alias("since")))
-    spans.append(current.withColumn("until", open_until))
-    spans_df = union_frames([s.select("noteid", "key", "since", "until") for s in spans])
-    removals = result.removals.select(seq.alias("at"), F.col("old_key").alias("key"), "lsn_num", "pos")
-    blocked = (removals.join(spans_df, "key", "inner")
-               .where((F.col("since") < F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
-               .select(F.lit("blocked_delete").alias("event"), "lsn_num", "pos", "noteid",
-                       F.col("key").alias("requestid"), F.lit(None).cast("bigint").alias("new_requestid")))
-    carried = [m.select(F.lit("moved").alias("event"), F.col("at.e1").alias("lsn_num"),
-                        F.col("at.e2").cast("int").alias("pos"), "noteid", F.col("old_key").alias("requestid"),
-                        F.col("new_key").alias("new_requestid")) for m in moved]
-    return union_frames(carried + [blocked])
+        current = stepped.select("noteid", F.col("step.new_key").alias("key"), F.col("step.at").alias("since"), "until")
+    current = union_frames(stretches)
+    while True:
+        stepped = cut_lineage(next_on_key(current, removals).where("step is not null"))
+        found.append(events("blocked_delete", stepped))
+        if not stepped.take(1):
+            return union_frames(found)
+        current = stepped.select("noteid", "key", F.col("step.at").alias("since"), "until")
 
 
 def union_frames(frames: list[DataFrame]) -> DataFrame:

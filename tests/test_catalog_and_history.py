@@ -70,9 +70,39 @@ def test_stamped_upsert_and_type2_history(spark):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_note_cascade_follows_moves_in_order(spark, request, folder):
-    sf001 = request.getfixturevalue(folder)
+    check_note_cascade(spark, request.getfixturevalue(folder))
+
+
+def test_note_cascade_over_changed_notes(spark, tmp_path):
+    """A log made up for this test: notes that are updated, moved and deleted between request changes."""
+    import json
+    import random
+    rng = random.Random(4)
+
+    def change(table, key):
+        kind = rng.choice(["insert", "update", "update", "delete"])
+        values = {key: rng.randint(1, 6)}
+        if table == "itnotes":
+            values |= {"requestid": rng.randint(1, 6), "body": "x"}
+        if kind == "update":
+            values = {c: v for c, v in values.items() if rng.random() < 0.5}
+        made = {"kind": kind, "schema": "public", "table": table}
+        if kind != "delete":
+            made |= {"columnnames": list(values), "columntypes": ["text"] * len(values), "columnvalues": list(values.values())}
+        if kind != "insert":
+            made["oldkeys"] = {"keynames": [key], "keytypes": ["bigint"], "keyvalues": [rng.randint(1, 6)]}
+        return made
+
+    log = [(f"{n // 40}/{n % 40 * 16:X}", n, json.dumps({"change": [
+        change(*rng.choice([("itrequests", "requestid"), ("itnotes", "noteid")])) for _ in range(3)]})) for n in range(120)]
+    spark.createDataFrame(log, "lsn string, xid long, data string").coalesce(1).write.parquet(f"{tmp_path}/change_log.parquet")
+    moved, blocked = check_note_cascade(spark, str(tmp_path), "/*.parquet")
+    assert moved and blocked
+
+
+def check_note_cascade(spark, sf001, files=""):
     got = cdc_plans.cdc_cascade_note_keys(spark, sf001).collect()
-    rows = duckdb.connect().execute(f"SELECT lsn, data FROM '{sf001}/change_log.parquet'").fetchall()
+    rows = duckdb.connect().execute(f"SELECT lsn, data FROM '{sf001}/change_log.parquet{files}'").fetchall()
     import json
     # Brute force: apply request changes one at a time and carry moves to notes as they happen.
     seen, txs = set(), []
@@ -88,24 +118,32 @@ def test_note_cascade_follows_moves_in_order(spark, request, folder):
             vals = dict(zip(ch.get("columnnames") or [], ch.get("columnvalues") or []))
             old = ((ch.get("oldkeys") or {}).get("keyvalues") or [None])[0]
             if table == "itnotes" and kind == "insert" and vals.get("noteid") not in notes:
-                notes[vals["noteid"]] = vals.get("requestid")
+                notes[vals["noteid"]] = (vals["noteid"], vals.get("requestid"))
+            elif table == "itnotes" and kind == "delete":
+                notes.pop(old, None)
+            elif table == "itnotes" and kind == "update" and old in notes:
+                new = vals.get("noteid", old)
+                if new == old or new not in notes:
+                    held = notes.pop(old)
+                    notes[new] = (new, vals["requestid"]) if "requestid" in vals else held
             if table != "itrequests":
                 continue
             if kind == "insert" and vals.get("requestid") is not None and vals["requestid"] not in live:
                 live.add(vals["requestid"])
             elif kind == "delete" and old in live:
                 live.discard(old)
-                blocked += [(num, pos, n, old) for n, k in notes.items() if k == old]
+                blocked += [(num, pos, n, old) for n, k in notes.values() if k == old]
             elif kind == "update" and old in live:
                 new = vals.get("requestid", old)
                 if new is not None and new != old and new not in live:
                     live.discard(old)
                     live.add(new)
-                    for n, k in list(notes.items()):
+                    for note, (n, k) in list(notes.items()):
                         if k == old:
-                            notes[n] = new
+                            notes[note] = (n, new)
                             moved.append((num, pos, n, old, new))
     assert sorted((r.lsn_num, r.pos, r.noteid, r.requestid, r.new_requestid) for r in got
                   if r.event == "moved") == sorted(moved)
     assert sorted((r.lsn_num, r.pos, r.noteid, r.requestid) for r in got
                   if r.event == "blocked_delete") == sorted(blocked)
+    return moved, blocked
