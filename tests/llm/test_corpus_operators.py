@@ -55,10 +55,18 @@ def test_groups_with_missing_and_repeated_ids(spark):
     rows = ngram_join.similar_documents(frame).collect()
     assert sorted((r["id"] or 0, r["component"] or 0) for r in rows) == [(0, 0), (3, 3), (5, 3), (5, 3), (5, 3), (9, 3)]
     kept = ngram_join.one_per_group(frame)
-    assert kept.columns == frame.columns and sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3]
+    assert kept.columns == frame.columns and sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [
+        (0, "a b c d e f"), (3, "a b c d e f"), (5, "x y z")]
     assert ngram_join.similar_documents(frame.limit(0)).count() == 0
 
 
+def test_every_dropped_text_has_a_kept_copy_when_sources_share_ids(spark):
+    texts = ["a b c d e f", "x y z", "only here", "x y z", "a b c d e f", "also only here", None]
+    frame = spark.createDataFrame([(k % 3, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["text"] or "") for r in ngram_join.one_per_group(frame).collect()) == [
+        (0, ""), (0, "a b c d e f"), (0, "x y z"), (2, "also only here"), (2, "only here")]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = graph.components(spark.createDataFrame(edges, "a long, b long"))
