@@ -7,13 +7,16 @@ place ceil((i + 1) / w). Of the blocks that may go out, the one due first goes n
 deadline is missed and at any place no source is a whole block ahead or behind.
 
 When a source is used up, the others share its places in proportion to their weights.
-All documents are kept. The schedule is worked out for sources and short repeating
-periods, never for documents; placing the documents is plain DataFrame work.
+All documents are kept. Windows follow from the exact weights and the block's number, so
+nothing is rounded that could add up over a long output. The schedule is worked out for
+blocks, never for documents; placing the documents is plain DataFrame work.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from array import array
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,67 +25,58 @@ from pyspark.sql import functions as F
 from strata.llm.common import numbered, own_name
 from strata.sources.tables import read_table
 
-# Longest period of the schedule, in blocks; longer stretches repeat a period.
-PERIOD = 1000
+# Blocks of a source in one row of the schedule.
+CHUNK = 1000
 # Schedules up to this many rows are sent to every task; larger ones are joined.
-SENT_ROWS = 50_000
+SENT_ROWS = 5_000
 
 
-def interleave(counts: list[int]) -> list[list[int]]:
-    """The places of each source's blocks in one period, by earliest deadline first.
+def interleave(counts: list[int], weights: list[float] | None = None) -> list[array]:
+    """The places of each source's blocks, by earliest deadline first.
 
-    ``counts`` says how many blocks each source gives; the period has as many places.
+    ``counts`` says how many blocks each source gives; there are as many places. Without
+    ``weights``, sources weigh as much as they give and are used up together.
     """
-    length = sum(counts)
-    places: list[list[int]] = [[] for _ in counts]
-    later = [(0, -(-length // n), k) for k, n in enumerate(counts) if n]  # release, deadline, source
+    exact = [Fraction(w) for w in weights or counts]
+    scale = math.lcm(*(w.denominator for w in exact))
+    whole = [int(w * scale) for w in exact]
+    # Stretches between the places where a source is used up: the source that ends each one,
+    # the blocks of those used up before, and the weight of the others.
+    stretches, gone, weight = [], 0, sum(w for w, n in zip(whole, counts) if n)
+    for k in sorted((k for k, n in enumerate(counts) if n), key=lambda k: Fraction(counts[k], whole[k])):
+        stretches.append((counts[k], whole[k], gone, weight))
+        gone, weight = gone + counts[k], weight - whole[k]
+
+    places = [array("q") for _ in counts]
+    at = [0] * len(counts)  # the stretch each source has come to
+
+    def due(k: int, i: int) -> tuple[int, int]:
+        """The place where source ``k`` should have given ``i`` blocks, rounded down and up."""
+        while i * stretches[at[k]][1] > stretches[at[k]][0] * whole[k]:
+            at[k] += 1
+        _, _, before, rate = stretches[at[k]]
+        place, rest = divmod(i * rate, whole[k])
+        return before + place, before + place + (rest > 0)
+
+    later = []  # release, deadline, source, release of the next block
+    for k, n in enumerate(counts):
+        if n:
+            release, deadline = due(k, 1)
+            later.append((0, deadline, k, release))
     heapq.heapify(later)
-    ready: list[tuple[int, int]] = []
-    for place in range(length):
+    ready: list[tuple[int, int, int]] = []
+    for place in range(sum(counts)):
         while later and later[0][0] <= place:
-            _, deadline, k = heapq.heappop(later)
-            heapq.heappush(ready, (deadline, k))
-        _, k = heapq.heappop(ready)
+            _, deadline, k, following = heapq.heappop(later)
+            heapq.heappush(ready, (deadline, k, following))
+        _, k, release = heapq.heappop(ready)
         places[k].append(place)
-        i = len(places[k])
-        if i < counts[k]:
-            heapq.heappush(later, (i * length // counts[k], -(-(i + 1) * length // counts[k]), k))
+        if len(places[k]) < counts[k]:
+            following, deadline = due(k, len(places[k]) + 1)
+            heapq.heappush(later, (release, deadline, k, following))
     return places
 
 
-def rounded(shares: list[Fraction], most: list[int]) -> list[int]:
-    """Whole numbers with the same (rounded) sum as ``shares``, each rounded down or up, none above ``most``."""
-    whole = [min(int(s), m) for s, m in zip(shares, most)]
-    missing = round(sum(shares)) - sum(whole)
-    by_rest = sorted(range(len(shares)), key=lambda k: (int(shares[k]) - shares[k], k))
-    for k in by_rest:
-        if missing > 0 and whole[k] < most[k] and shares[k] > int(shares[k]):
-            whole[k], missing = whole[k] + 1, missing - 1
-    return whole
-
-
-def plan(blocks: list[int], weights: list[float]) -> list[tuple[int, int, int, int, int, int, list[int]]]:
-    """The schedule of all blocks: rows of (source, first block, blocks per period, periods,
-    first place, period length, places in the period)."""
-    left, done, start, rows = list(blocks), [0] * len(blocks), 0, []
-    while any(left):
-        total = sum(Fraction(w) for w, n in zip(weights, left) if n)
-        rate = [Fraction(w) / total if n else Fraction(0) for w, n in zip(weights, left)]
-        stretch = min(n / r for n, r in zip(left, rate) if n)  # places until a source is used up
-        counts = rounded([r * min(stretch, PERIOD) for r in rate], left)
-        if not any(counts):
-            counts = [int(k == max(range(len(rate)), key=lambda j: rate[j])) for k in range(len(rate))]
-        periods = max(1, min(n // c for n, c in zip(left, counts) if c)) if stretch > PERIOD else 1
-        length = sum(counts)
-        for k, places in enumerate(interleave(counts)):
-            if places:
-                rows.append((k, done[k], counts[k], periods, start, length, places))
-                done[k] += counts[k] * periods
-                left[k] -= counts[k] * periods
-        start += length * periods
-    return rows
-
-
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, source_col: str = "source",
                 order_cols: tuple[str, ...] = ("doc_id",), block_docs: int = 32, flatten: float = 0.5) -> DataFrame:
     """``docs`` with ``mix_block`` and ``mix_place``: sorted by them, sources are mixed to ``weights``.
@@ -99,23 +93,20 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     if weights is not None and (not weights or min(weights.values()) <= 0):
         raise ValueError("weights must be positive")
     share = [weights.get(s, min(weights.values())) if weights else n ** flatten for s, n in sizes]
-    rows = plan([-(-n // block_docs) for _, n in sizes], share)
-    name = {c: own_name(docs, f"{c}_") for c in ("n", "block", "source", "first", "count", "periods", "start", "length", "places")}
+    placed_blocks = interleave([-(-n // block_docs) for _, n in sizes], share)
+    rows = [(s, start // CHUNK, places[start:start + CHUNK].tolist())
+            for (s, _), places in zip(sizes, placed_blocks) for start in range(0, len(places), CHUNK)]
+    name = {c: own_name(docs, f"{c}_") for c in ("n", "block", "source", "chunk", "places")}
     kind = docs.schema[source_col].dataType.simpleString()
-    schedule = spark.createDataFrame(
-        [(sizes[k][0], *rest) for k, *rest in rows],
-        f"`{name['source']}` {kind}, `{name['first']}` long, `{name['count']}` long, `{name['periods']}` long, "
-        f"`{name['start']}` long, `{name['length']}` long, `{name['places']}` array<int>")
+    schedule = spark.createDataFrame(rows, f"`{name['source']}` {kind}, `{name['chunk']}` long, `{name['places']}` array<long>")
     if len(rows) <= SENT_ROWS:
         schedule = F.broadcast(schedule)
     c = {k: F.col(v) for k, v in name.items()}
     placed = numbered(docs, source_col, [F.xxhash64(*order_cols), *map(F.col, order_cols)], name["n"]).withColumn(
         name["block"], F.floor(c["n"] / block_docs))
-    step = c["block"] - c["first"]
     return (placed.join(schedule, placed[source_col].eqNullSafe(schedule[name["source"]])
-                        & (step >= 0) & (step < c["count"] * c["periods"]))
-            .withColumn("mix_block", c["start"] + F.floor(step / c["count"]) * c["length"]
-                        + F.get(c["places"], (step % c["count"]).cast("int")))
+                        & (F.floor(c["block"] / CHUNK) == c["chunk"]))
+            .withColumn("mix_block", F.get(c["places"], (c["block"] % CHUNK).cast("int")))
             .withColumn("mix_place", (c["n"] % block_docs).cast("int"))
             .drop(*name.values()))
 

@@ -99,15 +99,18 @@ def test_mix_keeps_all_documents_and_the_weights(spark):
         source_mix.mix_sources(frame, {"big": 0.0})
 
 
-def test_long_schedules_repeat_a_period_and_place_every_block_once():
-    blocks = [30_011, 2_000, 2, 7]
-    taken = defaultdict(set)
-    used = set()
-    for k, first, count, periods, start, length, places in source_mix.plan(blocks, [3.0, 1.0, 0.001, 1.0]):
-        for i in range(count * periods):
-            taken[k].add(first + i)
-            used.add(start + i // count * length + places[i % count])
-    assert [len(taken[k]) for k in range(4)] == blocks and used == set(range(sum(blocks)))
+@pytest.mark.parametrize("blocks, weights", [
+    ([30_011, 2_000, 2, 7], [3.0, 1.0, 0.001, 1.0]), ([156_000, 78_000], [2.0, 1.0]), ([40_000, 20], [0.9995, 0.0005]),
+    ([2910, *[270] * 19], [2910 ** 0.5, *[270 ** 0.5] * 19])])
+def test_long_schedules_place_every_block_once_and_keep_the_weights(blocks, weights):
+    places = source_mix.interleave(blocks, weights)
+    assert [len(p) for p in places] == blocks and sorted(x for p in places for x in p) == list(range(sum(blocks)))
+    total = sum(weights)
+    until = min(n * total / w for n, w in zip(blocks, weights))  # the first source is used up here
+    for w, own in zip(weights, places):
+        for i, place in enumerate(own):
+            if place + 1 <= until:  # just before and just after each block
+                assert i - place * w / total > -1 - 1e-6 and i + 1 - (place + 1) * w / total < 1 + 1e-6
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
