@@ -29,12 +29,12 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Order documents so that every stretch holds the sources in their target proportions."""
-    return source_mix.in_mixed_order(docs)
+    return source_mix.mix_sources(docs).orderBy("mix_block", "mix_place")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Deal documents to 40 shards of nearly equal size."""
-    return shards.shard_documents(docs, 40)
+    """Deal documents to 40 shards of nearly equal size, each in the mixed order."""
+    return shards.shard_documents(docs, 40, order=("mix_block", "mix_place")).drop("mix_block", "mix_place")
 
 
 STAGES = [

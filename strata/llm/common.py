@@ -31,16 +31,19 @@ def own_name(df: DataFrame, stem: str) -> str:
     return stem if stem.lower() not in taken else f"{stem}_{uuid.uuid4().hex[:8]}"
 
 
-def numbered(df: DataFrame, within: str, order: list[Column], out: str, parts: int = 256) -> DataFrame:
+def numbered(df: DataFrame, within: str, order: list[Column], out: str, parts: int = 256,
+             bucket_by: Column | None = None) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... without gaps inside each value of column ``within``.
 
     One value may hold a large share of all rows, so its rows are first dealt to
     ``parts`` hash buckets. Each bucket is numbered on its own and starts where the
     buckets before it end. ``order`` must tell apart all rows that differ; equal rows
-    are interchangeable. Rows with the same ``order`` values share a bucket.
+    are interchangeable. Rows with the same ``order`` values share a bucket. Numbers follow
+    ``order`` throughout if ``bucket_by`` gives buckets that never fall along it.
     """
     bucket, before, rank = (own_name(df, n) for n in ("bucket_", "before_", "rank_"))
-    dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
+    by_hash = F.pmod(F.xxhash64(*order), F.lit(parts))
+    dealt = df.withColumn(bucket, (by_hash if bucket_by is None else bucket_by).cast("int"))
     sizes = dealt.groupBy(within, bucket).agg(F.count(F.lit(1)).alias(before))
     running = Window.partitionBy(within).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     key, slot = own_name(df, "key_"), own_name(df, "slot_")

@@ -23,6 +23,7 @@ from strata.sources.tables import read_table
 # Groups above 1 / (shards x GRAIN) of all bytes are scheduled singly.
 GRAIN = 500
 BUNDLES = 250  # for each shard
+STRETCHES = 256  # parts of a given order that are numbered side by side
 
 
 def schedule(sizes: dict[object, int], shards: int) -> dict[object, int]:
@@ -37,12 +38,16 @@ def schedule(sizes: dict[object, int], shards: int) -> dict[object, int]:
 
 
 def shard_documents(docs: DataFrame, shards: int, text_col: str = "text", id_col: str = "doc_id",
-                    overhead: int = 16) -> DataFrame:
+                    overhead: int = 16, order: tuple[str, str] | None = None) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (from 0) and ``slot`` (0, 1, 2, ... within the shard).
 
     A document's size is its text in UTF-8 bytes plus ``overhead``. NULL and empty texts
     are equal. Shards differ by about the largest group or bundle at most; a group larger than
     a shard's fair share fills a shard on its own. Existing columns of these names are replaced.
+
+    ``order`` names the columns with a document's block (0, 1, 2, ...) and its place there, as
+    ``mix_sources`` gives them. Slots then follow that order, so each shard read by slot is
+    mixed like the whole. Without it, slots follow a hash.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -60,7 +65,11 @@ def shard_documents(docs: DataFrame, shards: int, text_col: str = "text", id_col
     bundled = spark.createDataFrame([(u, k) for u, k in dealt.items() if isinstance(u, int)], f"`{bundle}` int, `{many}` int")
     placed = (sized.withColumn(bundle, number).join(F.broadcast(singly), group, "left").join(F.broadcast(bundled), bundle, "left")
               .withColumn("shard", F.coalesce(single, many)).drop(single, many, bundle))
-    return numbered(placed, "shard", [F.col(id_col), F.col(group)], "slot").drop(group)
+    if order is None:
+        return numbered(placed, "shard", [F.col(id_col), F.col(group)], "slot").drop(group)
+    last = docs.agg(F.coalesce(F.max(order[0]), F.lit(0))).first()[0]
+    stretch = F.floor(F.col(order[0]) * STRETCHES / (last + 1))
+    return numbered(placed, "shard", [*map(F.col, order)], "slot", bucket_by=stretch).drop(group)
 
 
 def document_shards(spark: SparkSession, base: str, shards: int = 40) -> DataFrame:

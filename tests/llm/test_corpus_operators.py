@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import graph, ngram_join, shards, source_mix, tool_calls
 
 
@@ -129,6 +130,22 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert shards.shard_documents(frame.limit(0), 8).count() == 0
 
 
+def test_each_shard_read_by_slot_follows_the_target_weights(spark):
+    # Weights are the square roots of 6400 and 1600, so every third document is from the small source until it is used up.
+    frame = spark.range(8000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"),
+                                     F.when(F.col("id") % 5 == 0, "small").otherwise("big").alias("source"))
+    stages = dict(corpus_pipeline.STAGES)
+    dealt = stages["sharded"](spark, stages["mixed_sources"](spark, frame, ""), "")
+    assert dealt.columns == [*frame.columns, "size", "shard", "slot"]
+    found = defaultdict(list)
+    for r in dealt.orderBy("shard", "slot").collect():
+        found[r["shard"]].append(r["source"])
+    assert len(found) == 40 and sum(map(len, found.values())) == 8000
+    small = [sum(s == "small" for s in own[:100]) for own in found.values()]
+    assert all(18 <= n <= 50 for n in small) and 31 <= sum(small) / 40 <= 36
+    assert all("small" not in own[150:] for own in found.values())
+
+
 def test_small_groups_are_dealt_in_bundles(spark, monkeypatch):
     monkeypatch.setattr(shards, "GRAIN", 2)
     frame = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
