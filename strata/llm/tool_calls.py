@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.sources.workspace import cut_lineage, shared_root
@@ -64,14 +64,17 @@ def fits(value, schema) -> bool:
 
 
 def check_arguments(arguments: pd.Series, schema: pd.Series) -> pd.DataFrame:
-    """Canonical arguments, the calls they refer to, and what is wrong with them, if anything."""
+    """Canonical arguments, the calls they refer to, and what is wrong with them, if anything.
+
+    Arguments that are not JSON stay as they are.
+    """
     def check(text, rules):
         try:
             value = json.loads(text)
             written = canonical(value)
             written.encode("utf-8")
         except (TypeError, ValueError, RecursionError):
-            return None, [], "arguments are not JSON"
+            return text, [], "arguments are not JSON"
         if rules is None:
             return written, references(value), "unknown tool"
         wrong = not isinstance(value, dict) or not fits(value, json.loads(rules))
@@ -101,37 +104,99 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
         waiting = cut_lineage(waiting.join(ready.select(*keys), keys, "left_anti"))
 
 
+def with_nearest_call(asks: DataFrame, calls: DataFrame) -> DataFrame:
+    """``asks`` with ``found`` of the last call at or before ``at`` with their conversation and identifier.
+
+    If there is none before, the first one after counts; without any, ``found`` is NULL.
+    """
+    every = Window.partitionBy("conv_id", "call_id")
+    both = calls.select("conv_id", "call_id", "at", "found", F.lit(True).alias("is_call")).unionByName(
+        asks.withColumn("is_call", F.lit(False)), allowMissingColumns=True)
+    first = F.min(F.when(F.col("is_call"), F.struct("at", "found"))).over(every)["found"]
+    return (both.withColumn("found", F.coalesce(F.last("found", ignorenulls=True).over(every.orderBy("at")), first))
+            .where("not is_call").drop("is_call", "at"))
+
+
+def moment(turn: Column, step: Column, seen: Column) -> Column:
+    """A sortable place in a conversation; rows without a turn come first."""
+    return F.struct(turn.cast("long").alias("turn"), step.alias("step"), seen.alias("seen"))
+
+
+def resolved_needs(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id`` and ``needs`` as ``dependency_levels`` takes them, with each call known by its ``seen``.
+
+    A reference means the last call of that identifier up to the same turn. A call that names
+    its own identifier means one of an earlier turn.
+    """
+    turn, seen = F.col("turn"), F.col("seen")
+    asks = calls.select("conv_id", "turn", "seen", F.col("call_id").alias("own"), F.explode("needs").alias("call_id"))
+    asks = asks.select("conv_id", "call_id", seen.alias("asker"), moment(
+        turn, F.when(F.col("own") == F.col("call_id"), 0).otherwise(2), F.lit(0).cast("long")).alias("at"))
+    met = with_nearest_call(asks, calls.withColumns({"at": moment(turn, F.lit(1), seen), "found": seen}))
+    needs = met.groupBy("asker").agg(F.collect_list(F.coalesce("found", F.lit(-1))).alias("found"))
+    return calls.select("conv_id", "seen").join(needs, F.col("seen") == F.col("asker"), "left").select(
+        "conv_id", F.col("seen").alias("call_id"),
+        F.coalesce(F.array_distinct("found"), F.array().cast("array<long>")).alias("needs"))
+
+
 def format_conversations(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """All messages of all conversations as canonical JSON, in an order that can be replayed.
 
     ``messages``: ``conv_id, turn, role, text``; ``calls``: ``conv_id, turn, call_id, name,
-    arguments``; ``results``: ``conv_id, call_id, content``; ``tools``: ``name, schema``. Other
-    columns are ignored. Returns ``conv_id, turn, level, call_id, part, message, problem``;
-    sorted by the first five, a turn's own text comes first (level -1), then each call (part 0)
-    followed by its result (part 1).
+    arguments``; ``results``: ``conv_id, call_id, content`` and, if known, ``turn``; ``tools``:
+    ``name, schema``. Other columns are ignored. Returns ``conv_id, turn, level, call_id, part,
+    message, problem``; sorted by the first five, a turn's own text comes first (level -1), then
+    each call (part 0) followed by its result (part 1). Further calls with the same identifier
+    in the same turn have parts 2 and 3, and so on.
 
     Nothing is dropped: a call with unfit arguments, an unknown tool, no result, or needs that
-    cannot be met keeps its row, with the ``problem`` named. An identifier used twice in a
-    conversation stands for its earliest call and its first result in text order. Rows
-    without a conversation or identifier cannot be linked and are reported as such. NULL
+    cannot be met keeps its row, with the ``problem`` named, and so does a result without a call.
+    Where a conversation uses an identifier again, a result belongs to the last such call up to
+    its turn. Results of one turn, or without a ``turn`` column, go to the calls in order of
+    appearance. Equal rows of a call are one call logged repeatedly: all stay and share its result.
+    Rows without a conversation or identifier cannot be linked and are reported as such. NULL
     text is written as an empty string.
     """
     shared_root(messages.sparkSession)
     keys = ["conv_id", "call_id"]
+    linked = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     tools = tools.groupBy("name").agg(F.min("schema").alias("schema"))
-    checked = calls.select("conv_id", "turn", "call_id", "name", "arguments").join(tools, "name", "left").withColumn(
+    said = ["conv_id", "turn", "call_id", "name", "arguments"]
+    seen = F.monotonically_increasing_id().alias("seen")
+    rows = calls.select(*said, seen)
+    once = rows.where(linked).groupBy(*said).agg(F.min("seen").alias("seen"), F.count(F.lit(1)).cast("int").alias("copies"))
+    checked = once.unionByName(rows.where(~linked).withColumn("copies", F.lit(1))).join(tools, "name", "left").withColumn(
         "c", F.pandas_udf(check_arguments, "arguments string, needs array<string>, problem string")("arguments", "schema"))
-    row = F.struct("turn", "name", F.col("c.arguments").alias("arguments"), F.col("c.needs").alias("needs"),
-                   F.col("c.problem").alias("problem"))
-    linked = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first = cut_lineage(checked.where(linked).groupBy(*keys).agg(F.min(row).alias("r")).select(*keys, "r.*"))
-    loose = checked.where(~linked).select(*keys, "turn", "name", F.col("c.arguments").alias("arguments"))
-    answers = results.where(linked).groupBy(*keys).agg(F.min(F.coalesce("content", F.lit(""))).alias("content"))
-    joined = (first.join(dependency_levels(first), keys, "left").join(answers, keys, "left")
-              .withColumn("problem", F.coalesce("problem", F.when(F.col("level").isNull(), "needs cannot be met"),
-                                                F.when(F.col("content").isNull(), "no result")))
-              .unionByName(loose.withColumn("problem", F.lit("no identifier")), allowMissingColumns=True)
-              .withColumn("level", F.coalesce("level", F.lit(1 << 30))))
+    checked = cut_lineage(checked.select("conv_id", "turn", "call_id", "name", "seen", "copies", "c.*"))
+    known = checked.where(linked)
+
+    # The k-th result goes to the k-th call: of a turn if results have one, else of the conversation.
+    by_turn = "turn" in results.columns
+    answers = cut_lineage(results.select(*keys, F.coalesce("content", F.lit("")).alias("content"), seen,
+                                         (F.col("turn") if by_turn else F.lit(None)).cast("long").alias("result_turn")))
+    given = answers.where(linked)
+    place = F.coalesce(F.col("turn").cast("long"), F.lit(-1 << 63)) if by_turn else F.lit(0).cast("long")
+    numbered = known.withColumn("place", place)
+    if by_turn:
+        late = F.coalesce("result_turn", F.lit((1 << 63) - 1))
+        given = with_nearest_call(given.withColumn("at", moment(late, F.lit(2), F.lit(0).cast("long"))), numbered.withColumns(
+            {"at": moment(F.col("turn"), F.lit(1), F.col("seen")), "found": F.col("place")})).withColumnRenamed("found", "place")
+    else:
+        given = given.withColumn("place", place)
+    same = Window.partitionBy(*keys, "place")
+    numbered = numbered.withColumns({
+        "nth": F.row_number().over(same.orderBy("turn", "seen")),
+        "again": F.row_number().over(Window.partitionBy(*keys, "turn").orderBy("seen")) - 1})
+    given = given.withColumn("nth", F.row_number().over(same.orderBy("seen"))).drop("seen")
+    levels = dependency_levels(resolved_needs(known)).select(F.col("call_id").alias("seen"), "level")
+    problem = (F.when(F.col("copies").isNull(), "no call").when(F.col("problem").isNotNull(), F.col("problem"))
+               .when(F.col("level").isNull(), "needs cannot be met").when(F.col("content").isNull(), "no result"))
+    joined = (numbered.join(levels, "seen", "left").join(given, [*keys, "place", "nth"], "full")
+              .withColumn("problem", problem)
+              .unionByName(checked.where(~linked).withColumn("problem", F.lit("no identifier")), allowMissingColumns=True)
+              .unionByName(answers.where(~linked).drop("seen").withColumn("problem", F.lit("no identifier")), allowMissingColumns=True)
+              .withColumns({"level": F.coalesce("level", F.lit(1 << 30)), "again": F.coalesce("again", F.lit(0)),
+                            "turn": F.coalesce("turn", F.col("result_turn").cast(calls.schema["turn"].dataType))}))
 
     @F.pandas_udf("string")
     def write(role: pd.Series, text: pd.Series, call: pd.Series, name: pd.Series) -> pd.Series:
@@ -146,9 +211,10 @@ def format_conversations(messages: DataFrame, calls: DataFrame, results: DataFra
     none = F.lit(None).cast("string")
     plain = messages.select("conv_id", "turn", F.lit(-1).alias("level"), none.alias("call_id"), F.lit(0).alias("part"),
                             "role", "text", none.alias("name"), none.alias("problem"))
-    parts = [joined.select("conv_id", "turn", "level", "call_id", F.lit(k).alias("part"), F.lit(role).alias("role"),
-                           F.col(text).alias("text"), "name", "problem") for k, role, text in
-             ((0, "call", "arguments"), (1, "tool", "content"))]
-    every = plain.unionByName(parts[0]).unionByName(parts[1].where("text is not null"))
+    parts = [rows.select("conv_id", "turn", "level", "call_id", (2 * F.col("again") + k).alias("part"), F.lit(role).alias("role"),
+                         F.col(text).alias("text"), "name", "problem") for rows, k, role, text in
+             ((joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), 0, "call", "arguments"),
+              (joined.where("content is not null"), 1, "tool", "content"))]
+    every = plain.unionByName(parts[0]).unionByName(parts[1])
     return every.select("conv_id", "turn", "level", "call_id", "part",
                         write("role", "text", "call_id", "name").alias("message"), "problem")

@@ -181,3 +181,25 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     answers = {(r["conv_id"], r["call_id"]): json.loads(r["message"]) for r in rows if r["part"] == 1}
     assert answers[1, "b"] == {"role": "tool", "content": "result b", "tool_call_id": "b"} and answers[2, "a"]["content"] == ""
     assert [r["problem"] for r in rows if r["conv_id"] is None] == ["no identifier"]
+
+
+@pytest.mark.parametrize("with_turn", [True, False])
+def test_every_call_and_result_stays_when_identifiers_repeat(spark, with_turn):
+    # A made-up conversation that numbers its calls anew in each turn.
+    ref = '{"q":{"$result":"1"}}'
+    calls = [(1, 1, "1", "find", '{"q":"a"}'), (1, 3, "1", "find", ref), (1, 3, "2", "find", ref), (1, 5, "1", "find", "{broken")]
+    results = [(1, 1, "1", "z"), (1, 3, "1", "y"), (1, 3, "2", "x"), (1, 5, "1", "w"), (1, 5, "9", "v"), (1, 5, None, "u")]
+    given = spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string")
+    rows = tool_calls.format_conversations(
+        spark.createDataFrame([], "conv_id long, turn int, role string, text string"),
+        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string"),
+        given if with_turn else given.drop("turn"),
+        spark.createDataFrame([("find", "{}")], "name string, schema string")).collect()
+    asked = {(r["turn"], r["call_id"]): json.loads(r["message"])["tool_calls"][0]["function"]["arguments"] for r in rows if r["part"] == 0}
+    assert asked == {(t, c): a for _, t, c, _, a in calls}
+    told = {json.loads(r["message"])["content"]: (r["turn"], r["call_id"], r["problem"]) for r in rows if r["part"] == 1}
+    loose = 5 if with_turn else None
+    assert told == {"z": (1, "1", None), "y": (3, "1", None), "x": (3, "2", None), "w": (5, "1", "arguments are not JSON"),
+                    "v": (loose, "9", "no call"), "u": (loose, None, "no identifier")}
+    assert {(r["turn"], r["call_id"]): r["level"] for r in rows if r["part"] == 0} == {
+        (1, "1"): 0, (3, "1"): 1, (3, "2"): 2, (5, "1"): 0}
