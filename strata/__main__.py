@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from strata.plans import alarms, catalog, cdc, medallion, rentals, retail, rules, star
+from strata.plans import alarms, catalog, cdc, medallion, rental_layers, rentals, retail, rules, star
 
 # Jobs a user can run by name: each takes (spark, folder of source tables).
 JOBS = {
@@ -31,6 +31,7 @@ JOBS = {
     "latest_order_status": retail.latest_order_status,
     "open_orders_by_branch": retail.open_orders_by_branch,
     "order_status_funnel": retail.order_status_funnel,
+    "order_status_transitions": retail.order_status_transitions,
     "source_high_water_marks": retail.source_high_water_marks,
     "alarm_stream_ingest": alarms.alarm_stream_ingest,
     "alarm_quarantine": alarms.alarm_quarantine,
@@ -39,6 +40,7 @@ JOBS = {
     "alarm_counts_by_node_and_type": alarms.alarm_counts_by_node_and_type,
     "alarm_timeline_hourly": alarms.alarm_timeline_hourly,
     "alarm_timeline_by_node": alarms.alarm_timeline_by_node,
+    "alarm_retries_removed": alarms.alarm_retries_removed,
     "alarm_timeline_watermarked": alarms.alarm_timeline_watermarked,
     "alarm_late_arrivals": alarms.alarm_late_arrivals,
     "alarm_threshold_alerts": alarms.alarm_threshold_alerts,
@@ -56,6 +58,7 @@ JOBS = {
     "cdc_rejected_changes": cdc.cdc_rejected_changes,
     "cdc_replica_as_of": cdc.cdc_replica_as_of,
     "cdc_replica_history": cdc.cdc_replica_history,
+    "cdc_replica_reconcile": cdc.cdc_replica_reconcile,
     "cdc_replicate": cdc.cdc_replicate,
     "cdc_cascade_note_keys": cdc.cdc_cascade_note_keys,
     "star_schema_load": star.star_schema_load,
@@ -67,6 +70,10 @@ JOBS = {
     "star_fact_sales": rentals.star_fact_sales,
     "fact_sales_preview": rentals.fact_sales_preview,
     "film_revenue_top10": rentals.film_revenue_top10,
+    "film_store_stockouts": rentals.film_store_stockouts,
+    "star_load_audit": rentals.star_load_audit,
+    "customer_cohort_retention": rentals.customer_cohort_retention,
+    "rental_medallion_run": rental_layers.rental_medallion_run,
     "customer_balance": rentals.customer_balance,
     "customer_balance_at": catalog.customer_balance_at,
     "branch_hourly_orders": retail.branch_hourly_orders,

@@ -77,8 +77,12 @@ ALARM_TIME_FORMATS = ("yyyyMMdd HH:mm:ss", "yyyy-MM-dd HH:mm:ss")
 
 
 def parse_timestamp(text, formats=ALARM_TIME_FORMATS) -> Column:
-    """First format that parses the whole text, else NULL (never raises)."""
-    return F.coalesce(*[F.try_to_timestamp(_col(text), F.lit(fmt)) for fmt in formats])
+    """First format that parses the whole text, else NULL (never raises).
+
+    The text must be as long as the format, which rules out signed years of five digits and more.
+    """
+    return F.coalesce(*[F.when(F.length(_col(text)) == len(fmt), F.try_to_timestamp(_col(text), F.lit(fmt)))
+                        for fmt in formats])
 
 
 def int_flag(c) -> Column:

@@ -104,6 +104,17 @@ def node_activity(alarms: DataFrame) -> DataFrame:
                  F.max("event_time").alias("last_event"), (F.max(gap) / F.lit(1_000_000.0)).alias("longest_gap")))
 
 
+def with_previous_sending(alarms: DataFrame, *carried: str) -> DataFrame:
+    """Add ``previous``: when the same message text was last received before this row, with the
+    ``carried`` columns of that row; NULL for the first. Ties go by ``record_offset``.
+
+    A text sent over and over is spread over its hours by a two-level scan.
+    """
+    from strata.operators.keyed_scan import last_before
+    return last_before(alarms.withColumn("hour", hour_bucket("received_at")), "value", "hour", ["received_at", "record_offset"],
+                       F.struct("received_at", *carried), "previous").drop("hour")
+
+
 def repeat_bursts(alarms: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Incidents: runs of the same alarm text on one node in which each alarm follows
     the previous one within ``gap_seconds``. One row per incident with its first and

@@ -56,7 +56,8 @@ DUPLICATE_KEY, MISSING_KEY = "duplicate_key", "missing_key"
 @dataclass
 class ReplayResult:
     replica: DataFrame          # one row per live key, the key column first
-    rejected: DataFrame         # lsn_num, pos, kind, <key>, reason
+    rejected: DataFrame         # changes whose key belongs to another row: lsn_num, pos, kind, <key>, reason
+    keyless: DataFrame          # changes that would leave a row without a key, in the same columns
     moves: DataFrame            # key moves that took effect: lsn_num, pos, old_key, new_key
     removals: DataFrame         # deletes that removed a live row: lsn_num, pos, old_key
     events: DataFrame | None = None    # applied events: key, tenure, seq, _vals, root
@@ -225,13 +226,62 @@ def replay(decoded: DataFrame, columns: dict[str, str], key: str, initial: DataF
     dup_inserts = rows.where((t == "I") & F.col("before")).select("e1", "e2", F.lit(INSERT).alias("kind"),
                                                                    F.col("key").alias("_new"))
     rejected = _union([rejected_rows(dup_inserts, "_new", DUPLICATE_KEY),
-                       rejected_rows(clashes, "_new", DUPLICATE_KEY),
-                       rejected_rows(missing, "_new", MISSING_KEY)])
+                       rejected_rows(clashes, "_new", DUPLICATE_KEY)])
     removals = rows.where((t == "D") & F.col("before")).select(
         F.col("e1").alias("lsn_num"), F.col("e2").cast("int").alias("pos"), F.col("key").alias("old_key"))
     moved = taking.select(F.col("e1").alias("lsn_num"), F.col("e2").cast("int").alias("pos"),
                           F.col("_old").alias("old_key"), F.col("_new").alias("new_key"))
-    return ReplayResult(replica, rejected, moved, removals, events, tenures)
+    return ReplayResult(replica, rejected, rejected_rows(missing, "_new", MISSING_KEY), moved, removals, events, tenures)
+
+
+KNOWN = "known_"
+
+
+def without_obstacles(decoded: DataFrame, columns: dict[str, str], key: str) -> tuple[DataFrame, dict[str, str]]:
+    """Decoded changes rewritten so that a replay refuses none of them, and their columns.
+
+    The log was written by a source table in which every change succeeded. To follow it, a row
+    in the way of an insert or a key move is deleted first. An update whose row was never seen gets a row with
+    unknown values to work on, which changes nothing if the row exists. For every column ``c``
+    the result tells in ``known_c`` whether its value is known.
+    """
+    values = [c for c in columns if c != key]
+    old, new = F.col("old_" + key), F.when(F.col("has_" + key), F.col(key)).otherwise(F.col("old_" + key))
+
+    def change(turn: int, kind: str, at: Column, to: Column, carries: bool, when: Column) -> Column:
+        """One change in place of the given one; it ``carries`` the listed values or none. Inserts that do are whole rows."""
+        fields = [F.lit(turn).alias("turn"), F.lit(kind).alias("kind"), at.cast(columns[key]).alias("old_" + key),
+                  to.cast(columns[key]).alias(key), to.isNotNull().alias("has_" + key)]
+        for c in values:
+            listed = F.col("has_" + c) & F.lit(carries)
+            fields += [F.when(listed, F.col(c)).alias(c), listed.alias("has_" + c),
+                       (listed | F.lit(carries and kind == INSERT)).alias(KNOWN + c),
+                       (listed | F.lit(kind == INSERT)).alias(f"has_{KNOWN}{c}")]
+        return F.when(when, F.struct(*fields))
+
+    nothing, is_insert, is_update = F.lit(None), F.col("kind") == INSERT, (F.col("kind") == UPDATE) & new.isNotNull()
+    steps = F.array(
+        change(0, DELETE, F.col(key), nothing, False, is_insert),
+        change(1, INSERT, nothing, F.col(key), True, is_insert),
+        change(0, INSERT, nothing, old, False, is_update),
+        change(1, DELETE, new, nothing, False, is_update & (new != old)),
+        change(2, UPDATE, old, new, True, is_update),
+        change(0, DELETE, old, nothing, False, F.col("kind") == DELETE))
+    rows = decoded.select("lsn_num", (F.col("pos") * 3).alias("place"), F.inline(F.array_compact(steps)))
+    return (rows.withColumn("pos", F.col("place") + F.col("turn")).drop("place", "turn"),
+            columns | {KNOWN + c: "boolean" for c in values})
+
+
+def differences(replica: DataFrame, source: DataFrame, columns: dict[str, str], key: str) -> DataFrame:
+    """Keys whose rows in ``replica`` and ``source`` (with ``known_`` columns) are not the same, and the ``problem``:
+    ``missing`` from the replica, ``extra`` in it, or ``differs`` in a value that is known."""
+    r, s = replica.alias("r"), source.alias("s")
+    unlike = reduce(lambda a, b: a | b, [F.col(f"s.{KNOWN}{c}") & ~F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}"))
+                                         for c in columns if c != key])
+    problem = (F.when(F.col(f"r.{key}").isNull(), "missing").when(F.col(f"s.{key}").isNull(), "extra")
+               .when(unlike, "differs"))
+    return (r.join(s, F.col(f"r.{key}") == F.col(f"s.{key}"), "full_outer")
+            .select(F.coalesce(f"r.{key}", f"s.{key}").alias(key), problem.alias("problem")).where("problem is not null"))
 
 
 def versions(result: ReplayResult, columns: dict[str, str], key: str, bucket_bits: int = BUCKET_BITS) -> DataFrame:

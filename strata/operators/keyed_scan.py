@@ -55,6 +55,17 @@ def scan(df: DataFrame, key: str, bucket: str, order: list[str], specs: list[tup
     return df
 
 
+def running_sum(df: DataFrame, key: str, bucket: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this row and all earlier rows of the same key. ``order`` must
+    tell the rows of a key apart and never fall from one bucket to the next."""
+    inside = Window.partitionBy(key, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (df.groupBy(key, bucket).agg(F.sum(value).alias("_own"))
+               .select(key, bucket, F.coalesce(F.sum("_own").over(earlier), F.lit(0)).alias("_carried")))
+    return (df.withColumn(out, F.sum(value).over(inside)).join(carried, [key, bucket])
+            .withColumn(out, F.col(out) + F.col("_carried")).drop("_carried"))
+
+
 def last_before(df: DataFrame, key: str, bucket: str, order: list[str], value: Column, out: str,
                 inclusive: bool = False) -> DataFrame:
     """Add ``out``: ``value`` of the latest row of the same key, before this row (or up

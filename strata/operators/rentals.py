@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import (date_of, full_name, group_concat, int_flag,
                                       month_start, overdue_days, utc_time, whole_days_between)
+from strata.operators.keyed_scan import first_after, running_sum
 
 
 # ---------------------------------------------------------------- star schema
@@ -132,6 +133,101 @@ def available_copies(inventory: DataFrame, rental: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("_out").isNull(), 1).otherwise(0)).cast("bigint").alias("available")))
 
 
+def level_changes(steps: DataFrame, key: str, full) -> DataFrame:
+    """The moments at which ``key`` enters (``step`` 1) or leaves (-1) the state ``full``.
+
+    ``steps`` holds changes of a level (``key``, ``at``, ``step``), and ``full`` says of a level whether the
+    state holds. Changes at the same moment count as one, so a state that ends and starts again at once
+    goes on. Histories are cut into months, so one with a large share of all rows is spread.
+    """
+    net = (steps.groupBy(key, "at").agg(F.sum("step").alias("step")).where("step <> 0")
+           .withColumn("month", F.trunc("at", "month")))
+    level = running_sum(net, key, "month", "at", "step", "level")
+    now, before = full(F.col("level")), full(F.col("level") - F.col("step"))
+    return level.where(now != before).select(key, "at", F.when(now, 1).otherwise(-1).alias("step"))
+
+
+def stockouts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """The periods in which a store had all its copies of a film out: ``film_id, store_id, out_from, out_to``.
+
+    A copy is out from ``rental_date`` until ``return_date``, or for good without one; rentals of a copy may
+    overlap. ``out_to`` is the first moment a copy is back, NULL if that never happens. Rentals
+    that end when or before they start, and those of unknown copies, keep nothing out.
+    """
+    kept = rental.where(F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date")))
+    ends = F.array(F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("step")),
+                   F.struct(F.col("return_date").alias("at"), F.lit(-1).alias("step")))
+    steps = kept.select("inventory_id", F.inline(ends)).where(F.col("at").isNotNull())
+    copies = inventory.select("inventory_id", F.struct("film_id", "store_id").alias("shelf"))
+    moves = level_changes(steps, "inventory_id", lambda rentals: rentals > 0).join(copies, "inventory_id")
+    # The level is the number of copies in, so the state of an empty shelf is the same for all.
+    start = F.lit("0001-01-01").cast("timestamp")
+    owned = copies.groupBy("shelf").agg(F.count(F.lit(1)).alias("step")).select("shelf", start.alias("at"), "step")
+    levels = owned.unionByName(moves.select("shelf", "at", (-F.col("step")).cast("bigint").alias("step")))
+    empty = level_changes(levels, "shelf", lambda copies_in: copies_in == 0).where(F.col("at") > start)
+    months = empty.withColumn("month", F.trunc("at", "month"))
+    return (first_after(months, "shelf", "month", ["at"], F.col("at"), "out_to").where("step = 1")
+            .select("shelf.film_id", "shelf.store_id", F.col("at").alias("out_from"), "out_to"))
+
+
+# ---------------------------------------------------------------- payments over time
+
+def payment_month(name: str = "payment_date") -> Column:
+    """First day of the UTC calendar month of a payment."""
+    return month_start(name).alias("month")
+
+
+def with_customer_country(payment: DataFrame, renter: DataFrame, address: DataFrame, city: DataFrame) -> DataFrame:
+    """``payment`` with the ``country`` of its customer; NULL when customer, address or city is not on file."""
+    homes = (renter.select("customer_id", "address_id").join(address.select("address_id", "city_id"), "address_id")
+             .join(city.select("city_id", "country"), "city_id").select("customer_id", "country"))
+    return payment.join(homes, "customer_id", "left")
+
+
+def country_revenue(payment: DataFrame) -> DataFrame:
+    """Payments, paying customers and revenue per ``country`` and month. Added up per customer first, so no set of customers is held."""
+    each = payment.groupBy("country", payment_month(), "customer_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+    return each.groupBy("country", "month").agg(
+        F.sum("payments").alias("payments"), F.count(F.lit(1)).alias("customers"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
+def cohort_retention(payment: DataFrame) -> DataFrame:
+    """How many customers of each cohort pay again, and how much: ``cohort, months_since, cohort_size, customers, revenue``.
+
+    A cohort is all customers whose first payment falls in the same month. Payments are added up per customer and month before
+    anything else, so a customer with very many of them is no burden.
+    """
+    monthly = payment.groupBy("customer_id", payment_month()).agg(F.sum("amount").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    found = monthly.withColumn("cohort", first).groupBy("cohort", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    # All customers of a cohort pay in its first month. The window sees one row per cohort and month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return found.select("cohort", "months_since", size.alias("cohort_size"), "customers", "revenue")
+
+
+def sales_audit(payment: DataFrame, renter: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """What became of every payment in the sales fact: ``month, outcome, payments, amount``.
+
+    Outcomes are ``no_customer``, ``no_rental`` and ``no_copy`` for payments that point to no row, ``replaced`` for those with a
+    later usable payment of the same id, and ``loaded``.
+    """
+    known = lambda table, key, flag: table.select(key).distinct().withColumn(flag, F.lit(True))
+    linked = (payment.select("payment_id", "customer_id", "rental_id", "amount", "payment_date")
+              .join(known(renter, "customer_id", "customer"), "customer_id", "left")
+              .join(rental.select("rental_id", "inventory_id", F.lit(True).alias("rented")), "rental_id", "left")
+              .join(known(inventory, "inventory_id", "copy"), "inventory_id", "left"))
+    lost = (F.when(F.col("customer").isNull(), "no_customer").when(F.col("rented").isNull(), "no_rental")
+            .when(F.col("copy").isNull(), "no_copy"))
+    newest = F.max(F.when(F.col("lost").isNull(), F.col("payment_date"))).over(Window.partitionBy("payment_id"))
+    outcome = F.coalesce("lost", F.when(F.col("payment_date") < F.col("newest"), "replaced").otherwise("loaded"))
+    return (linked.withColumn("lost", lost).withColumn("newest", newest).groupBy(payment_month(), outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("amount")))
+
+
 # ---------------------------------------------------------------- categories and revenue
 
 def film_categories(film_category: DataFrame, category: DataFrame) -> DataFrame:

@@ -48,6 +48,22 @@ def silver_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
     return with_partition_date(joined, "updatedat").select(*SILVER_COLUMNS)
 
 
+# ---------------------------------------------------------------- steps between statuses
+
+def status_steps(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """How often and how fast orders pass from one status to the next, per branch.
+
+    Each history row of an order leads to the one after it by time, then id, whatever the two statuses are.
+    ``avg_hours`` is the mean time between them, in whole seconds.
+    """
+    after = Window.partitionBy("orderid").orderBy("updatedat", "historyid")
+    steps = history.select("orderid", F.col("status").alias("from_status"), F.lead("status").over(after).alias("to_status"),
+                           (F.lead(epoch_seconds("updatedat")).over(after) - epoch_seconds("updatedat")).alias("seconds"))
+    return (steps.where(F.col("seconds").isNotNull()).join(orders.select("orderid", "branch"), "orderid")
+            .groupBy("branch", "from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("steps"), (F.avg("seconds") / 3600).alias("avg_hours")))
+
+
 # ---------------------------------------------------------------- deliveries
 
 DELIVERY_COLUMNS = ("orderid", "historyid", "branch", "start", "end", "deliverytime")

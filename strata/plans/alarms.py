@@ -13,8 +13,10 @@ from strata.functions.alarms import alarm_message, decoded_alarms, quarantined_a
 from strata.operators import alarms as ops
 from strata.sources.tables import Tables
 from strata.sources.topics import consume, publish
+from strata.sources.versioned import VersionedStore
 from strata.sources.workspace import fresh_workspace
 from strata.streaming.alarms import ALARM_TABLE_COLUMNS, hourly_counts, hourly_counts_watermarked, ingest_alarms
+from strata.streaming.retries import alarms_once, keep_alarms_once
 from strata.streaming.sources import table_stream
 
 ALARM_ID_AFTER = 1_000_000
@@ -121,6 +123,14 @@ def alarm_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/alarms").select(*ALARM_TABLE_COLUMNS)
 
 
+def alarm_retries_removed(spark: SparkSession, base: str) -> DataFrame:
+    """The alarm feed read as a stream, without the copies that producers sent again within a minute."""
+    root = fresh_workspace(spark, "alarm-once")
+    store = VersionedStore(spark, f"{root}/store")
+    keep_alarms_once(table_stream(spark, base, "alarm_feed"), store, f"{root}/checkpoint").awaitTermination()
+    return alarms_once(store)
+
+
 def alarm_timeline_watermarked(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
     """Hourly counts from a bounded-state stream: alarms arriving later than the
     watermark allows are dropped; hours still open show their present count."""
@@ -173,6 +183,13 @@ ALARM_QUARANTINE_SQL = f"""
 SELECT record_offset, value, reason FROM ({ALARM_REASON_SQL}) d WHERE reason IS NOT NULL
 """
 
+ALARM_RETRIES_REMOVED_SQL = f"""
+SELECT record_offset, event_time, node, alarm
+FROM (SELECT *, lag(received_at) OVER (PARTITION BY value ORDER BY received_at, record_offset) AS sent_before
+      FROM ({ALARM_REASON_SQL}) d WHERE reason IS NULL) a
+WHERE sent_before IS NULL OR received_at > sent_before + INTERVAL 60 SECOND
+"""
+
 ALARM_COUNTS_BY_NODE_SQL = f"SELECT node, count(*) AS alarms FROM ({DECODED_ALARMS_SQL}) a GROUP BY node"
 
 ALARM_COUNTS_BY_TYPE_SQL = f"SELECT alarm, count(*) AS alarms FROM ({DECODED_ALARMS_SQL}) a GROUP BY alarm"

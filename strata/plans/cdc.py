@@ -80,6 +80,15 @@ def cdc_rejected_changes(spark: SparkSession, base: str) -> DataFrame:
     return replay_requests(spark, _changes(spark, base)).rejected
 
 
+def cdc_replica_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Requests in which the replica departs from the source table behind the log, to be repaired."""
+    shared_root(spark)
+    decoded = cut_lineage(decoded_requests(_changes(spark, base)), persist=True)
+    replica = ops.replay(decoded, REQUESTS_COLUMNS, REQUESTS_KEY).replica
+    forced, columns = ops.without_obstacles(decoded, REQUESTS_COLUMNS, REQUESTS_KEY)
+    return ops.differences(replica, ops.replay(forced, columns, REQUESTS_KEY).replica, REQUESTS_COLUMNS, REQUESTS_KEY)
+
+
 def cdc_replica_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every request row with the log positions it was current between."""
     result = replay_requests(spark, _changes(spark, base))

@@ -52,6 +52,23 @@ def film_revenue_top10(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_films_by_revenue(fact_sales_of(t), t.film, 10)
 
 
+def star_load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What became of every payment when the sales fact was loaded, per month."""
+    t = Tables(spark, base)
+    return ops.sales_audit(t.payment, t.renter, t.rental, t.inventory)
+
+
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who pay again, and revenue, by months since their first payment."""
+    return ops.cohort_retention(Tables(spark, base).payment)
+
+
+def film_store_stockouts(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which a store had every copy of a film out."""
+    t = Tables(spark, base)
+    return ops.stockouts(t.inventory, t.rental)
+
+
 def film_list(spark: SparkSession, base: str) -> DataFrame:
     """Films by category with price, length, rating and cast."""
     t = Tables(spark, base)
@@ -253,6 +270,52 @@ FROM inventory i LEFT JOIN ({OPEN_ITEMS_SQL}) o ON o.inventory_id = i.inventory_
 GROUP BY i.film_id, i.store_id
 """
 
+STAR_LOAD_AUDIT_SQL = """
+WITH linked AS (
+  SELECT p.*, CASE WHEN p.customer_id NOT IN (SELECT customer_id FROM renter) THEN 'no_customer'
+                   WHEN r.rental_id IS NULL THEN 'no_rental'
+                   WHEN r.inventory_id NOT IN (SELECT inventory_id FROM inventory) THEN 'no_copy' END AS lost
+  FROM payment p LEFT JOIN rental r ON r.rental_id = p.rental_id)
+SELECT CAST(date_trunc('month', timezone('UTC', payment_date)) AS DATE) AS month,
+       coalesce(lost, CASE WHEN EXISTS (SELECT 1 FROM linked o WHERE o.payment_id = l.payment_id AND o.lost IS NULL
+                                        AND o.payment_date > l.payment_date) THEN 'replaced' ELSE 'loaded' END) AS outcome,
+       count(*) AS payments, CAST(sum(amount) AS DECIMAL(38,2)) AS amount
+FROM linked l GROUP BY 1, 2
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH p AS (
+  SELECT customer_id, amount, CAST(date_trunc('month', timezone('UTC', payment_date)) AS DATE) AS month FROM payment),
+c AS (SELECT customer_id, min(month) AS cohort FROM p GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, p.month) AS INTEGER) AS months_since, any_value(s.cohort_size) AS cohort_size,
+       count(DISTINCT p.customer_id) AS customers, CAST(sum(p.amount) AS DECIMAL(38,2)) AS revenue
+FROM p JOIN c USING (customer_id) JOIN s USING (cohort) GROUP BY 1, 2
+"""
+
+FILM_STORE_STOCKOUTS_SQL = """
+WITH spans AS (
+  SELECT inventory_id, rental_date AS a, coalesce(return_date, TIMESTAMPTZ '9999-01-01 00:00:00+00') AS b
+  FROM rental WHERE return_date IS NULL OR return_date > rental_date),
+marked AS (
+  SELECT *, max(b) OVER (PARTITION BY inventory_id ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM spans),
+numbered AS (
+  SELECT *, sum(CASE WHEN reach >= a THEN 0 ELSE 1 END) OVER (PARTITION BY inventory_id ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked),
+away AS (SELECT inventory_id, min(a) AS a, max(b) AS b FROM numbered GROUP BY inventory_id, run),
+steps AS (
+  SELECT film_id, store_id, a AS t, 1 AS step FROM away JOIN inventory USING (inventory_id)
+  UNION ALL SELECT film_id, store_id, b, -1 FROM away JOIN inventory USING (inventory_id)),
+levels AS (
+  SELECT film_id, store_id, t, sum(sum(step)) OVER (PARTITION BY film_id, store_id ORDER BY t) AS away,
+         lead(t) OVER (PARTITION BY film_id, store_id ORDER BY t) AS next
+  FROM steps GROUP BY film_id, store_id, t HAVING sum(step) <> 0)
+SELECT l.film_id, l.store_id, l.t AS out_from, CASE WHEN next < TIMESTAMPTZ '9999-01-01 00:00:00+00' THEN next END AS out_to
+FROM levels l JOIN (SELECT film_id, store_id, count(*) AS copies FROM inventory GROUP BY film_id, store_id) c
+  ON c.film_id = l.film_id AND c.store_id = l.store_id AND c.copies = l.away
+"""
+
 FILM_CATEGORIES_CONCAT_SQL = """
 SELECT fc.film_id, string_agg(c.name, ', ' ORDER BY c.name) AS categories
 FROM film_category fc JOIN category c ON c.category_id = fc.category_id

@@ -64,6 +64,12 @@ def delivery_sla_breaches(spark: SparkSession, base: str, max_hours: float = SLA
     return ops.sla_breaches(ops.delivery_pairs(orders, history), max_hours)
 
 
+def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Steps from one order status to the next per branch, with their mean hours."""
+    t = Tables(spark, base)
+    return ops.status_steps(t.retail_orders, t.order_history)
+
+
 def latest_order_status(spark: SparkSession, base: str) -> DataFrame:
     """Each order's latest history row."""
     _, history = _tables(spark, base)
@@ -207,6 +213,16 @@ FROM retail_orders o JOIN order_history h ON h.orderid = o.orderid
 WHERE h.status <> 'INTRANSIT'
 """
 
+ORDER_STATUS_TRANSITIONS_SQL = """
+SELECT branch, from_status, to_status, count(*) AS steps, avg(seconds) / 3600 AS avg_hours
+FROM (SELECT orderid, status AS from_status, lead(status) OVER w AS to_status,
+             epoch(date_trunc('second', lead(updatedat) OVER w)) - epoch(date_trunc('second', updatedat)) AS seconds
+      FROM order_history WINDOW w AS (PARTITION BY orderid ORDER BY updatedat, historyid)) s
+JOIN retail_orders USING (orderid)
+WHERE to_status IS NOT NULL
+GROUP BY branch, from_status, to_status
+"""
+
 BRONZE_ORDERS_SQL = """
 SELECT orderid, ordertime, branch, CAST(ordertime AS DATE) AS "update" FROM retail_orders
 """

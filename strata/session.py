@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An object that repeats a field name is valid JSON; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

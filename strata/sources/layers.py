@@ -24,10 +24,10 @@ def rebalanced(df: DataFrame, partition_col: str, *tie_break: str) -> DataFrame:
     return df.repartitionByRange(parts, partition_col, *tie_break)
 
 
-def bronze_append(spark: SparkSession, batch: DataFrame, key: str, path: str,
+def bronze_append(spark: SparkSession, batch: DataFrame, key: str | list[str], path: str,
                   partition_col: str = PARTITION_COL) -> None:
     """Append ``batch`` to the bronze table at ``path``, partitioned by ``partition_col``,
-    leaving out rows whose ``key`` is already there.
+    leaving out rows whose ``key`` (one column or several) is already there.
 
     A row's partition follows from its own time, so only the partitions the batch
     touches are searched: the semi-join on the partition column lets dynamic
@@ -35,12 +35,13 @@ def bronze_append(spark: SparkSession, batch: DataFrame, key: str, path: str,
     (between the append and the bookmark write) add nothing twice.
     """
     existing = read_parquet_if_exists(spark, path)
+    keys = [key] if isinstance(key, str) else key
     rows = batch
     if existing is not None:
         touched = batch.select(partition_col).distinct()
-        known = existing.select(key, partition_col).join(touched, partition_col, "left_semi").select(key)
-        rows = batch.join(known, key, "left_anti")
-    rebalanced(rows, partition_col, key).write.mode("append").partitionBy(partition_col).parquet(path)
+        known = existing.select(*keys, partition_col).join(touched, partition_col, "left_semi").select(*keys)
+        rows = batch.join(known, keys, "left_anti")
+    rebalanced(rows, partition_col, *keys).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def layer_scan(spark: SparkSession, path: str, view_name: str | None = None,
@@ -76,7 +77,7 @@ def gold_csv_write(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def gold_csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def gold_csv_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All CSV parts of a report folder as one typed table; an absent folder is empty."""
     try:
         return (spark.read.schema(schema).option("header", True).option("pathGlobFilter", "*.csv")

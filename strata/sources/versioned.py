@@ -126,10 +126,12 @@ class VersionedStore:
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
         return True
 
-    def append(self, table: str, rows: DataFrame, batch_id: str) -> None:
+    def append(self, table: str, rows: DataFrame, batch_id: str, partition_by: str | None = None) -> None:
         """Add rows to a table that only grows. They count once ``batch_id`` is committed, so
-        the rows of an attempt that failed before its commit are never read."""
-        rows.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(f"{self.root}/{table}")
+        the rows of an attempt that failed before its commit are never read. Later reads with a
+        filter on ``partition_by`` open only the matching folders."""
+        writer = rows.withColumn("_batch", F.lit(batch_id)).write.mode("append")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{self.root}/{table}")
 
     def appended(self, table: str, schema: StructType, since: int = 0) -> DataFrame:
         """The rows appended under commits from number ``since`` on."""

@@ -65,7 +65,7 @@ def apply_change_batch(spark: SparkSession, store: VersionedStore, batch: DataFr
     result = ops.replay(decoded, columns, key, named)
     attempt, latest = uuid.uuid4().hex, store.latest()
     store.append("log", new, attempt)
-    store.append("rejected", result.rejected, attempt)
+    store.append("rejected", result.rejected.unionByName(result.keyless), attempt)
     after = result.replica.unionByName(others).withColumn("bucket", key_bucket(key, buckets))
     # Range partitioning leaves each bucket in one file or a few.
     after = after.repartitionByRange("bucket", key).sortWithinPartitions("bucket", key)

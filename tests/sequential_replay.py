@@ -47,8 +47,8 @@ def sequential_replay(log_rows, initial=None, as_of=None):
                 row = dict(zip(ch.get("columnnames") or [], ch.get("columnvalues") or []))
                 key = row.get("requestid")
                 if key is None:
-                    rejected.append((num, pos, kind, None, "missing_key"))
-                elif key in rep:
+                    continue
+                if key in rep:
                     rejected.append((num, pos, kind, key, "duplicate_key"))
                 else:
                     rep[key] = {c: _typed(c, row.get(c)) for c in COLUMNS}
@@ -62,7 +62,6 @@ def sequential_replay(log_rows, initial=None, as_of=None):
                 continue
             new = vals.get("requestid", old)
             if new is None:
-                rejected.append((num, pos, kind, None, "missing_key"))
                 continue
             if new != old and new in rep:
                 rejected.append((num, pos, kind, new, "duplicate_key"))

@@ -53,6 +53,8 @@ def test_decoder_cases(spark):
         *[(13 + k, '{"timestamp": "20240102 03:04:05", "node": "n", "alarm": "x"}' + end)
           for k, end in enumerate((" x", "}", "]", ",", "{}", ', {"a": 1}', ' "y"', ', "b": 2'))],
         (21, ' {"timestamp": "20240102 03:04:05", "node": "n", "alarm": "x"}\n'),
+        (22, '{"node": "first", "timestamp": "20240102 03:04:05", "node": "last", "alarm": "x"}'),
+        (23, '{"timestamp": "+12025-01-01 00:00:00", "node": "n", "alarm": "x"}'),
     ]
     df = spark.createDataFrame(rows, "record_offset long, value string")
     got = {r.record_offset: (r.reason, r.node, r.event_time) for r in decode_alarms(df).collect()}
@@ -61,6 +63,7 @@ def test_decoder_cases(spark):
         "bad_timestamp", "bad_timestamp", "bad_timestamp", "missing_field", "missing_field",
         "bad_json", "bad_json", "null_value", "bad_json", "bad_timestamp"]
     assert [got[i][0] for i in range(13, 22)] == ["bad_json"] * 8 + [None]
+    assert got[22][:2] == (None, "last") and got[23][0] == "bad_timestamp"
 
 
 def test_published_messages_round_trip(spark, sf001):

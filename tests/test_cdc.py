@@ -126,6 +126,14 @@ def test_duplicate_insert_keeps_existing_row(spark):
     assert replica == {1: ("a", False)} and len(rejected) == 1
 
 
+def test_changes_without_a_key_are_kept_apart(spark):
+    log = spark.createDataFrame([("0/1", 1, _tx(_ins(None), _ins(1), _upd(1, requestid=None)))],
+                                "lsn string, xid long, data string")
+    result = plans.replay_requests(spark, unnest_changes(log))
+    assert result.rejected.count() == 0
+    assert [(r.pos, r.reason) for r in result.keyless.orderBy("pos").collect()] == [(0, "missing_key"), (2, "missing_key")]
+
+
 def test_missing_rows_are_no_ops(spark):
     replica, rejected = _run(spark, [_tx(_upd(5, details="x")), _tx(_del(5))])
     assert replica == {} and rejected == []
