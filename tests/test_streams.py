@@ -128,34 +128,33 @@ def test_change_feed_peek_and_consume(spark, sf001):
     assert change_feed(spark, sf001, consume=True).isStreaming
 
 
-def test_small_batch_rewrites_only_its_buckets(spark):
+def test_a_batch_writes_only_what_changed(spark):
     import json
     from strata.streaming.cdc import apply_change_batch
 
-    def tx(*changes):
-        return json.dumps({"change": list(changes)})
-
-    def ins(k):
-        return {"kind": "insert", "table": "itrequests", "columnnames": ["requestid", "details"],
-                "columnvalues": [k, f"request {k}"]}
-
-    root = tempfile.mkdtemp(prefix="strata-buckets-")
-    store = VersionedStore(spark, f"{root}/store")
-    # A made-up log: many inserts first, then one update of a single key.
-    first = spark.createDataFrame([("0/1", 1, tx(*[ins(k) for k in range(200)]))], "lsn string, xid long, data string")
-    apply_change_batch(spark, store, first, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
-                       cdc_plans.REQUESTS_KEY)
-    before = dict(store.latest().versions)
-    upd = {"kind": "update", "table": "itrequests", "columnnames": ["fulfilled"], "columnvalues": [True],
-           "oldkeys": {"keynames": ["requestid"], "keyvalues": [7]}}
-    second = spark.createDataFrame([("0/2", 2, tx(upd))], "lsn string, xid long, data string")
-    apply_change_batch(spark, store, second, cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS,
-                       cdc_plans.REQUESTS_KEY)
-    after = dict(store.latest().versions)
-    changed = [k for k in before if k.startswith("replica#") and before[k] != after.get(k)]
-    assert len(changed) == 1
-    rows = {r.requestid: r.fulfilled for r in current_replica(store, cdc_plans.REPLICA_SCHEMA).collect()}
-    assert len(rows) == 200 and rows[7] is True and rows[8] is None
+    def change(kind, key, **cols):
+        return {"kind": kind, "table": "itrequests", "columnnames": list(cols), "columnvalues": list(cols.values()),
+                "oldkeys": {"keynames": ["requestid"], "keyvalues": [key]}}
+
+    store = VersionedStore(spark, f"{tempfile.mkdtemp(prefix='strata-changes-')}/store")
+    # A made-up log: many inserts first, then some changes of few keys, one of them without effect.
+    batches = [[change("insert", None, requestid=k, details=f"request {k}") for k in range(200)],
+               [change("update", 7, fulfilled=True), change("update", 9, details="request 9"), change("delete", 8), change("delete", 900)],
+               [change("update", 7, requestid=300), change("insert", None, requestid=8, details="again")],
+               [change("delete", 300)]]
+    log, written, rows = [], [], spark.read.schema("requestid long, alive boolean, version long")
+    for i, changes in enumerate(batches):
+        log.append((f"0/{i + 1}", i + 1, json.dumps({"change": changes})))
+        apply_change_batch(spark, store, spark.createDataFrame(log[-1:], "lsn string, xid long, data string"),
+                           cdc_plans.decoded_requests, cdc_plans.REQUESTS_COLUMNS, cdc_plans.REQUESTS_KEY,
+                           merge_rows=202 if i < 3 else 0)
+        written.append(rows.parquet(f"{store.root}/changes").count())
+        expected = sequential_replay([(r[0], r[2]) for r in log])[0]
+        got = current_replica(store, cdc_plans.REPLICA_SCHEMA).select(*COLUMNS).collect()
+        assert sorted(map(tuple, got), key=str) == sorted((tuple(v[c] for c in COLUMNS) for v in expected.values()), key=str)
+        # The third batch fills the allowance, so the changes are merged then.
+        assert ("replica" in store.latest().versions) == (i >= 2)
+    assert written == [200, 202, 205, 206]
 
 
 def test_late_and_repeated_transactions_are_all_applied(spark, odd):
