@@ -31,6 +31,7 @@ JOBS = {
     "latest_order_status": retail.latest_order_status,
     "open_orders_by_branch": retail.open_orders_by_branch,
     "order_status_funnel": retail.order_status_funnel,
+    "open_order_arrivals": retail.open_order_arrivals,
     "order_status_transitions": retail.order_status_transitions,
     "source_high_water_marks": retail.source_high_water_marks,
     "alarm_stream_ingest": alarms.alarm_stream_ingest,
@@ -58,6 +59,7 @@ JOBS = {
     "cdc_rejected_changes": cdc.cdc_rejected_changes,
     "cdc_replica_as_of": cdc.cdc_replica_as_of,
     "cdc_replica_history": cdc.cdc_replica_history,
+    "cdc_net_changes": cdc.cdc_net_changes,
     "cdc_replica_reconcile": cdc.cdc_replica_reconcile,
     "cdc_replicate": cdc.cdc_replicate,
     "cdc_cascade_note_keys": cdc.cdc_cascade_note_keys,
@@ -70,6 +72,8 @@ JOBS = {
     "star_fact_sales": rentals.star_fact_sales,
     "fact_sales_preview": rentals.fact_sales_preview,
     "film_revenue_top10": rentals.film_revenue_top10,
+    "customer_debt_ageing": rentals.customer_debt_ageing,
+    "overdue_call_list": rentals.overdue_call_list,
     "film_store_stockouts": rentals.film_store_stockouts,
     "star_load_audit": rentals.star_load_audit,
     "customer_cohort_retention": rentals.customer_cohort_retention,

@@ -284,6 +284,17 @@ def differences(replica: DataFrame, source: DataFrame, columns: dict[str, str],
             .select(F.coalesce(f"r.{key}", f"s.{key}").alias(key), problem.alias("problem")).where("problem is not null"))
 
 
+def net_changes(old: DataFrame, new: DataFrame, columns: dict[str, str], key: str) -> DataFrame:
+    """What turns replica ``old`` into ``new``: one ``insert``, ``update`` or ``delete`` for each key that is not the same,
+    with the values in ``new``."""
+    values = [c for c in columns if c != key]
+    before = old.select(key, F.struct(*values).alias("before"))
+    after = new.select(key, F.struct(*values).alias("after"))
+    action = F.when(F.col("before").isNull(), INSERT).when(F.col("after").isNull(), DELETE).otherwise(UPDATE)
+    return (before.join(after, key, "full_outer").where(~F.col("before").eqNullSafe(F.col("after")))
+            .select(key, action.alias("action"), *[F.col("after")[c].alias(c) for c in values]))
+
+
 def versions(result: ReplayResult, columns: dict[str, str], key: str, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Every version of every replica row: the row as it stood after each change that
     touched it, with the log positions from which and until which it was current.

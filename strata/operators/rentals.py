@@ -316,6 +316,53 @@ def customer_balance(renter, rental, inventory, film, payment, as_of) -> DataFra
             .select("customer_id", total.cast("decimal(38,2)").alias("balance")))
 
 
+def debt_ageing(renter, rental, inventory, film, payment, as_of) -> DataFrame:
+    """How long customers have owed what they owe at ``as_of``: ``owed`` and its parts by age in days.
+
+    Rentals are charged as in ``customer_balance``. All payments together settle the oldest charges first. Refunds
+    count as charges on their day, charges below zero as payments. Customers who owe nothing have no row.
+
+    Payments settle whole age groups before younger ones, so one sum per customer and age group is enough.
+    """
+    as_of = utc_time(as_of)
+    fee = overdue_days("rental_date", "return_date", "rental_duration")
+    charges = (rental.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+               .join(film.select("film_id", "rental_rate", "rental_duration"), "film_id")
+               .select("customer_id", F.col("rental_date").alias("at"), (F.col("rental_rate") + fee).cast("decimal(20,2)").alias("amount")))
+    entries = charges.unionByName(payment.select("customer_id", F.col("payment_date").alias("at"),
+                                                 (-F.col("amount")).cast("decimal(20,2)").alias("amount"))).where(F.col("at") <= as_of)
+    days, amount = whole_days_between("at", as_of), F.col("amount")
+    ages = {"days_over_90": days > 90, "days_61_90": days.between(61, 90), "days_31_60": days.between(31, 60), "days_0_30": days <= 30}
+    total = lambda kept: F.sum(F.when(kept, F.abs(amount)).otherwise(0))
+    sums = entries.groupBy("customer_id").agg(total(amount < 0).alias("paid"), *[
+        total((amount > 0) & age).alias(name) for name, age in ages.items()])
+    older, left = F.lit(0), {}
+    for name in ages:
+        # What is left of a group: all of it, less what payments have over after older groups.
+        left[name] = F.greatest(F.col(name) - F.greatest(F.col("paid") - older, F.lit(0)), F.lit(0)).cast("decimal(38,2)")
+        older = older + F.col(name)
+    owed = F.greatest(older - F.col("paid"), F.lit(0)).cast("decimal(38,2)")
+    return (sums.join(renter.select("customer_id"), "customer_id", "left_semi").where(owed > 0)
+            .select("customer_id", owed.alias("owed"), *[left[name].alias(name) for name in reversed(ages)]))
+
+
+def overdue_calls(rental, inventory, film, renter, address, now) -> DataFrame:
+    """Copies that should be back by ``now``, with the store that misses them and whom to call.
+
+    Customers or addresses that are not on file leave their columns NULL.
+    """
+    now = utc_time(now)
+    overdue = (whole_days_between("rental_date", now) - F.col("rental_duration")).cast("bigint").alias("days_overdue")
+    late = (open_rentals(rental).where(F.col("rental_date") < now).select("rental_id", "inventory_id", "customer_id", "rental_date")
+            .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+            .join(film.select("film_id", "title", "rental_duration"), "film_id")
+            .select("rental_id", "store_id", "customer_id", "title", overdue).where("days_overdue > 0"))
+    people = (renter.select("customer_id", full_name("first_name", "last_name").alias("customer"), "address_id")
+              .join(address.select("address_id", "phone"), "address_id", "left"))
+    return late.join(people, "customer_id", "left").select(
+        "rental_id", "store_id", "customer_id", "customer", "phone", "title", "days_overdue")
+
+
 def rewards_report(payment: DataFrame, renter: DataFrame, min_purchases: int, min_amount, today) -> DataFrame:
     """Renters whose payments in the calendar month three months before ``today``
     exceed both limits (strictly). Limits of zero or less are refused."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import date_of, epoch_seconds
+from strata.operators.keyed_scan import first_after, running_sum
 
 NEW, INTRANSIT, DELIVERED = "NEW", "INTRANSIT", "DELIVERED"
 
@@ -48,6 +49,38 @@ def silver_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
     return with_partition_date(joined, "updatedat").select(*SILVER_COLUMNS)
 
 
+# ---------------------------------------------------------------- expected arrivals
+
+def expected_arrivals(orders: DataFrame, history: DataFrame, as_of: str) -> DataFrame:
+    """When each order still open at ``as_of`` should arrive: ``orderid, branch, status, peers, expected_at``.
+
+    ``peers`` counts the delivered orders of the branch that took longer than this one has waited so far, and the median
+    of their durations gives ``expected_at``. An order without peers waits longer than any delivered one did.
+
+    Waiting times take their place among the sorted durations of the branch, whose running count then gives both the
+    peers and the median. The sorted rows are cut into ranges, so a branch with most of the orders is spread.
+    """
+    now, micros = F.lit(as_of).cast("timestamp_ntz"), lambda c: F.unix_micros(c.cast("timestamp"))
+    orders, history = orders.where(F.col("ordertime") <= now), history.where(F.col("updatedat") <= now)
+    arrived = status_slice(history, DELIVERED).groupBy("orderid").agg(F.min("updatedat").alias("arrived"))
+    took = (orders.join(arrived, "orderid").groupBy("branch", (micros(F.col("arrived")) - micros(F.col("ordertime"))).alias("took"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    waiting = (orders.join(latest_status(history).where(F.col("status").isin(NEW, INTRANSIT)).select("orderid", "status"), "orderid")
+               .withColumn("took", micros(now) - micros(F.col("ordertime"))))
+    rows = took.unionByName(waiting.withColumn("n", F.lit(0).cast("bigint")), allowMissingColumns=True)
+    rows = rows.withColumns({"place": F.struct("took", F.col("orderid").isNotNull().alias("waits"), "orderid"),
+                             "day": F.floor(F.col("took") / 86_400_000_000)})
+    ranked = running_sum(rows, "branch", "day", "place", "n", "up_to").join(
+        took.groupBy("branch").agg(F.sum("n").alias("all")), "branch", "left")
+    peers, is_open = F.coalesce("all", F.lit(0)) - F.col("up_to"), F.col("orderid").isNotNull()
+    # The median stands half the peers, rounded up, behind all shorter durations.
+    ranked = ranked.withColumns({"peers": peers, "count": F.when(is_open, F.col("up_to") + F.floor((peers + 1) / 2)).otherwise(F.col("up_to"))})
+    ranked = ranked.withColumns({"range": F.shiftright("count", 16), "turn": F.when(is_open, 0).otherwise(1)})
+    found = first_after(ranked, "branch", "range", ["count", "turn", "orderid"], F.when(~is_open, F.col("took")), "median").where(is_open)
+    at = F.timestamp_micros(micros(F.col("ordertime")) + F.col("median")).cast("timestamp_ntz")
+    return found.select("orderid", "branch", "status", "peers", F.when(F.col("peers") > 0, at).alias("expected_at"))
+
+
 # ---------------------------------------------------------------- steps between statuses
 
 def status_steps(orders: DataFrame, history: DataFrame) -> DataFrame:

@@ -80,6 +80,20 @@ def cdc_rejected_changes(spark: SparkSession, base: str) -> DataFrame:
     return replay_requests(spark, _changes(spark, base)).rejected
 
 
+# Where the consumer of the net changes last synchronised, by default.
+SINCE_DEFAULT = "0/1040000"
+
+
+def cdc_net_changes(spark: SparkSession, base: str, since: str = SINCE_DEFAULT) -> DataFrame:
+    """What a consumer that has the replica as of log position ``since`` must change to have the present one."""
+    shared_root(spark)
+    limit = spark.range(1).select(lsn_number(F.lit(since))).first()[0]
+    changes = _changes(spark, base)
+    old = cut_lineage(replay_requests(spark, changes.where(F.col("lsn_num") <= limit)).replica)
+    new = replay_requests(spark, changes.where(F.col("lsn_num") > limit), old).replica
+    return ops.net_changes(old, new, REQUESTS_COLUMNS, REQUESTS_KEY)
+
+
 def cdc_replica_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Requests in which the replica departs from the source table behind the log, to be repaired."""
     shared_root(spark)

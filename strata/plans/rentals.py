@@ -52,6 +52,18 @@ def film_revenue_top10(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_films_by_revenue(fact_sales_of(t), t.film, 10)
 
 
+def customer_debt_ageing(spark: SparkSession, base: str, as_of=BALANCE_AS_OF) -> DataFrame:
+    """What customers owe at ``as_of``, by how long they have owed it."""
+    t = Tables(spark, base)
+    return ops.debt_ageing(t.renter, t.rental, t.inventory, t.film, t.payment, as_of)
+
+
+def overdue_call_list(spark: SparkSession, base: str, now=UTILISATION_AS_OF) -> DataFrame:
+    """Customers to call about copies that should be back by ``now``."""
+    t = Tables(spark, base)
+    return ops.overdue_calls(t.rental, t.inventory, t.film, t.renter, t.address, now)
+
+
 def star_load_audit(spark: SparkSession, base: str) -> DataFrame:
     """What became of every payment when the sales fact was loaded, per month."""
     t = Tables(spark, base)
@@ -270,6 +282,38 @@ FROM inventory i LEFT JOIN ({OPEN_ITEMS_SQL}) o ON o.inventory_id = i.inventory_
 GROUP BY i.film_id, i.store_id
 """
 
+CUSTOMER_DEBT_AGEING_SQL = """
+WITH entries AS (
+  SELECT r.customer_id, r.rental_date AS due_at, f.rental_rate + CAST(CASE WHEN r.return_date IS NULL THEN 0 ELSE greatest(
+           floor((epoch_us(r.return_date) - epoch_us(r.rental_date)) / 86400000000.0) - f.rental_duration, 0) END AS DECIMAL(20,2)) AS amount
+  FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
+  UNION ALL SELECT customer_id, payment_date, -amount FROM payment),
+due AS (SELECT * FROM entries WHERE due_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00' AND customer_id IN (SELECT customer_id FROM renter)),
+paid AS (SELECT customer_id, -sum(least(amount, 0)) AS paid FROM due GROUP BY customer_id),
+charges AS (
+  SELECT customer_id, amount, floor((epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(due_at)) / 86400000000.0) AS days,
+         sum(amount) OVER (PARTITION BY customer_id ORDER BY due_at, amount ROWS UNBOUNDED PRECEDING) AS so_far
+  FROM due WHERE amount > 0),
+open AS (SELECT customer_id, days, greatest(least(amount, so_far - paid), 0) AS rest FROM charges JOIN paid USING (customer_id))
+SELECT customer_id, CAST(sum(rest) AS DECIMAL(38,2)) AS owed,
+       CAST(coalesce(sum(rest) FILTER (WHERE days <= 30), 0) AS DECIMAL(38,2)) AS days_0_30,
+       CAST(coalesce(sum(rest) FILTER (WHERE days BETWEEN 31 AND 60), 0) AS DECIMAL(38,2)) AS days_31_60,
+       CAST(coalesce(sum(rest) FILTER (WHERE days BETWEEN 61 AND 90), 0) AS DECIMAL(38,2)) AS days_61_90,
+       CAST(coalesce(sum(rest) FILTER (WHERE days > 90), 0) AS DECIMAL(38,2)) AS days_over_90
+FROM open GROUP BY customer_id HAVING sum(rest) > 0
+"""
+
+OVERDUE_CALL_LIST_SQL = """
+SELECT * FROM (
+  SELECT r.rental_id, i.store_id, r.customer_id, c.first_name || ' ' || c.last_name AS customer, a.phone, f.title,
+         CAST(floor((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(r.rental_date)) / 86400000000.0) AS BIGINT)
+           - f.rental_duration AS days_overdue
+  FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
+  LEFT JOIN renter c ON c.customer_id = r.customer_id LEFT JOIN address a ON a.address_id = c.address_id
+  WHERE r.return_date IS NULL AND r.rental_date < TIMESTAMPTZ '2026-01-01 00:00:00+00') o
+WHERE days_overdue > 0
+"""
+
 STAR_LOAD_AUDIT_SQL = """
 WITH linked AS (
   SELECT p.*, CASE WHEN p.customer_id NOT IN (SELECT customer_id FROM renter) THEN 'no_customer'

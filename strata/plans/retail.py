@@ -70,6 +70,15 @@ def order_status_transitions(spark: SparkSession, base: str) -> DataFrame:
     return ops.status_steps(t.retail_orders, t.order_history)
 
 
+ARRIVALS_AS_OF = "2025-07-01 00:00:00"
+
+
+def open_order_arrivals(spark: SparkSession, base: str, as_of: str = ARRIVALS_AS_OF) -> DataFrame:
+    """Expected arrival of every order still open at ``as_of``."""
+    t = Tables(spark, base)
+    return ops.expected_arrivals(t.retail_orders, t.order_history, as_of)
+
+
 def latest_order_status(spark: SparkSession, base: str) -> DataFrame:
     """Each order's latest history row."""
     _, history = _tables(spark, base)
@@ -213,6 +222,20 @@ FROM retail_orders o JOIN order_history h ON h.orderid = o.orderid
 WHERE h.status <> 'INTRANSIT'
 """
 
+OPEN_ORDER_ARRIVALS_SQL = """
+WITH o AS (SELECT * FROM retail_orders WHERE ordertime <= TIMESTAMP '2025-07-01'),
+h AS (SELECT * FROM order_history WHERE updatedat <= TIMESTAMP '2025-07-01'),
+took AS (SELECT branch, epoch_us(min(updatedat)) - epoch_us(any_value(ordertime)) AS took
+         FROM o JOIN h USING (orderid) WHERE status = 'DELIVERED' GROUP BY orderid, branch),
+open AS (SELECT o.*, l.status FROM o JOIN (
+           SELECT orderid, arg_max(status, (updatedat, historyid)) AS status FROM h GROUP BY orderid) l USING (orderid)
+         WHERE l.status IN ('NEW', 'INTRANSIT'))
+SELECT orderid, open.branch, status, count(took) AS peers,
+       any_value(ordertime) + to_microseconds(CAST(quantile_disc(took, 0.5) AS BIGINT)) AS expected_at
+FROM open LEFT JOIN took ON took.branch = open.branch AND took > epoch_us(TIMESTAMP '2025-07-01') - epoch_us(ordertime)
+GROUP BY orderid, open.branch, status
+"""
+
 ORDER_STATUS_TRANSITIONS_SQL = """
 SELECT branch, from_status, to_status, count(*) AS steps, avg(seconds) / 3600 AS avg_hours
 FROM (SELECT orderid, status AS from_status, lead(status) OVER w AS to_status,
