@@ -51,7 +51,7 @@ def fits(value, schema) -> bool:
     kinds = schema.get("type", [])
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
     if kinds and not any(
-            number and (k == "number" or float(value).is_integer()) if k in ("number", "integer")
+            number and (k == "number" or isinstance(value, int) or value.is_integer()) if k in ("number", "integer")
             else isinstance(value, TYPES.get(k, ())) for k in ([kinds] if isinstance(kinds, str) else kinds)):
         return False
     if "enum" in schema and value not in schema["enum"]:
@@ -66,19 +66,27 @@ def fits(value, schema) -> bool:
 def check_arguments(arguments: pd.Series, schema: pd.Series) -> pd.DataFrame:
     """Canonical arguments, the calls they refer to, and what is wrong with them, if anything.
 
-    Arguments that are not JSON stay as they are.
+    Arguments that are not JSON stay as they are, and so do those nested too deeply or with longer
+    numbers than Python reads. NaN and infinite numbers are no JSON.
     """
+    def no_number(name):
+        raise ValueError(name)
+
     def check(text, rules):
         try:
-            value = json.loads(text)
+            value = json.loads(text, parse_constant=no_number)
             written = canonical(value)
             written.encode("utf-8")
+            needs = sorted(set(references(value)))
         except (TypeError, ValueError, RecursionError):
             return text, [], "arguments are not JSON"
         if rules is None:
-            return written, references(value), "unknown tool"
-        wrong = not isinstance(value, dict) or not fits(value, json.loads(rules))
-        return written, sorted(set(references(value))), "arguments do not fit the schema" if wrong else None
+            return written, needs, "unknown tool"
+        try:
+            wrong = not isinstance(value, dict) or not fits(value, json.loads(rules))
+        except (AttributeError, TypeError, ValueError, RecursionError):
+            return written, needs, "the tool's schema cannot be read"
+        return written, needs, "arguments do not fit the schema" if wrong else None
 
     return pd.DataFrame([check(a, s) for a, s in zip(arguments, schema)], columns=["arguments", "needs", "problem"])
 

@@ -4,6 +4,7 @@ import json
 import random
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,17 @@ def test_small_groups_are_dealt_in_bundles(spark, monkeypatch):
     assert len(loads) == 4 and max(loads) - min(loads) < 200
 
 
+def test_odd_arguments_and_schemas_give_a_problem():
+    # Made-up arguments and schemas.
+    whole = '{"type": "object", "properties": {"n": {"type": "integer"}}}'
+    cases = [('{"n": 1%s}' % ("0" * 400), whole, None), ('{"n": 1.5}', whole, "arguments do not fit the schema"), ('{"n": 2.0}', whole, None),
+             ('{"n": %s1%s}' % ("[" * 1500, "]" * 1500), whole, "arguments are not JSON"), ('{"n": NaN}', whole, "arguments are not JSON"),
+             ('{"n": 1}', "{no schema", "the tool's schema cannot be read"), ('{"n": 1}', '{"properties": 3}', "the tool's schema cannot be read"),
+             (None, whole, "arguments are not JSON"), ('{"n": 1}', None, "unknown tool")]
+    found = tool_calls.check_arguments(pd.Series([c[0] for c in cases]), pd.Series([c[1] for c in cases]))
+    assert [p if isinstance(p, str) else None for p in found["problem"]] == [c[2] for c in cases]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # A made-up conversation with tool calls.
     schema = json.dumps({"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}, "n": {"type": "integer"}},
