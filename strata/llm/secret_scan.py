@@ -5,7 +5,9 @@ Three patterns find credentials that announce themselves: assignments to names s
 needs no pattern: a byte-pair vocabulary covers ordinary words with few tokens, so a long
 run of letters and digits that needs many tokens for its length is a random string. Known
 digests and identifiers (hexadecimal digests, UUIDs, plain numbers, dates, words joined
-by hyphens or underscores) are random or rare by nature, so the test leaves them out.
+by hyphens or underscores) are random or rare by nature, so the test leaves them out. Where a
+run as a whole looks ordinary, the parts between its signs are tested too, as a readable label may
+stand before a short key.
 """
 
 from __future__ import annotations
@@ -32,7 +34,10 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+LONG_RUN = 20  # from here on, a run of letters alone can be random
+PART = re.compile(r"[A-Za-z0-9+]{16,}")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
@@ -55,11 +60,19 @@ def find_spans(text: str, encoder, max_chars_per_token: float) -> list[tuple[str
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
+    is_random = lambda run: len(run) < max_chars_per_token * len(encoder.encode_ordinary(run))
+    # Announced secrets and runs both come in order of place, so one walk finds where they meet.
+    announced, at, reach = sorted((a, b) for _, a, b in found), 0, 0
     for m in RUN.finditer(text):
-        if any(a < m.end() and m.start() < b for _, a, b in found) or KNOWN.fullmatch(m[0]):
+        while at < len(announced) and announced[at][0] < m.end():
+            reach, at = max(reach, announced[at][1]), at + 1
+        if reach > m.start() or KNOWN.fullmatch(m[0]):
             continue
-        if len(m[0]) < max_chars_per_token * len(encoder.encode_ordinary(m[0])):
+        if len(m[0]) >= LONG_RUN and is_random(m[0]):
             found.append(("random", m.start(), m.end()))
+            continue
+        found += [("random", p.start(), p.end()) for p in PART.finditer(text, m.start(), m.end())
+                  if not WORD.fullmatch(p[0]) and not KNOWN.fullmatch(p[0]) and is_random(p[0])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
