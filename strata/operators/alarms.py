@@ -137,3 +137,39 @@ def repeat_bursts(alarms: DataFrame, gap_seconds: int = 300) -> DataFrame:
             .agg(F.max("event_time").alias("incident_end"), F.count(F.lit(1)).alias("alarms"))
             .select(F.col("k.node").alias("node"), F.col("k.alarm").alias("alarm"), "incident_start",
                     "incident_end", "alarms"))
+
+
+def follow_ups(alarms: DataFrame, within_seconds: int = 300) -> DataFrame:
+    """Which alarm texts announce others on the same node.
+
+    An alarm is followed by a text if its node has an alarm with that text later by more than
+    0 and at most ``within_seconds`` seconds. Per pair of texts: ``alarms`` with the first text,
+    how many of them are ``followed`` by the second, their ``share``, and the ``lift``: that
+    share against the share of all alarms followed by the second text.
+
+    Time is cut into stretches as long as the limit, so what follows an alarm lies in its own
+    stretch or the next. There a text's last and first alarm settle the question: alarms meet
+    one row per text and stretch, never each other. Alarms of one node, text and time count as one row.
+    """
+    length = within_seconds * 1_000_000
+    at = F.unix_micros("event_time")
+    moments = cut_lineage(alarms.groupBy("node", "alarm", at.alias("at")).agg(F.count(F.lit(1)).alias("n"))
+                          .withColumn("stretch", F.floor(F.col("at") / length)))
+    spans = moments.groupBy("node", "stretch", F.col("alarm").alias("follower")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"))
+    # The last alarm of a stretch matters to the stretch itself, the first one to the stretch before.
+    sides = F.array(F.struct("stretch", "last", F.lit(None).cast("long").alias("next")),
+                    F.struct((F.col("stretch") - 1).alias("stretch"), F.lit(None).cast("long").alias("last"),
+                             F.col("first").alias("next")))
+    followers = (spans.select("node", "follower", F.inline(sides)).groupBy("node", "stretch", "follower")
+                 .agg(F.max("last").alias("last"), F.max("next").alias("next")))
+    met = F.coalesce(F.col("last") > F.col("at"), F.lit(False)) | F.coalesce(F.col("next") <= F.col("at") + length, F.lit(False))
+    pairs = (moments.join(followers, ["node", "stretch"]).where(met)
+             .groupBy("alarm", "follower").agg(F.sum("n").alias("followed")))
+    per_text = moments.groupBy("alarm").agg(F.sum("n").alias("alarms"))
+    per_follower = pairs.groupBy("follower").agg(F.sum("followed").alias("all_followed"))
+    total = moments.agg(F.sum("n")).scalar()
+    share = F.col("followed") / F.col("alarms")
+    return (pairs.join(per_text, "alarm").join(per_follower, "follower")
+            .select("alarm", "follower", "alarms", "followed", share.alias("share"),
+                    (share / (F.col("all_followed") / total)).alias("lift")))

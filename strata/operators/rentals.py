@@ -54,15 +54,22 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def fact_sales(payment: DataFrame, renter: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Sales fact: one row per payment id (the joined row with the latest payment
-    date), amount as decimal(18,3), sale date in UTC."""
-    rows = sales_rows(payment, renter, rental, inventory)
-    rows = latest_per_key(rows, "payment_id",
+def latest_sales(payment: DataFrame, renter: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """``sales_rows`` with one row per payment id: the one with the latest payment date."""
+    return latest_per_key(sales_rows(payment, renter, rental, inventory), "payment_id",
                           [F.col("payment_date").desc(), F.col("customer_id"), F.col("film_id"),
                            F.col("amount"), F.col("rental_id")])
-    return rows.select(F.col("payment_id").alias("sales_id"), date_of("payment_date").alias("sale_date"),
-                       "customer_id", F.col("amount").cast("decimal(18,3)").alias("amount"), "film_id")
+
+
+def as_fact(sales: DataFrame, *more: str) -> DataFrame:
+    """The sales fact's columns, and those named in ``more``: amount as decimal(18,3), sale date in UTC."""
+    return sales.select(F.col("payment_id").alias("sales_id"), date_of("payment_date").alias("sale_date"),
+                        "customer_id", F.col("amount").cast("decimal(18,3)").alias("amount"), "film_id", *more)
+
+
+def fact_sales(payment: DataFrame, renter: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Sales fact: one row per payment id."""
+    return as_fact(latest_sales(payment, renter, rental, inventory))
 
 
 def top_films_by_revenue(fact: DataFrame, film: DataFrame, k: int = 10) -> DataFrame:
@@ -543,3 +550,38 @@ def monthly_utilisation(rental: DataFrame, inventory: DataFrame, as_of) -> DataF
             .withColumn("copy_days", F.col("copies") * days)
             .select("film_id", "month", "copies", "copy_days", "out_days",
                     (F.col("out_days") / F.col("copy_days")).alias("utilisation")))
+
+
+# ---------------------------------------------------------------- recommendations
+
+def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 5, least_customers: int = 2,
+                          films_at_once: int = 1000) -> DataFrame:
+    """For each film the ``k`` films most like it by who rented them.
+
+    ``similarity`` is the share of customers who rented both films among those who rented either.
+    Pairs shared by fewer than ``least_customers`` are left out; ties go to the smaller film id.
+
+    Rentals shrink to one row per customer and film before films are paired. A customer of
+    very many films is paired in parts of about ``films_at_once`` films, so that no task
+    takes all pairs of one customer, and pairs are counted before they are shuffled.
+    """
+    rented = (rental.select("customer_id", "inventory_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
+              .where("customer_id is not null and film_id is not null").select("customer_id", "film_id").distinct())
+    sizes = rented.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / films_at_once).cast("int").alias("parts"))
+    rented = rented.join(sizes, "customer_id")
+    one = rented.select("customer_id", "film_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    other = rented.select("customer_id", F.col("film_id").alias("also_film_id"),
+                          F.pmod(F.xxhash64("film_id"), F.col("parts")).cast("int").alias("part"))
+    both = (one.join(other, ["customer_id", "part"]).where("film_id < also_film_id")
+            .groupBy("film_id", "also_film_id").agg(F.count(F.lit(1)).alias("customers"))
+            .where(F.col("customers") >= least_customers))
+    per_film = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
+    alike = (both.join(per_film, "film_id")
+             .join(per_film.select(F.col("film_id").alias("also_film_id"), F.col("n").alias("also_n")), "also_film_id")
+             .withColumn("similarity", F.col("customers") / (F.col("n") + F.col("also_n") - F.col("customers"))))
+    sides = F.array(F.struct("film_id", "also_film_id"),
+                    F.struct(F.col("also_film_id").alias("film_id"), F.col("film_id").alias("also_film_id")))
+    best = Window.partitionBy("film_id").orderBy(F.col("similarity").desc(), "also_film_id")
+    return (alike.select(F.inline(sides), "customers", "similarity")
+            .withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+            .select("film_id", "rank", "also_film_id", "customers", "similarity"))

@@ -27,6 +27,11 @@ def _decoded(spark, base):
     return decoded_alarms(Tables(spark, base).alarm_feed)
 
 
+def alarm_follow_ups(spark: SparkSession, base: str) -> DataFrame:
+    """Which alarm texts are followed by which within five minutes on the same node, and how much more often than usual."""
+    return ops.follow_ups(_decoded(spark, base))
+
+
 def alarm_decoded(spark: SparkSession, base: str) -> DataFrame:
     """Typed alarms: every feed row that decodes."""
     return _decoded(spark, base).select("record_offset", "event_time", "node", "alarm",
@@ -258,3 +263,16 @@ r AS (
 SELECT node, alarm, min(event_time) AS incident_start, max(event_time) AS incident_end, count(*) AS alarms
 FROM r GROUP BY node, alarm, run
 """
+
+ALARM_FOLLOW_UPS_SQL = f"""
+WITH a AS (SELECT record_offset, node, alarm, epoch_us(event_time) AS at FROM ({DECODED_ALARMS_SQL}) d),
+followed AS (
+  SELECT DISTINCT a.record_offset, a.node, a.at, a.alarm, b.alarm AS follower
+  FROM a JOIN a b ON b.node = a.node AND b.at > a.at AND b.at <= a.at + 300000000),
+pairs AS (SELECT alarm, follower, count(*) AS followed FROM followed GROUP BY alarm, follower),
+texts AS (SELECT alarm, count(*) AS alarms FROM a GROUP BY alarm),
+followers AS (SELECT follower, sum(followed) AS n FROM pairs GROUP BY follower)
+SELECT alarm, follower, alarms, followed, followed / alarms AS share,
+       followed / alarms / (n / (SELECT count(*) FROM a)) AS lift
+FROM pairs JOIN texts USING (alarm) JOIN followers USING (follower)
+"""
