@@ -276,3 +276,16 @@ SELECT alarm, follower, alarms, followed, followed / alarms AS share,
        followed / alarms / (n / (SELECT count(*) FROM a)) AS lift
 FROM pairs JOIN texts USING (alarm) JOIN followers USING (follower)
 """
+
+ALARM_FOLLOW_UPS_SQL = f"""
+WITH alarms AS MATERIALIZED ({DECODED_ALARMS_SQL}),
+met AS (
+  SELECT DISTINCT a.record_offset, a.alarm, b.alarm AS follower
+  FROM alarms a JOIN alarms b ON a.node = b.node AND b.event_time > a.event_time
+                             AND b.event_time <= a.event_time + INTERVAL 300 SECOND),
+pairs AS (SELECT alarm, follower, count(*) AS followed FROM met GROUP BY 1, 2),
+texts AS (SELECT alarm, count(*) AS alarms FROM alarms GROUP BY 1),
+followers AS (SELECT follower, count(*) / (SELECT count(*) FROM alarms) AS usual FROM met GROUP BY 1)
+SELECT alarm, follower, alarms, followed, followed / alarms AS share, followed / alarms / usual AS lift
+FROM pairs JOIN texts USING (alarm) JOIN followers USING (follower)
+"""

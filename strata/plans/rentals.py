@@ -194,6 +194,12 @@ def film_fulltext_terms(spark: SparkSession, base: str) -> DataFrame:
     return ops.fulltext_terms(Tables(spark, base).film)
 
 
+def film_also_rented(spark: SparkSession, base: str) -> DataFrame:
+    """For each film the five films most like it by who rented them."""
+    t = Tables(spark, base)
+    return ops.films_rented_together(t.rental, t.inventory)
+
+
 # ---------------------------------------------------------------- SQL statements
 
 STAR_DIM_CUSTOMERS_SQL = """
@@ -433,3 +439,18 @@ SELECT o.film_id, o.month, c.copies,
        o.out_days / (c.copies * datediff('day', o.month, CAST(o.month + INTERVAL 1 MONTH AS DATE))) AS utilisation
 FROM out_days o JOIN copies c USING (film_id)
 """
+
+FILM_ALSO_RENTED_SQL = """
+WITH rented AS (SELECT DISTINCT customer_id, film_id FROM rental JOIN inventory USING (inventory_id)),
+sizes AS (SELECT film_id, count(*) AS n FROM rented GROUP BY film_id),
+pairs AS (
+  SELECT a.film_id, b.film_id AS also_film_id, count(*) AS customers
+  FROM rented a JOIN rented b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id
+  GROUP BY 1, 2 HAVING count(*) >= 2),
+alike AS (
+  SELECT p.film_id, also_film_id, customers, customers / (x.n + y.n - customers) AS similarity
+  FROM pairs p JOIN sizes x ON x.film_id = p.film_id JOIN sizes y ON y.film_id = also_film_id)
+SELECT film_id, CAST(row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, also_film_id) AS INTEGER) AS rank,
+       also_film_id, customers, similarity
+FROM alike QUALIFY rank <= 5
+"""
