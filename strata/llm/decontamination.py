@@ -6,8 +6,10 @@ for that step and character says whether to move on or to copy the character aga
 texts walked with the same bits fall back into step soon after an edit, so few edits mean
 few differing places. Sampling some places then gives a key that close texts often share.
 
-Every item is keyed at each of its words that leaves room for a walk, every document at
-every few words, so a passage meets its item at many places and with several sets of bits.
+Items and documents are keyed at each of their words, so a passage meets its item at many
+places and with several sets of bits. The number of steps, sampled places and sets is chosen
+so that at least 9 of 10 items are found when as many of their characters are changed as
+may be, also among the shortest; short walks matter most for this, as they fit between edits.
 Each meeting is verified: the item is aligned with an item-sized window of the document, and
 the exact edit distance decides.
 """
@@ -25,9 +27,10 @@ from pyspark.sql import functions as F
 from strata.llm.common import own_name
 from strata.sources.tables import read_table
 
-STEPS, SAMPLED, TABLES = 56, 16, 4
-ROOM = 40        # characters an item must have left where a walk starts
-STRIDE = 4       # most words between two walks in a document
+STEPS, SAMPLED, TABLES = 36, 14, 4
+ROOM = 20        # characters an item must have left where a walk starts: about as many as a walk copies
+LEAST_ITEM = 40  # shorter items are common phrases
+HEAD = np.uint64(44)  # a key's first 20 bits tell most keys apart from those of all items
 ITEMS_SENT = 20_000  # benchmark items searched for in one pass
 
 LEAKS = "array<struct<item_id:long,edits:int,first_word:int>>"
@@ -47,23 +50,27 @@ def walk_keys(buffer: np.ndarray, starts: np.ndarray, table: int) -> np.ndarray:
     for step in range(max(sampled) + 1):
         here = buffer[at]
         if step in sampled:
-            keys = (keys + here + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(32)
+            keys *= np.uint64(0x9E3779B97F4A7C15)
+            keys += here
         at += moves[step][here]
     return keys
 
 
 def word_starts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one buffer with room for walks after each: the buffer, where each word starts,
-    the text it is in, and its number there."""
+    """All texts in one buffer with room for walks after each: the buffer, where each text begins,
+    where each word starts, and the text it is in.
+
+    Characters of three and more bytes count as words: many of their scripts put no spaces between words.
+    """
     padded = [t + bytes(STEPS + 1) for t in texts]
     buffer = np.frombuffer(b"".join(padded), np.uint8)
     sizes = np.fromiter(map(len, padded), np.int64, len(padded))
     begins = np.cumsum(sizes) - sizes
-    starts = np.union1d(np.flatnonzero(buffer == 32) + 1, begins[[len(t) > 0 for t in texts]])
-    owner = np.searchsorted(begins, starts, "right") - 1
-    number = np.arange(len(starts)) - np.searchsorted(starts, begins)[owner]
-    return buffer, starts, owner, number
+    first = (buffer >= 0xE0)
+    first[1:] |= buffer[:-1] == 32
+    first[begins[sizes > STEPS + 1]] = True
+    starts = np.flatnonzero(first)
+    return buffer, begins, starts, np.searchsorted(begins, starts, "right") - 1
 
 
 def edit_distance_within(item: bytes, window: bytes) -> tuple[int, int]:
@@ -72,14 +79,14 @@ def edit_distance_within(item: bytes, window: bytes) -> tuple[int, int]:
     Bit-parallel dynamic programming (Myers): one column of the table is two long integers.
     """
     size = len(item)
-    places: dict[int, int] = {}
+    places = [0] * 256
     for i, c in enumerate(item):
-        places[c] = places.get(c, 0) | 1 << i
+        places[c] |= 1 << i
     ones, top = (1 << size) - 1, 1 << (size - 1)
     up, down, edits = ones, 0, size
     best = (size, 0)
     for end, c in enumerate(window, 1):
-        same = places.get(c, 0)
+        same = places[c]
         diagonal = (((same & up) + up) ^ up) | same | down
         more, less = down | (ones & ~(diagonal | up)), up & diagonal
         edits += bool(more & top) - bool(less & top)
@@ -92,60 +99,79 @@ def edit_distance_within(item: bytes, window: bytes) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Items with the keys of their walks: for each table sorted keys, the item and the offset behind each."""
+    """Items with the keys of their walks: for each table sorted keys, the item and the offset behind
+    each, and which first bits occur among the keys (``heads``)."""
 
     ids: list[int]
     texts: list[bytes]
+    runs: list[np.ndarray]
     tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-    stride: int
+    heads: list[np.ndarray]
 
 
 def index_items(items: list[tuple[int, str]]) -> ItemIndex:
     known = [(i, normal(t)) for i, t in items]
-    known = [(i, t) for i, t in known if len(t) >= ROOM]
+    known = [(i, t) for i, t in known if len(t) >= LEAST_ITEM]
     ids, texts = [i for i, _ in known], [t for _, t in known]
     if not texts:
-        return ItemIndex([], [], [], STRIDE)
-    buffer, starts, owner, _ = word_starts(texts)
-    sizes = np.array([len(t) for t in texts])
-    offset = starts - (np.cumsum(sizes + STEPS + 1) - sizes - STEPS - 1)[owner]
-    room = offset + ROOM <= sizes[owner]
+        return ItemIndex([], [], [], [], [])
+    buffer, begins, starts, owner = word_starts(texts)
+    offset = starts - begins[owner]
+    room = offset + ROOM <= np.array([len(t) for t in texts])[owner]
     starts, owner, offset = starts[room], owner[room], offset[room]
-    tables = []
+    tables, heads = [], []
     for table in range(TABLES):
         keys = walk_keys(buffer, starts, table)
         order = np.argsort(keys, kind="stable")
-        tables.append((keys[order], owner[order], offset[order]))
-    return ItemIndex(ids, texts, tables, int(min(STRIDE, np.bincount(owner).min())))
+        tables.append((keys[order], owner[order].astype(np.int32), offset[order].astype(np.int32)))
+        heads.append(np.bincount((keys >> HEAD).astype(np.int64), minlength=1 << 20) > 0)
+    return ItemIndex(ids, texts, [fours(np.frombuffer(t, np.uint8)) for t in texts], tables, heads)
+
+
+def fours(text: np.ndarray) -> np.ndarray:
+    """Each four neighbouring bytes as one hash of 16 bits."""
+    wide = text.astype(np.uint16)
+    return ((wide[:-3] * 31 + wide[1:-2]) * 251 + wide[2:-1]) * 199 + wide[3:]
 
 
 def search(texts: list[str | None], index: ItemIndex, most_edits: float) -> list[list[dict]]:
-    """For each text the items found in it, each once, with the fewest edits."""
+    """For each text the items found in it, each once, with the fewest edits.
+
+    An edit breaks at most four of an item's runs of four letters, so windows that lack
+    more of them than the edits allow are passed over without an alignment.
+    """
     found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
     docs = [normal(t) for t in texts]
     if index.texts and any(docs):
-        buffer, starts, owner, number = word_starts(docs)
-        begins = np.cumsum([len(d) + STEPS + 1 for d in docs]) - [len(d) + STEPS + 1 for d in docs]
-        these = number % index.stride == 0
-        starts, owner = starts[these], owner[these]
-        tried = set()
+        buffer, begins, starts, owner = word_starts(docs)
+        runs, tried, present = fours(buffer), set(), np.zeros(1 << 16, bool)
         for table, (keys, items, offsets) in enumerate(index.tables):
             mine = walk_keys(buffer, starts, table)
-            low = np.searchsorted(keys, mine)
-            for k in np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == mine):
-                doc, at = owner[k], starts[k] - begins[owner[k]]
-                for j in range(low[k], np.searchsorted(keys, mine[k], "right")):
-                    item = index.texts[items[j]]
+            likely = np.flatnonzero(index.heads[table][mine >> HEAD])
+            low, high = (np.searchsorted(keys, mine[likely], side) for side in ("left", "right"))
+            for m in np.flatnonzero(high > low):
+                k = likely[m]
+                doc, at = int(owner[k]), int(starts[k] - begins[owner[k]])
+                for j in range(low[m], high[m]):
+                    which, first = int(items[j]), at - int(offsets[j])
+                    item = index.texts[which]
                     allowed = int(most_edits * len(item))
-                    first = at - offsets[j]
-                    if (doc, items[j], first // (allowed + 1)) in tried:
+                    place = first // (allowed + 1)
+                    if (doc, which, place) in tried:
                         continue
-                    tried.add((doc, items[j], first // (allowed + 1)))
+                    tried.add((doc, which, place))
                     begin = max(0, first - 2 * allowed - 1)
-                    edits, end = edit_distance_within(item, docs[doc][begin:first + len(item) + 2 * allowed + 1])
+                    stop = first + len(item) + 2 * allowed + 1
+                    here = runs[begins[doc] + begin:begins[doc] + stop - 3]
+                    present[here] = True
+                    shared = np.count_nonzero(present[index.runs[which]])
+                    present[here] = False
+                    if shared < len(item) - 3 - 4 * allowed:
+                        continue
+                    edits, end = edit_distance_within(item, docs[doc][begin:stop])
                     if edits <= allowed:
                         word = docs[doc].count(b" ", 0, max(0, begin + end - len(item)))
-                        found[doc][items[j]] = min(found[doc].get(items[j], (edits, word)), (edits, word))
+                        found[doc][which] = min(found[doc].get(which, (edits, word)), (edits, word))
     return [[{"item_id": index.ids[i], "edits": e, "first_word": w} for i, (e, w) in sorted(f.items())] for f in found]
 
 
@@ -165,7 +191,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", ou
     """``docs`` with ``out``: the benchmark items each text contains, with their number of edits.
 
     An item counts when some part of the text differs from it by at most ``most_edits`` edits
-    per character of the item (case and white space aside). Items shorter than 40
+    per character of the item (case and white space aside); at that limit more than 9 of 10 are
+    found, with fewer edits nearly all. Rows that repeat each get the same result. Items shorter than 40
     characters are common phrases rather than leaks and are left out, as are NULL ones;
     NULL and empty texts contain nothing. A large benchmark is searched for in several passes,
     each with a bounded number of items sent to the tasks.

@@ -39,10 +39,13 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 BINS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
 NOT_WORD = re.compile(r"[\W\d_]+")
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def family_of(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members.split()), f"only {language}")
 
@@ -108,7 +111,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
               .where(F.col("r") <= per_language).select("id").distinct())
     rows = (labelled.join(F.broadcast(chosen), "id", "left_semi")
             .select("text", "lang", F.xxhash64("id", "text")).collect())
-    rows = sorted((r for r in rows if r[0] and LETTER.search(r[0])), key=lambda r: (r[1], r[2]))
+    rows = sorted((r for r in rows if has_letter(r[0])), key=lambda r: (r[1], r[2]))
     labels = np.array([r[1] for r in rows], dtype=object)
     languages = tuple(sorted(set(labels)))
     x = shares([r[0] for r in rows])
@@ -165,7 +168,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", out:
             result = []
             for i in range(0, len(texts), 64):
                 part = [t or "" for t in texts.iloc[i:i + 64]]
-                known = [bool(LETTER.search(t)) and bool(shared.value.languages) for t in part]
+                known = [has_letter(t) and bool(shared.value.languages) for t in part]
                 result += [decide(v, shared.value) if k else (UNKNOWN, 0.0) for k, v in zip(known, values(part))]
             yield pd.DataFrame(result, columns=["lang", "score"])
 

@@ -42,6 +42,11 @@ class ToxicityModel:
     curve: tuple[float, float]
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case, as long as before: the one letter that would become two becomes ``i``."""
+    return text.replace("\u0130", "i").lower()
+
+
 def beginnings(word: str) -> list[str]:
     """The beginnings of a word that stand for its inflected and compound forms."""
     return [word[:k] + "*" for k in range(4, min(len(word), 8) + 1)]
@@ -54,7 +59,7 @@ def word_grades(texts: list[str], toxic: np.ndarray) -> dict[str, int]:
         return {}
     counts = {True: Counter(), False: Counter()}
     for text, label in zip(texts, toxic):
-        words = set(WORD.findall(text.lower()))
+        words = set(WORD.findall(lowered(text)))
         counts[bool(label)].update(words.union(*map(beginnings, words)))
     bar = math.log(len(counts[True].keys() | counts[False].keys()) + 1) + 2
     result = {}
@@ -84,7 +89,7 @@ class Grader(dict):
 
 def runs_of(text: str, grades: Grader) -> np.ndarray:
     """The grades of a text's words in rows of ``RUN``; places after the last word hold -1."""
-    found = [grades[w] for w in WORD.findall(text.lower())]
+    found = [grades[w] for w in WORD.findall(lowered(text))]
     return np.array(found + [-1] * (-len(found) % RUN), np.int8).reshape(-1, RUN)
 
 
@@ -204,7 +209,7 @@ def find_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
                 for text, each in zip(texts, tag(texts, shared.value, grades)):
                     scores.append(1 / (1 + math.exp(-np.clip(slope * math.log(each.sum() + 0.01) + level, -30, 30))))
                     likely = set(np.flatnonzero(each >= 0.5).tolist())
-                    places = enumerate(WORD.finditer(text.lower())) if likely else ()
+                    places = enumerate(WORD.finditer(lowered(text))) if likely else ()
                     spans.append([{"start": m.start(), "end": m.end()} for k, m in places if k in likely])
             yield pd.DataFrame({"score": scores, "spans": spans})
 
