@@ -13,6 +13,8 @@ and the scan runs in two levels:
    (later) buckets, which is joined back on (key, bucket).
 
 Only the summaries, one row per key and bucket, are ever grouped by key alone.
+Next values are found by walking backwards: a window that reaches to the end of its rows
+would look through all of them again for every row.
 """
 
 from __future__ import annotations
@@ -29,15 +31,17 @@ def scan(df: DataFrame, key: str, bucket: str, order: list[str], specs: list[tup
     seq = F.struct(*[F.col(c) for c in order])
     local = Window.partitionBy(key, bucket).orderBy(*order)
     across = Window.partitionBy(key).orderBy(bucket)
+    local_back = Window.partitionBy(key, bucket).orderBy(*[F.col(c).desc() for c in order])
+    across_back = Window.partitionBy(key).orderBy(F.col(bucket).desc())
     own, carry, final = [], [], []
     for i, (out, value, direction) in enumerate(specs):
         v, loc, o, c = f"_v{i}", f"_l{i}", f"_o{i}", f"_c{i}"
         df = df.withColumn(v, value)
         if direction == "after":
-            df = df.withColumn(loc, F.first(v, ignorenulls=True).over(
-                local.rowsBetween(1, Window.unboundedFollowing)))
+            df = df.withColumn(loc, F.last(v, ignorenulls=True).over(
+                local_back.rowsBetween(Window.unboundedPreceding, -1)))
             own.append(F.min_by(v, F.when(F.col(v).isNotNull(), seq)).alias(o))
-            carry.append(F.first(o, ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing))
+            carry.append(F.last(o, ignorenulls=True).over(across_back.rowsBetween(Window.unboundedPreceding, -1))
                          .alias(c))
         else:
             upper = 0 if direction == "upto" else -1

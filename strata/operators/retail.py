@@ -75,7 +75,10 @@ def expected_arrivals(orders: DataFrame, history: DataFrame, as_of: str) -> Data
     peers, is_open = F.coalesce("all", F.lit(0)) - F.col("up_to"), F.col("orderid").isNotNull()
     # The median stands half the peers, rounded up, behind all shorter durations.
     ranked = ranked.withColumns({"peers": peers, "count": F.when(is_open, F.col("up_to") + F.floor((peers + 1) / 2)).otherwise(F.col("up_to"))})
-    ranked = ranked.withColumns({"range": F.shiftright("count", 16), "turn": F.when(is_open, 0).otherwise(1)})
+    # Orders without peers have no median to find; they are spread over ranges of their own.
+    ranked = ranked.withColumns({
+        "range": F.when(is_open & (F.col("peers") == 0), -1 - F.pmod("orderid", F.lit(64))).otherwise(F.shiftright("count", 16)),
+        "turn": F.when(is_open, 0).otherwise(1)})
     found = first_after(ranked, "branch", "range", ["count", "turn", "orderid"], F.when(~is_open, F.col("took")), "median").where(is_open)
     at = F.timestamp_micros(micros(F.col("ordertime")) + F.col("median")).cast("timestamp_ntz")
     return found.select("orderid", "branch", "status", "peers", F.when(F.col("peers") > 0, at).alias("expected_at"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.keyed_scan import first_after
 from strata.plans import cdc, rentals, retail
 from tests.oracle import assert_same_rows
 from tests.sequential_replay import COLUMNS, lsn_num, sequential_replay
@@ -50,3 +51,12 @@ def test_net_changes_lead_from_the_old_replica_to_the_new(spark, odd, since):
         else:
             replica[r.requestid] = row
     assert replica == expected and (found or since == "FFFF/0")
+
+
+def test_next_values_take_one_walk(spark):
+    rows = [(1, i // 4, i, i if i % 3 == 0 else None) for i in range(12)]
+    df = spark.createDataFrame(rows, "k long, part long, at long, v long")
+    found = first_after(df, "k", "part", ["at"], F.col("v"), "next")
+    assert {r.at: r.next for r in found.collect()} == {i: (i // 3 + 1) * 3 if i < 9 else None for i in range(12)}
+    # Such a window looks through all later rows again for every row.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
