@@ -30,16 +30,18 @@ def _key_text(df: DataFrame, keys: list[str]) -> Column:
 
 def duplicate_keys(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """Key values held by more than one row (``table_name, key_text, copies``). Rows with
-    a NULL key part are reported together under a NULL ``key_text``."""
+    a NULL key part are reported together under a NULL ``key_text``.
+
+    Nearly all keys differ, so counting them before they are dealt out would hold every key of a
+    file in one task. They are dealt out first, to a fixed number of tasks."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    counted = (df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-               .withColumn("_null", any_null))
-    dups = counted.where(~F.col("_null") & (F.col("copies") > 1)).select(
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (df.select(*keys).where(~any_null).repartition(parts, *keys)
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")))
+    dups = counted.where(F.col("copies") > 1).select(
         F.lit(table_name).alias("table_name"), _key_text(counted, keys).alias("key_text"), "copies")
-    nulls = (counted.where(F.col("_null")).agg(F.sum("copies").alias("copies"))
-             .where(F.col("copies").isNotNull())
-             .select(F.lit(table_name).alias("table_name"), F.lit(None).cast("string").alias("key_text"),
-                     F.col("copies").cast("bigint").alias("copies")))
+    nulls = (df.where(any_null).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 0)
+             .select(F.lit(table_name).alias("table_name"), F.lit(None).cast("string").alias("key_text"), "copies"))
     return dups.unionByName(nulls)
 
 

@@ -74,3 +74,10 @@ def test_sort_and_union_helpers(spark):
     assert both.count() == 3 and set(both.columns) == {"branch", "avg_deliverytime", "deliveries_count"}
     rows = sort_report(both, ["branch"], [False]).collect()
     assert [r.branch for r in rows] == ["y", "x", "x"]
+
+
+def test_keys_are_dealt_out_before_they_are_counted(spark):
+    df = spark.createDataFrame([(1, 1), (1, 1), (2, None), (3, 1)], "a long, b long")
+    found = ops.duplicate_keys(df, ["a", "b"], "t")
+    assert sorted(map(tuple, found.collect()), key=str) == [("t", "1|1", 2), ("t", None, 1)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
