@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.workspace import cut_lineage, shared_root
 from strata.functions.columns import (date_of, full_name, group_concat, int_flag,
                                       month_start, overdue_days, utc_time, whole_days_between)
 from strata.operators.keyed_scan import first_after, running_sum
@@ -554,6 +555,10 @@ def monthly_utilisation(rental: DataFrame, inventory: DataFrame, as_of) -> DataF
 
 # ---------------------------------------------------------------- recommendations
 
+# Customers of very many films that are kept as one bit per film instead of being paired.
+WIDEST = 8
+
+
 def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 5, least_customers: int = 2,
                           films_at_once: int = 1000) -> DataFrame:
     """For each film the ``k`` films most like it by who rented them.
@@ -561,27 +566,66 @@ def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 5, l
     ``similarity`` is the share of customers who rented both films among those who rented either.
     Pairs shared by fewer than ``least_customers`` are left out; ties go to the smaller film id.
 
-    Rentals shrink to one row per customer and film before films are paired. A customer of
-    very many films is paired in parts of about ``films_at_once`` films, so that no task
-    takes all pairs of one customer, and pairs are counted before they are shuffled.
+    Rentals shrink to one row per customer and film. Customers' lists of films travel to blocks of
+    films, where pairs are counted and ranked in place; pairs themselves are never shuffled. Lists are cut into
+    parts of about ``films_at_once`` films.
+
+    A customer of nearly all films would pair nearly all of them. So the ``WIDEST`` customers with more than
+    ``films_at_once`` films are a bit each in ``mask``, and two films share those whose bits both have. Only the best pairs
+    that share no other customer are added, by ``alike_by_mask``.
     """
-    rented = (rental.select("customer_id", "inventory_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
-              .where("customer_id is not null and film_id is not null").select("customer_id", "film_id").distinct())
-    sizes = rented.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / films_at_once).cast("int").alias("parts"))
-    rented = rented.join(sizes, "customer_id")
-    one = rented.select("customer_id", "film_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    other = rented.select("customer_id", F.col("film_id").alias("also_film_id"),
-                          F.pmod(F.xxhash64("film_id"), F.col("parts")).cast("int").alias("part"))
-    both = (one.join(other, ["customer_id", "part"]).where("film_id < also_film_id")
-            .groupBy("film_id", "also_film_id").agg(F.count(F.lit(1)).alias("customers"))
-            .where(F.col("customers") >= least_customers))
-    per_film = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
-    alike = (both.join(per_film, "film_id")
-             .join(per_film.select(F.col("film_id").alias("also_film_id"), F.col("n").alias("also_n")), "also_film_id")
+    spark = rental.sparkSession
+    shared_root(spark)
+    rented = cut_lineage(
+        rental.select("customer_id", "inventory_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .where("customer_id is not null and film_id is not null").select("customer_id", "film_id").distinct())
+    sizes = rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
+    wide = [r[0] for r in sizes.where(F.col("films") > films_at_once).orderBy(F.desc("films"), "customer_id").limit(WIDEST).collect()]
+    bit = F.lit(0)
+    for i, customer in enumerate(wide):
+        bit = F.when(F.col("customer_id") == customer, 1 << i).otherwise(bit)
+    films = cut_lineage(rented.groupBy("film_id").agg(F.count(F.lit(1)).cast("int").alias("n"), F.sum(bit).cast("int").alias("mask")))
+
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod(F.xxhash64("film_id"), F.lit(blocks)).cast("int").alias("block")
+    paired = (rented.where(~F.col("customer_id").isin(wide)).join(films, "film_id")
+              .join(sizes.select("customer_id", F.ceil(F.col("films") / films_at_once).cast("int").alias("parts")), "customer_id"))
+    film = F.struct("film_id", "n", "mask")
+    own = (paired.groupBy("customer_id", "parts", block).agg(F.collect_list(film).alias("own"))
+           .select("customer_id", "block", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    # Three plain lists take far less room than a list of structs.
+    others = (paired.groupBy("customer_id", F.pmod(F.xxhash64("film_id"), F.col("parts")).cast("int").alias("part"))
+              .agg(F.sort_array(F.collect_list(film)).alias("all"))
+              .select("customer_id", "part", F.col("all.film_id").alias("also_film_id"), F.col("all.n").alias("also_n"),
+                      F.col("all.mask").cast("array<smallint>").alias("also_mask")))
+    lists = own.join(others, ["customer_id", "part"]).select("block", "own", "also_film_id", "also_n", "also_mask", F.lit(1).alias("each"))
+    if len(wide) >= least_customers:
+        lists = lists.unionByName(alike_by_mask(films, k, least_customers).select(
+            block, F.array(film).alias("own"), F.array("also_film_id").alias("also_film_id"), F.array("also_n").alias("also_n"),
+            F.array(F.col("also_mask").cast("smallint")).alias("also_mask"), F.lit(0).alias("each")))
+    alike = (lists.repartition(blocks, "block").select("block", F.inline("own"), "also_film_id", "also_n", "also_mask", "each")
+             .select("block", "film_id", "n", "mask", "each", F.inline(F.arrays_zip("also_film_id", "also_n", "also_mask")))
+             .where("film_id <> also_film_id")
+             .groupBy("block", "film_id", "also_film_id", "n", "mask", "also_n", "also_mask").agg(F.sum("each").alias("customers"))
+             .withColumn("customers", F.col("customers") + F.bit_count(F.col("mask").bitwiseAND(F.col("also_mask"))))
+             .where(F.col("customers") >= least_customers)
              .withColumn("similarity", F.col("customers") / (F.col("n") + F.col("also_n") - F.col("customers"))))
-    sides = F.array(F.struct("film_id", "also_film_id"),
-                    F.struct(F.col("also_film_id").alias("film_id"), F.col("film_id").alias("also_film_id")))
-    best = Window.partitionBy("film_id").orderBy(F.col("similarity").desc(), "also_film_id")
-    return (alike.select(F.inline(sides), "customers", "similarity")
-            .withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    best = Window.partitionBy("block", "film_id").orderBy(F.col("similarity").desc(), "also_film_id")
+    return (alike.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
             .select("film_id", "rank", "also_film_id", "customers", "similarity"))
+
+
+def alike_by_mask(films: DataFrame, k: int, least: int) -> DataFrame:
+    """For each film the films most like it by the bits of ``mask`` alone: ``k`` for each number of shared bits, from ``least`` on.
+
+    Where two films share as many bits, the one with fewer customers is more alike, whatever it is compared
+    with. So a few films of each mask stand for all of them. One more than ``k`` is kept, as a film is not its own partner.
+    """
+    first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("also_n", "also_film_id"))
+    several = films.where(F.bit_count("mask") >= least)
+    few = (several.select(F.col("film_id").alias("also_film_id"), F.col("n").alias("also_n"), F.col("mask").alias("also_mask"))
+           .withColumn("place", first("also_mask")).where(F.col("place") <= k + 1).drop("place"))
+    shared = F.bit_count(F.col("mask").bitwiseAND(F.col("also_mask")))
+    partners = (several.select("mask").distinct().crossJoin(few).withColumn("shared", shared).where(F.col("shared") >= least)
+                .withColumn("place", first("mask", "shared")).where(F.col("place") <= k + 1).drop("place", "shared"))
+    return several.join(F.broadcast(partners), "mask").where("film_id <> also_film_id")

@@ -77,3 +77,18 @@ def test_repeated_load_changes_nothing(spark, odd):
         seen.append({name: sorted(map(str, store.read(name).collect()))
                      for name in ("dim_customers", "dim_films", "fact_sales", "forms_set_aside")})
     assert seen[0] == seen[1] and all(seen[0].values())
+
+
+def test_customers_of_nearly_all_films_count_without_being_paired(spark):
+    held = {c: {f for f in range(40) if (f * 7 + c * 3) % 10 < (9 if c < 3 else 2)} for c in range(12)}
+    rental = spark.createDataFrame([(c, f) for c, films in held.items() for f in films], "customer_id long, inventory_id long")
+    inventory = spark.createDataFrame([(f, f) for f in range(40)], "inventory_id long, film_id long")
+    by = {f: {c for c in held if f in held[c]} for f in range(40)}
+    expected = set()
+    for f in by:
+        alike = sorted((-len(by[f] & by[g]) / len(by[f] | by[g]), g) for g in by if g != f and len(by[f] & by[g]) >= 2)
+        expected |= {(f, i + 1, g, len(by[f] & by[g])) for i, (_, g) in enumerate(alike[:5])}
+    found = rentals.ops.films_rented_together(rental, inventory, films_at_once=10)
+    assert {tuple(r)[:4] for r in found.collect()} == expected
+    films = spark.createDataFrame([(f, 3, 7) for f in range(40)], "film_id long, n int, mask int")
+    assert rentals.ops.alike_by_mask(films, 5, 2).count() <= 40 * 6  # not every film with every other
