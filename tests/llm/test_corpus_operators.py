@@ -215,3 +215,11 @@ def test_every_call_and_result_stays_when_identifiers_repeat(spark, with_turn):
                     "v": (loose, "9", "no call"), "u": (loose, None, "no identifier")}
     assert {(r["turn"], r["call_id"]): r["level"] for r in rows if r["part"] == 0} == {
         (1, "1"): 0, (3, "1"): 1, (3, "2"): 2, (5, "1"): 0}
+
+
+def test_shared_grams_are_counted_by_bucket(spark):
+    rows = [(1, [5, 6, 7]), (2, [6, 7]), (3, [7]), (4, [])]
+    rows = [(c, [g << 20 for g in grams]) for c, grams in rows]
+    classes = spark.createDataFrame(rows, "class long, grams array<long>")
+    found = ngram_join.shared_grams(ngram_join.grams_by_bucket(classes, 3)).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1), (1, 3, 1), (2, 2, 1), (2, 3, 1), (3, 3, 1)]
