@@ -223,3 +223,13 @@ def test_shared_grams_are_counted_by_bucket(spark):
     classes = spark.createDataFrame(rows, "class long, grams array<long>")
     found = ngram_join.shared_grams(ngram_join.grams_by_bucket(classes, 3)).collect()
     assert sorted(map(tuple, found)) == [(1, 2, 1), (1, 3, 1), (2, 2, 1), (2, 3, 1), (3, 3, 1)]
+
+
+def test_only_repeated_documents_are_shuffled_to_drop_copies(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "other words"), (None, "no id"), (None, "no id")],
+                                 "doc_id long, text string")
+    left = ngram_join.one_per_group(docs)
+    assert sorted(map(str, left.collect())) == sorted(map(str, docs.collect()[1:2] + docs.collect()[3:]))
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan  # copies are looked for among repeated rows alone
