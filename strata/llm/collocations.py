@@ -104,20 +104,35 @@ def added_up(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Codes(dict):
-    """Numbers words in the order they turn up; ``BREAK`` is 0."""
+    """Numbers words in the order they turn up; ``BREAK`` is 0, and the empty word 1."""
 
     def __init__(self):
-        super().__init__({BREAK: 0})
+        super().__init__({BREAK: 0, b"": 1})
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         return number
 
 
+def packed(names: np.ndarray, rows: np.ndarray) -> bytes:
+    """Sorted ``rows`` as one text. Words that a row begins with in common with the row before are left empty."""
+    words = names[rows]
+    words[np.arange(LONGEST) < first_places(rows)[:, None]] = b""
+    return b" ".join(words.ravel())
+
+
+def unpacked(text: bytes, codes: Codes) -> np.ndarray:
+    """The rows of a text made by ``packed``, as numbers of ``codes``."""
+    words = text.split(b" ")
+    rows = np.fromiter(map(codes.__getitem__, words), np.int32, len(words)).reshape(-1, LONGEST)
+    last = np.maximum.accumulate(np.where(rows != codes[b""], np.arange(len(rows))[:, None], 0), axis=0)
+    return rows[last, np.arange(LONGEST)]
+
+
 def grouped_suffixes(texts: DataFrame, frequent: np.ndarray, heavy: set[tuple[str, bytes]], groups: int) -> DataFrame:
     """The suffixes of two and more frequent words, by group: ``part``, ``lang``, ``suffixes`` and ``counts``.
 
-    ``suffixes`` holds ``LONGEST`` words for each suffix, filled up with ``BREAK``, in one text.
+    ``suffixes`` holds ``LONGEST`` words for each suffix, filled up with ``BREAK``, in one text (see ``packed``).
     """
     shared = texts.sparkSession.sparkContext.broadcast((frequent, heavy))
 
@@ -145,7 +160,7 @@ def grouped_suffixes(texts: DataFrame, frequent: np.ndarray, heavy: set[tuple[st
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             yield pd.DataFrame([
-                (part[these[0]], lang, b" ".join(names[rows[these].ravel()]), counts[these].astype(np.int32))
+                (part[these[0]], lang, packed(names, rows[these]), counts[these].astype(np.int32))
                 for these in np.split(order, cuts)], columns=["part", "lang", "suffixes", "counts"])
 
     return texts.mapInPandas(deal, "part int, lang string, suffixes binary, counts array<int>")
@@ -179,8 +194,7 @@ def phrase_counts(suffixes: DataFrame, least: int, budget: int, heavy: set[tuple
         for batch in batches:
             for lang, text, counts in zip(batch["lang"], batch["suffixes"], batch["counts"]):
                 codes, held, waiting = trees.setdefault(lang, (Codes(), [], [0]))
-                words = text.split(b" ")
-                rows = np.fromiter(map(codes.__getitem__, words), np.int32, len(words)).reshape(-1, LONGEST)
+                rows = unpacked(text, codes)
                 held.append((rows, np.asarray(counts, np.int64)))
                 waiting[0] += len(rows)
                 if waiting[0] > budget:
