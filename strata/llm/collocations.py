@@ -133,6 +133,7 @@ def grouped_suffixes(texts: DataFrame, frequent: np.ndarray, heavy: set[tuple[st
     """The suffixes of two and more frequent words, by group: ``part``, ``lang``, ``suffixes`` and ``counts``.
 
     ``suffixes`` holds ``LONGEST`` words for each suffix, filled up with ``BREAK``, in one text (see ``packed``).
+    It is deflated, as sorted suffixes shrink by much more than Spark's fast codec for shuffled blocks finds.
     """
     shared = texts.sparkSession.sparkContext.broadcast((frequent, heavy))
 
@@ -160,7 +161,7 @@ def grouped_suffixes(texts: DataFrame, frequent: np.ndarray, heavy: set[tuple[st
             order = np.argsort(part, kind="stable")
             cuts = np.flatnonzero(np.diff(part[order])) + 1
             yield pd.DataFrame([
-                (part[these[0]], lang, packed(names, rows[these]), counts[these].astype(np.int32))
+                (part[these[0]], lang, zlib.compress(packed(names, rows[these]), 1), counts[these].astype(np.int32))
                 for these in np.split(order, cuts)], columns=["part", "lang", "suffixes", "counts"])
 
     return texts.mapInPandas(deal, "part int, lang string, suffixes binary, counts array<int>")
@@ -194,7 +195,7 @@ def phrase_counts(suffixes: DataFrame, least: int, budget: int, heavy: set[tuple
         for batch in batches:
             for lang, text, counts in zip(batch["lang"], batch["suffixes"], batch["counts"]):
                 codes, held, waiting = trees.setdefault(lang, (Codes(), [], [0]))
-                rows = unpacked(text, codes)
+                rows = unpacked(zlib.decompress(text), codes)
                 held.append((rows, np.asarray(counts, np.int64)))
                 waiting[0] += len(rows)
                 if waiting[0] > budget:

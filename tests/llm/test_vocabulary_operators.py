@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -168,3 +169,16 @@ def test_suffixes_travel_without_repeated_beginnings():
     codes = collocations.Codes()
     back = collocations.unpacked(text, codes)
     assert (np.array(list(codes), dtype=object)[back] == names[rows]).all()
+
+
+def test_suffixes_are_deflated_before_they_are_grouped(spark):
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(300)]
+    texts = spark.createDataFrame([("en", " ".join(pick.choices(words, k=20_000)).encode())], "lang string, text binary")
+    frequent = collocations.frequent_filter(collocations.word_counts(texts), 1)
+    rows = collocations.grouped_suffixes(texts, frequent, set(), 4).collect()
+    sent = sum(len(r["suffixes"]) for r in rows)
+    codes = collocations.Codes()
+    plain = [zlib.decompress(r["suffixes"]) for r in rows]
+    assert sum(len(collocations.unpacked(text, codes)) for text in plain) == sum(len(r["counts"]) for r in rows) > 19_000
+    assert sent < 0.6 * sum(map(len, plain))
